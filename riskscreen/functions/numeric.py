@@ -62,10 +62,11 @@ def round_scaled(value: Column | str, decimals: int) -> Column:
     """Round as NumPy and pandas do: scale in doubles, round half to even, scale back.
 
     Spark's ``round`` and ``bround`` work on the decimal text and disagree near halves, which would
-    change which prepared rows count as duplicates.
+    change which prepared rows count as duplicates. Adding 0 turns -0.0 into 0.0, which streaming
+    state would otherwise keep apart.
     """
     scale = 10.0**decimals
-    return F.rint(as_column(value) * scale) / scale
+    return F.rint(as_column(value) * scale) / scale + 0.0
 
 
 def format_fixed(value: Column | str, decimals: int) -> Column:

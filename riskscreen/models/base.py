@@ -4,6 +4,7 @@ from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.ml.feature import VectorAssembler
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from riskscreen.errors import InvalidDataError
 from riskscreen.functions.classes import most_probable
+from riskscreen.models.cells import Cells, count_cells
 from riskscreen.operators.scaling import SCALED_FEATURES, Scaler
 from riskscreen.operators.split import PARTS, SplitSpec, stratified_split
 from riskscreen.schema import CLASSES, FEATURES, TARGET, YEAR
@@ -56,9 +58,18 @@ class TrainingData:
     test: DataFrame
     sizes: Mapping[str, int]
     class_sizes: Sequence[int]
-    scaler: Scaler
     seed: int
 
+    @cached_property
+    def scaler(self) -> Scaler:
+        """The scaler of the train part."""
+        return Scaler.fit(self.train)
+
+    @cached_property
+    def cells(self) -> Cells:
+        """The train part counted into feature bins."""
+        return count_cells(self.train)
+
     @property
     def class_weights(self) -> list[float]:
         """The weights that give every class the same total in the train part."""
@@ -85,7 +96,7 @@ def training_data(rows: DataFrame, spec: SplitSpec = SplitSpec()) -> Iterator[Tr
             raise InvalidDataError(f"the train part has no rows of class {class_sizes.index(0)}")
         train, val, test = (split.where(F.col("split") == part).drop("split") for part in PARTS)
         sizes = {part: sum(counts[part, k] for k in CLASSES) for part in PARTS}
-        yield TrainingData(train, val, test, sizes, class_sizes, Scaler.fit(train), spec.seed)
+        yield TrainingData(train, val, test, sizes, class_sizes, spec.seed)
 
 
 def with_vector(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:

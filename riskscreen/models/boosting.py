@@ -3,7 +3,7 @@
 Spark ML boosts only two classes, one tree level per pass over the data; three one-against-rest
 models for a search and a final fit would take some 9,000 passes. This job takes about 300:
 
-* Rows are binned once and cached in blocks together with their current margins. In a pass every
+* The cells of the train part are cached in blocks together with their margins. In a pass every
   task sums gradients into small histograms, Spark adds those up, and the splits are read off them.
 * The trees of all classes, and of all learning rates in a search, share each pass.
 * Consecutive steps overlap. While one step gets its last level, the next gets its last but one, and
@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from riskscreen.functions.classes import with_softmax
 from riskscreen.models import kernels
 from riskscreen.models.base import RiskModel, TrainingData
+from riskscreen.models.cells import Cells
 from riskscreen.models.selection import Trial, compare
 from riskscreen.models.tree_table import NODE_SCHEMA, TreeTable
 from riskscreen.schema import CLASSES, FEATURES, PROBABILITIES, TARGET
@@ -38,9 +39,9 @@ DEFAULT_LEARNING_RATE = 0.05
 SEARCH_STEPS = 100
 FINAL_STEPS = 200
 
-MAX_BINS = 64
 LEAF_PENALTY = 1.0
-STEPS_PER_CACHE = 5
+MARGINS_PER_TASK = 20_000
+STEPS_PER_CACHE = 10
 STEPS_PER_CHECKPOINT = 50
 REDUCE_FAN_IN = 32
 
@@ -58,7 +59,7 @@ class BoostedTrees(TreeTable):
 class _Step:
     """One boosting step: a tree per learning rate and class, as arrays indexed (tree, node)."""
 
-    salt: np.uint64
+    seed: tuple[int, int]
     feature: np.ndarray
     cut: np.ndarray
     level: int = 0
@@ -82,29 +83,21 @@ class _Step:
         self.level += 1
 
 
-def _bin_edges(train: DataFrame) -> list[np.ndarray]:
-    """Per feature, the upper edges of its quantile bins; the last one is infinite."""
-    levels = F.lit([step / (MAX_BINS - 1) for step in range(MAX_BINS - 1)])
-    quantiles = train.agg(*(F.percentile_approx(name, levels, 16 * MAX_BINS) for name in FEATURES)).first()
-    return [np.unique([*values, math.inf]) for values in quantiles]
+def _blocks(cells: Cells, priors: np.ndarray) -> RDD:
+    """The cells as ``(bins, labels, row counts, margins)`` arrays, one tuple per Arrow batch."""
 
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            codes = batch[[*FEATURES, TARGET]].to_numpy(np.uint8).T
+            yield pd.DataFrame({"codes": [codes.tobytes()], "counts": [batch["count"].to_numpy().tobytes()]})
 
-def _blocks(data: TrainingData, edges: Sequence[np.ndarray], priors: np.ndarray) -> RDD:
-    """The train part as ``(bins, labels, row keys, margins)`` arrays, one tuple per Arrow batch."""
+    def unpack(block: tuple[bytes, bytes]) -> tuple:
+        counts = np.frombuffer(block[1], np.int64)
+        codes = np.frombuffer(block[0], np.uint8).reshape(-1, len(counts))
+        return codes[:-1], codes[-1], counts, np.repeat(priors[:, None].astype(np.float32), len(counts), axis=1)
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            bins = [np.searchsorted(upper, rows[name]) for name, upper in zip(FEATURES, edges)]
-            codes = np.stack([*bins, rows[TARGET]]).astype(np.uint8)
-            yield pd.DataFrame({"codes": [codes.tobytes()], "keys": [rows["key"].to_numpy().tobytes()]})
-
-    def decode(block: tuple[bytes, bytes]) -> tuple:
-        keys = np.frombuffer(block[1], np.uint64)
-        codes = np.frombuffer(block[0], np.uint8).reshape(-1, len(keys))
-        return codes[:-1], codes[-1], keys, np.repeat(priors[:, None].astype(np.float32), len(keys), axis=1)
-
-    keyed = data.train.withColumn("key", F.xxhash64(F.lit("subsample"), *data.train.columns))
-    return keyed.mapInPandas(encode, "codes binary, keys binary").rdd.map(decode)
+    shared_out = cells.partitioned(math.ceil(MARGINS_PER_TASK / len(priors)))
+    return shared_out.mapInPandas(pack, "codes binary, counts binary").rdd.map(unpack)
 
 
 def _sum_histograms(
@@ -112,7 +105,7 @@ def _sum_histograms(
 ) -> list[np.ndarray]:
     """One pass: the histograms of each growing step, given the steps the blocks have not seen yet."""
     unseen = [(step.level, step.feature, step.cut, step.leaves) for step in finished]
-    open_steps = [(step.level, step.feature, step.cut, step.salt) for step in growing]
+    open_steps = [(step.level, step.feature, step.cut, step.seed) for step in growing]
     levels = max(1, math.ceil(math.log(blocks.getNumPartitions(), REDUCE_FAN_IN)))
     histograms = blocks.map(
         lambda block: kernels.gradient_histograms(kernels.add_steps(block, unseen), open_steps, widths, subsample)
@@ -149,7 +142,7 @@ def _boost(blocks: RDD, steps: list[_Step], depth: int, widths: list[int], rates
         blocks.unpersist()
 
 
-def _node_table(steps: Sequence[_Step], trees: slice, edges: Sequence[np.ndarray], priors: np.ndarray) -> pa.Table:
+def _node_table(steps: Sequence[_Step], trees: slice, edges: list[list[float]], priors: np.ndarray) -> pa.Table:
     """The nodes of one model's ``trees`` from all steps. The first step's leaves carry the priors."""
     feature = np.concatenate([step.feature[trees, 1:] for step in steps])
     cut = np.concatenate([step.cut[trees, 1:] for step in steps])
@@ -172,12 +165,11 @@ def fit_boosting_models(
     """One unweighted model per learning rate, on unscaled features, all in the same passes."""
     spark = data.train.sparkSession
     checkpoint_root(spark)
-    edges = _bin_edges(data.train)
+    edges = data.cells.edges
     rates = np.repeat(learning_rates, len(CLASSES))
     priors = np.tile(np.log(np.divide(data.class_sizes, data.sizes["train"])), len(learning_rates))
-    salts = np.random.default_rng(data.seed).integers(2**64, size=n_steps, dtype=np.uint64) | np.uint64(1)
-    steps = [_Step(salt, *np.zeros((2, len(rates), 2**max_depth), np.uint8)) for salt in salts]
-    _boost(_blocks(data, edges, priors), steps, max_depth, [len(upper) for upper in edges], rates, subsample)
+    steps = [_Step((data.seed, n), *np.zeros((2, len(rates), 2**max_depth), np.uint8)) for n in range(n_steps)]
+    _boost(_blocks(data.cells, priors), steps, max_depth, [len(upper) for upper in edges], rates, subsample)
 
     settings = {"n_steps": n_steps, "max_depth": max_depth, "subsample": subsample, "seed": data.seed}
     models = []

@@ -1,0 +1,52 @@
+"""Training rows counted into a grid of feature bins.
+
+Distributed tree learners only ever ask which quantile bin a value is in, so rows that share all nine
+bins and the class are interchangeable. Counting them once turns any number of rows into a table whose
+size is capped by the grid, and the hundreds of passes of a forest or of boosting read only that.
+"""
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from riskscreen.schema import FEATURES, TARGET
+from riskscreen.session import materialize
+
+MAX_BINS = 32
+
+
+@dataclass(frozen=True)
+class Cells:
+    """``table`` has a bin number per feature, the class and the rows' ``count``; it has ``size`` rows.
+
+    A value is in bin ``b`` or lower of feature ``f`` exactly if it is at most ``edges[f][b]``.
+    """
+
+    table: DataFrame
+    size: int
+    edges: list[list[float]]
+
+    def partitioned(self, cells_per_task: int) -> DataFrame:
+        """The table in a layout that follows from its content, so that seeded draws repeat on any attempt."""
+        cores = self.table.sparkSession.sparkContext.defaultParallelism
+        tasks = min(math.ceil(self.size / cells_per_task), cores)
+        return self.table.repartition(tasks, *FEATURES, TARGET).sortWithinPartitions(*FEATURES, TARGET)
+
+
+def count_cells(rows: DataFrame) -> Cells:
+    """Bin each feature at its quantiles and count the rows of every cell, in two passes."""
+    levels = F.lit([step / (MAX_BINS - 1) for step in range(MAX_BINS - 1)])
+    quantiles = rows.agg(*(F.percentile_approx(name, levels, 16 * MAX_BINS) for name in FEATURES)).first()
+    edges = [np.unique([*values, math.inf]).tolist() for values in quantiles]
+
+    # Bucketizer's bins are closed on the left, so each split lies just above its edge.
+    splits = [[-math.inf, *np.nextafter(upper, math.inf).tolist()] for upper in edges]
+    bins = [f"bin_{name}" for name in FEATURES]
+    binned = Bucketizer(splitsArray=splits, inputCols=list(FEATURES), outputCols=bins).transform(rows)
+    coded = binned.selectExpr(*(f"tinyint(bin_{name}) AS {name}" for name in FEATURES), TARGET)
+    table = materialize(coded.groupBy(*coded.columns).count(), "cells")
+    return Cells(table, table.count(), edges)

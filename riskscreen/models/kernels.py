@@ -5,6 +5,7 @@ Nodes are numbered by position: the root is 1, and node n has the children 2n an
 """
 
 import sys
+import zlib
 
 import numpy as np
 from pyspark import cloudpickle
@@ -50,22 +51,22 @@ def _descend(bins: np.ndarray, feature: np.ndarray, cut: np.ndarray, levels: int
 
 def add_steps(block: tuple, steps: list[tuple]) -> tuple:
     """A block whose margins include the given finished boosting steps."""
-    bins, labels, keys, margins = block
+    bins, labels, counts, margins = block
     margins = margins.copy()
     for depth, feature, cut, leaves in steps:
         for tree, margin in enumerate(margins):
             margin += leaves[tree].take(_descend(bins, feature[tree], cut[tree], depth))
-    return bins, labels, keys, margins
+    return bins, labels, counts, margins
 
 
 def gradient_histograms(block: tuple, growing: list[tuple], widths: list[int], subsample: float) -> np.ndarray:
     """Sums of the softmax loss's residual and curvature by tree, open node and feature bin.
 
     The result is indexed (residual or curvature, tree, node, bin), with the open nodes of all growing
-    steps side by side, as are the bins of all features. Multiplying a row's key by the step's odd
-    salt draws that step's subsample, the same way on any executor and any attempt.
+    steps side by side, as are the bins of all features. A step's subsample is a binomial draw from the
+    rows of each cell, seeded by the step and the block, so it is the same in every pass and attempt.
     """
-    bins, labels, keys, margins = block
+    bins, labels, counts, margins = block
     scores = margins.reshape(-1, 3, len(labels))
     odds = np.exp(scores - scores.max(axis=1, keepdims=True), dtype=np.float64)
     shares = odds / odds.sum(axis=1, keepdims=True)
@@ -74,13 +75,12 @@ def gradient_histograms(block: tuple, growing: list[tuple], widths: list[int], s
 
     starts = np.cumsum([0, *widths])
     parts = []
-    for level, feature, cut, salt in growing:
-        drawn = (keys * salt) <= np.uint64(int(subsample * 2**64) - 1)
-        sample, weights = bins.compress(drawn, axis=1), statistics.compress(drawn, axis=2)
+    for level, feature, cut, seed in growing:
+        weights = statistics * np.random.default_rng([*seed, zlib.crc32(bins)]).binomial(counts, subsample)
         part = np.empty((2, len(margins), 2**level, starts[-1]))
         for tree in range(len(margins)):
-            node = _descend(sample, feature[tree], cut[tree], level)
-            for column, start, width in zip(sample, starts, widths):
+            node = _descend(bins, feature[tree], cut[tree], level)
+            for column, start, width in zip(bins, starts, widths):
                 slot = node * width + column
                 for kind in range(2):
                     sums = np.bincount(slot, weights[kind, tree], 2**level * width)

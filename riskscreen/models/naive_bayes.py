@@ -1,160 +1,157 @@
 """Gaussian naive Bayes in closed form: one aggregation to fit, column expressions to score.
 
 Spark ML's version has no setting for the variance smoothing, which is the one thing tuned here.
+Coefficients reach the rows as columns and not as constants in the expression, so one pass, and one
+piece of generated code, scores any number of models.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from riskscreen.errors import InvalidDataError
 from riskscreen.functions.classes import most_probable, with_softmax
 from riskscreen.models.base import RiskModel, TrainingData
-from riskscreen.models.selection import Trial, compare
+from riskscreen.models.selection import Trial, judge
 from riskscreen.operators.metrics import quality
-from riskscreen.operators.relational import collect_small, join_lookup, local_table
-from riskscreen.operators.scaling import SCALED_FEATURES, Scaler, feature_moments, scale_of
+from riskscreen.operators.relational import Lookup, collect_small, local_table
+from riskscreen.operators.scaling import SCALED_FEATURES, Scaler, feature_moments
 from riskscreen.schema import CLASSES, FEATURES, TARGET, YEAR
 from riskscreen.sources import files
 
 SMOOTHINGS = (1e-11, 1e-9, 1e-7, 1e-5, 1e-3)
 DEFAULT_SMOOTHING = 1e-9
 
+# Per class: an offset, then a centre and a precision for each feature.
+COEFFICIENTS_PER_CLASS = 1 + 2 * len(FEATURES)
 
-def class_moments(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per group, class and feature: ``n``, ``prior``, and the standardised ``mean`` and ``variance``.
 
-    The group's scaler, ``scaler_mean`` and ``scaler_scale``, is pooled from the class moments, so one
-    pass over the rows fits both. ``top_variance`` is the greatest overall variance after scaling.
-    """
-    classes = Window.partitionBy(*by, "feature")
-    prior, mean, variance = F.col("prior"), F.col("mean"), F.col("variance")
-    same_means = F.min(mean).over(classes) == F.max(mean).over(classes)
-    offset, scale = mean - F.col("scaler_mean"), scale_of(F.col("pooled"))
-    return (
-        feature_moments(rows, [*by, TARGET])
-        .withColumn("prior", F.col("n") / F.sum("n").over(classes))
-        .withColumn("scaler_mean", F.when(same_means, mean).otherwise(F.sum(prior * mean).over(classes)))
-        .withColumn("pooled", F.sum(prior * (variance + offset * offset)).over(classes))
-        .select(
-            *by,
-            TARGET,
-            "feature",
-            "n",
-            prior,
-            (offset / scale).alias("mean"),
-            (variance / scale / scale).alias("variance"),
-            "scaler_mean",
-            scale.alias("scaler_scale"),
-            (F.col("pooled") > 0).alias("varies"),
-        )
-        .withColumn("top_variance", F.max("varies").over(Window.partitionBy(*by, TARGET)).cast("double"))
-    )
-
-
-def smoothed(moments: DataFrame, smoothing: float = DEFAULT_SMOOTHING) -> DataFrame:
-    """Class moments with the smoothing added to their variances: the parameters of the model."""
-    return moments.withColumn("variance", F.col("variance") + smoothing * F.col("top_variance"))
-
-
-def _log_score(offset: str, centres: Iterable[str], precisions: Iterable[str], inputs: Iterable[str]):
-    """One class's log of prior times densities, from the SQL text of its coefficients."""
-    terms = [f"{p} * ({x} - {c}) * ({x} - {c})" for x, c, p in zip(inputs, centres, precisions, strict=True)]
-    return F.expr(f"coalesce({offset} - ({' + '.join(terms)}), double('-inf'))")
-
-
-def _sql(number: float | None) -> str:
-    return "double(null)" if number is None else f"({number!r}d)"
+def _log_scores(inputs: Sequence[str]) -> list[Column]:
+    """Per class, ``offset - sum(precision * (feature - centre) ** 2)`` from the array column ``_bayes``."""
+
+    def score(first: int) -> Column:
+        places = zip(inputs, range(first + 1, first + COEFFICIENTS_PER_CLASS, 2))
+        terms = (f"_bayes[{at + 1}] * pow({feature} - _bayes[{at}], 2)" for feature, at in places)
+        return F.expr(f"_bayes[{first}] - ({' + '.join(terms)})")
+
+    return [score(k * COEFFICIENTS_PER_CLASS) for k in CLASSES]
+
+
+def _with_predicted(rows: DataFrame) -> DataFrame:
+    scores = {f"score{k}": score for k, score in enumerate(_log_scores(SCALED_FEATURES))}
+    return rows.withColumns(scores).withColumn("predicted", most_probable(list(scores)))
 
 
 @dataclass(frozen=True)
 class GaussianClasses:
-    """Per class, ``log score = offset - sum(precision * (feature - centre) ** 2)``.
+    """For each class seen in training: its rows, and the mean and smoothed variance of each feature.
 
-    A class that was absent from training has no offset. A constant feature has the precision 0.
+    Features for which ``varies`` is false were constant in training and have no influence.
     """
 
-    offsets: list[float | None]
-    centres: list[list[float]]
-    precisions: list[list[float]]
-
-    @classmethod
-    def from_moments(cls, moments: Sequence[Row], smoothing: float) -> "GaussianClasses":
-        """The classifier for one group of :func:`class_moments`."""
-        priors = {row[TARGET]: math.log(row.prior) for row in moments}
-        offsets = [priors.get(k) for k in CLASSES]
-        centres, precisions = ([[0.0] * len(FEATURES) for _ in CLASSES] for _ in range(2))
-        for row in sorted(moments, key=lambda row: row.feature):
-            if row.varies:
-                k, column = row[TARGET], FEATURES.index(row.feature)
-                variance = row.variance + smoothing * row.top_variance
-                offsets[k] -= math.log(2 * math.pi * variance) / 2
-                centres[k][column], precisions[k][column] = row.mean, 1 / (2 * variance)
-        return cls(offsets, centres, precisions)
+    classes: list[int]
+    counts: list[int]
+    means: list[list[float]]
+    variances: list[list[float]]
+    varies: list[bool]
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "GaussianClasses":
         """The classifier that :meth:`save` wrote."""
-        return cls(**files.read_json(spark, f"{path}/coefficients.json"))
+        return cls(**files.read_json(spark, f"{path}/classes.json"))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the coefficients as JSON."""
-        files.create_json(spark, f"{path}/coefficients.json", asdict(self))
+        """Write the parameters as JSON."""
+        files.create_json(spark, f"{path}/classes.json", asdict(self))
+
+    def parameters(self, spark: SparkSession) -> DataFrame:
+        """One row per class and feature."""
+        records = [
+            {TARGET: k, "feature": name, "n": n, "prior": n / sum(self.counts), "mean": mean, "variance": variance}
+            for k, n, means, variances in zip(self.classes, self.counts, self.means, self.variances)
+            for name, mean, variance in zip(FEATURES, means, variances)
+        ]
+        schema = f"{TARGET} int, feature string, n bigint, prior double, mean double, variance double"
+        return local_table(spark, records, schema)
+
+    def coefficients(self) -> np.ndarray:
+        """The log of prior times densities as one flat array. An unseen class has the offset -inf."""
+        table = np.zeros((len(CLASSES), COEFFICIENTS_PER_CLASS))
+        variances = np.where(self.varies, self.variances, 1)
+        table[:, 0] = -math.inf
+        table[self.classes, 0] = np.log(self.counts) - np.log(variances).sum(axis=1) / 2
+        table[self.classes, 1::2] = self.means
+        table[self.classes, 2::2] = np.where(self.varies, 0.5 / variances, 0)
+        return table.ravel()
 
     def add_probabilities(self, rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
         """Add ``p0``..``p2``."""
-        classes = zip(self.offsets, self.centres, self.precisions)
-        return with_softmax(rows, [_log_score(_sql(o), map(_sql, c), map(_sql, p), inputs) for o, c, p in classes])
+        return with_softmax(_for_each(rows, [self]), _log_scores(inputs)).drop("_index", "_bayes")
+
+
+def _for_each(rows: DataFrame, classifiers: Sequence[GaussianClasses]) -> DataFrame:
+    """Each row once per classifier, with its ``_index`` and its coefficients ``_bayes``."""
+    arrays = (", ".join(f"double('{value}')" for value in each.coefficients()) for each in classifiers)
+    return rows.selectExpr("*", f"posexplode(array({', '.join(f'array({a})' for a in arrays)})) AS (_index, _bayes)")
 
 
 def _model(moments: Sequence[Row], smoothing: float) -> RiskModel:
-    scaler = Scaler.from_rows(moments, "scaler_mean", "scaler_scale")
-    classifier = GaussianClasses.from_moments(moments, smoothing)
-    return RiskModel("NaiveBayes", {"var_smoothing": smoothing}, classifier, scaler)
+    """The model for per-class feature moments. Pooling them gives the scaler without another pass."""
+    if not moments:
+        raise InvalidDataError("there are no rows to fit naive Bayes on")
+    found = {(row[TARGET], row.feature): row for row in moments}
+    classes = sorted({clase for clase, _ in found})
+    counts = [found[k, FEATURES[0]].n for k in classes]
+    means, variances = (np.array([[found[k, f][m] for f in FEATURES] for k in classes]) for m in ("mean", "variance"))
+
+    varies = (variances.max(axis=0) > 0) | (np.ptp(means, axis=0) > 0)
+    centre = np.where(varies, np.average(means, axis=0, weights=counts), means[0])
+    scale = np.where(varies, np.sqrt(np.average(variances + (means - centre) ** 2, axis=0, weights=counts)), 1)
+    # The smoothing is relative to the greatest standardised variance, which is 1 unless nothing varies.
+    smoothed = variances / scale**2 + smoothing * varies.any()
+    classifier = GaussianClasses(classes, counts, ((means - centre) / scale).tolist(), smoothed.tolist(), varies.tolist())
+    return RiskModel("NaiveBayes", {"var_smoothing": smoothing}, classifier, Scaler(centre.tolist(), scale.tolist()))
 
 
 def fit_naive_bayes(rows: DataFrame, smoothing: float = DEFAULT_SMOOTHING) -> RiskModel:
     """The unweighted model of all the rows, behind their own scaler."""
-    return _model(class_moments(rows).collect(), smoothing)
+    return _model(collect_small(feature_moments(rows, [TARGET])), smoothing)
 
 
 def search_naive_bayes(data: TrainingData, smoothings: Sequence[float] = SMOOTHINGS) -> list[Trial]:
-    """Try each smoothing. All candidates come from the same pass over the train part."""
-    moments = class_moments(data.train).collect()
-    return compare(data, [_model(moments, value) for value in smoothings], var_smoothing=DEFAULT_SMOOTHING)
+    """Try each smoothing, in one pass over the train part and one over the validation part."""
+    moments = collect_small(feature_moments(data.train, [TARGET]))
+    models = [_model(moments, smoothing) for smoothing in smoothings]
+    cases = _for_each(models[0].scaler.transform(data.val), [model.classifier for model in models])
+    return judge(models, _with_predicted(cases), var_smoothing=DEFAULT_SMOOTHING)
 
 
 def ageing(rows: DataFrame, smoothing: float = DEFAULT_SMOOTHING) -> DataFrame:
     """Fit a model on each year and test it on every later one, in two passes however many years.
 
-    The yearly coefficients form a small table that is joined to the rows by the year they are tested on.
+    The yearly models form a small table that is joined to the rows by the year they are tested on.
     """
     moments = defaultdict(list)
-    for row in collect_small(class_moments(rows, [YEAR])):
+    for row in collect_small(feature_moments(rows, [YEAR, TARGET])):
         moments[row[YEAR]].append(row)
-    records = []
-    for year, own in moments.items():
-        model, later = _model(own, smoothing), [other for other in moments if other > year]
-        records.append({"fit_year": year, "later": later, **asdict(model.scaler), **asdict(model.classifier)})
-    schema = """
-        fit_year int, later array<int>, means array<double>, scales array<double>,
-        offsets array<double>, centres array<array<double>>, precisions array<array<double>>"""
-    models = local_table(rows.sparkSession, records, schema).withColumn(YEAR, F.explode("later")).drop("later")
-
-    columns = range(len(FEATURES))
-    scaled = {SCALED_FEATURES[j]: F.expr(f"({FEATURES[j]} - means[{j}]) / scales[{j}]") for j in columns}
-    scores = {
-        f"score{k}": _log_score(
-            f"offsets[{k}]",
-            [f"centres[{k}][{j}]" for j in columns],
-            [f"precisions[{k}][{j}]" for j in columns],
-            SCALED_FEATURES,
-        )
-        for k in CLASSES
-    }
-    cases = join_lookup(rows, models, [YEAR]).withColumns(scaled).withColumns(scores)
-    tested = quality(cases.withColumn("predicted", most_probable(list(scores))), ["fit_year", YEAR])
-    return tested.withColumnsRenamed({YEAR: "test_year", "n": "n_test"})
+    models = {year: _model(own, smoothing) for year, own in moments.items()}
+    records = [
+        {
+            "fit_year": year,
+            "later": [other for other in models if other > year],
+            "_bayes": model.classifier.coefficients(),
+            **asdict(model.scaler),
+        }
+        for year, model in models.items()
+    ]
+    schema = "fit_year int, later array<int>, _bayes array<double>, means array<double>, scales array<double>"
+    tests = local_table(rows.sparkSession, records, schema).withColumn(YEAR, F.explode("later")).drop("later")
+
+    scaled = {SCALED_FEATURES[at]: F.expr(f"({name} - means[{at}]) / scales[{at}]") for at, name in enumerate(FEATURES)}
+    cases = _with_predicted(Lookup(tests).join_to(rows, [YEAR]).withColumns(scaled))
+    return quality(cases, ["fit_year", YEAR]).withColumnsRenamed({YEAR: "test_year", "n": "n_test"})

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from riskscreen.functions.classes import class_share
 from riskscreen.functions.numeric import finite, finite_doubles, flag, format_fixed, is_true, round_scaled
 from riskscreen.functions.reshape import rows_of
-from riskscreen.operators.relational import join_lookup, quantile_cuts, sum_before, with_bucket
+from riskscreen.operators.relational import Lookup, quantile_cuts, sum_before, with_bucket
 from riskscreen.schema import CLASSES, FEATURES, HIGH_RISK, TARGET, YEAR
 
 STATISTICS = ("imc_mean", "imc_std", "peso_mean", "talla_mean")
@@ -222,7 +222,8 @@ def distribution_shift(rows: DataFrame, column: str = "imc") -> DataFrame:
     )
     is_current = F.col("side") == F.col(YEAR)
     steps = (
-        join_lookup(rows.select(F.col(YEAR).alias("side"), column), sides, ["side"])
+        Lookup(sides)
+        .join_to(rows.select(F.col(YEAR).alias("side"), column), ["side"])
         .groupBy(*pair, column)
         .agg(F.count_if(is_current).alias("up"), F.count_if(~is_current).alias("down"))
     )

@@ -99,7 +99,7 @@ def violating_rows(raw: DataFrame) -> DataFrame:
         return missing.when(~within_bins(column, edges), f"{subject}_range")
 
     faults = F.array(
-        F.when(F.isnull("estrato"), "estrato_missing"),
+        F.when(department().isNull(), "estrato_missing"),
         binning_fault("altitud", ALTITUDE_EDGES, "altitud"),
         binning_fault(RAW_WAIST, WAIST_EDGES, "waist"),
     )

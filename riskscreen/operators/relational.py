@@ -17,10 +17,14 @@ LOOKUP_SALTS = 64
 BUCKETS_PER_TASK = 4
 
 
+def as_struct(schema: StructType | str) -> StructType:
+    """A schema, given as a type or as text, with every field nullable."""
+    return (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
+
+
 def local_table(spark: SparkSession, records: Iterable[Mapping], schema: StructType | str) -> DataFrame:
     """A table of a few records, held in the plan itself so that reading it starts no Python worker."""
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
+    schema = as_struct(schema)
     return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(schema)), schema)
 
 
@@ -32,24 +36,25 @@ def collect_small(rows: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> list[Row
     return collected
 
 
-def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    max_rows: int = SMALL_TABLE_ROWS,
-) -> DataFrame:
-    """Inner- or left-join a large table to per-group values, however uneven the groups are.
+class Lookup:
+    """Per-group values to be joined to a large table, however uneven its groups are.
 
-    The lookup is computed now. Up to ``max_rows`` it is broadcast and ``rows`` is not shuffled;
-    beyond that the join is salted, which spreads a hot key over many tasks.
+    The values are computed now. Up to ``max_rows`` they are broadcast and the large table is not
+    shuffled; beyond that the join is salted, which spreads a hot key over many tasks.
     """
-    head = lookup.limit(max_rows + 1).toArrow()
-    if head.num_rows <= max_rows:
-        return rows.join(F.broadcast(rows.sparkSession.createDataFrame(head, lookup.schema)), list(on), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(LOOKUP_SALTS)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_SALTS - 1))))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+
+    def __init__(self, values: DataFrame, max_rows: int = SMALL_TABLE_ROWS):
+        head = [row.asDict(recursive=True) for row in values.take(max_rows + 1)]
+        self._is_small = len(head) <= max_rows
+        self.values = local_table(values.sparkSession, head, values.schema) if self._is_small else values
+
+    def join_to(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+        """``rows`` with the values of their group, by an inner or a left join."""
+        if self._is_small:
+            return rows.join(F.broadcast(self.values), list(on), how)
+        salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(LOOKUP_SALTS)))
+        copies = self.values.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_SALTS - 1))))
+        return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
 def latest_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

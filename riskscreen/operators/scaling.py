@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from riskscreen.errors import InvalidDataError
 from riskscreen.functions.classes import class_count
 from riskscreen.functions.numeric import flag
-from riskscreen.operators.relational import join_lookup
+from riskscreen.operators.relational import Lookup
 from riskscreen.schema import CLASSES, FEATURES, TARGET, YEAR
 
 SCALED_FEATURES = tuple(f"z_{name}" for name in FEATURES)
@@ -62,12 +62,12 @@ class Scaler:
         return cls.from_rows(fit_scalers(rows, by=()).collect())
 
     @classmethod
-    def from_rows(cls, rows: Iterable[Row], mean: str = "mean", scale: str = "scale") -> "Scaler":
-        """The scaler held in rows that each name a ``feature``."""
+    def from_rows(cls, rows: Iterable[Row]) -> "Scaler":
+        """The scaler in one group's rows of :func:`fit_scalers`."""
         fitted = {row["feature"]: row for row in rows}
         if not fitted:
             raise InvalidDataError("there are no rows to fit a scaler on")
-        return cls([fitted[name][mean] for name in FEATURES], [fitted[name][scale] for name in FEATURES])
+        return cls([fitted[name].mean for name in FEATURES], [fitted[name].scale for name in FEATURES])
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the nine standardised ``z_`` columns."""
@@ -86,7 +86,7 @@ def network_inputs(rows: DataFrame, by: str = YEAR) -> DataFrame:
         {"_means": F.col("_moments.mean"), "_scales": F.transform("_moments.variance", scale_of)}
     )
     means, scales = F.col("_means"), F.col("_scales")
-    return join_lookup(rows, fitted.drop("_moments"), [by]).select(
+    return Lookup(fitted.drop("_moments")).join_to(rows, [by]).select(
         *rows.columns,
         *(((F.col(name) - means[at]) / scales[at]).alias(f"z_{name}") for at, name in enumerate(FEATURES)),
         *(flag(F.col(TARGET) == k).alias(f"y{k}") for k in CLASSES),

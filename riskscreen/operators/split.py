@@ -5,6 +5,9 @@ Ranking a whole stratum would put a third of a year into one task. But the hash
 cut falls very near a position known in advance, such as 70% of the hash range. Rows are counted in
 bands that narrow geometrically towards those positions. The band that holds a cut then has about
 sqrt(n) rows, and only those are ranked. Every other row is placed by comparing it with the cuts.
+
+Copies of a row should not end up on both sides of a cut. Where they would, the held-out range slides
+down a few ranks and the rows above it go to train. Only if no slide helps are the copies divided.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,15 +19,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskscreen.errors import InvalidDataError
-from riskscreen.functions.numeric import flag, total
+from riskscreen.functions.numeric import any_of, flag, is_true, total
 from riskscreen.functions.reshape import rows_of
 from riskscreen.operators.profiling import class_sizes
-from riskscreen.operators.relational import join_lookup, sum_before
+from riskscreen.operators.relational import Lookup, sum_before
 from riskscreen.schema import CLASSES, TARGET, YEAR
 
 PARTS = ("train", "val", "test")
 STRATA = (YEAR, TARGET)
+CUTS = ("val_at", "test_at", "end_at")
+WIDEST_BAND = 2.0**-8
 NARROWEST_BAND = 2.0**-40
+MAX_SLIDE = 16
+COPIES_PER_BLOCK = 100_000
 
 
 @dataclass(frozen=True)
@@ -64,46 +71,89 @@ def _share_of(n: Column, share: Fraction) -> Column:
 def _band(row_hash: Column, spec: SplitSpec) -> Column:
     """A number that never falls as the hash rises, and steps ever faster near the expected cuts."""
     position = row_hash / 2.0**64 + 0.5
-    distances = [position - cut for cut in (1 - spec.val - spec.test, 1 - spec.test)]
-    return total(F.signum(d).cast("int") * F.ceil(F.log1p(F.abs(d) / NARROWEST_BAND)) for d in distances)
+    distances = [position - cut for cut in (1 - spec.val - spec.test, 1 - spec.test, 1)]
+    steps = [F.signum(d).cast("int") * F.ceil(F.log1p(F.abs(d) / NARROWEST_BAND)) for d in distances]
+    return total([F.floor(position / WIDEST_BAND), *steps])
+
 
+def _cut_rows(keyed: DataFrame, strata: Sequence[str], spec: SplitSpec) -> DataFrame:
+    """Per stratum, the distinct rows that lie just past a cut or that a cut runs through.
 
-def _first_rows(keyed: DataFrame, strata: Sequence[str], spec: SplitSpec) -> DataFrame:
-    """Per stratum, the keys at which its validation and test parts begin."""
-    banded = keyed.select(*strata, "_key", _band(F.col("_key._hash"), spec).alias("band"))
-    n, rank = F.col("n"), F.col("rank")
-    ranks = {"val": spec.train_size(n) + 1, "test": spec.train_size(n) + spec.val_size(n) + 1}
+    Each has the ranks ``first`` up to ``first + copies``, counted from 0. Ranks from ``val_at`` on are
+    val, from ``test_at`` on test, and from ``end_at`` on train again.
+    """
+    n, first, copies, slide = map(F.col, ("n", "first", "copies", "slide"))
+    in_stratum = Window.partitionBy(*strata)
+    near_a_cut = any_of(F.col(cut).between(first, first + copies + MAX_SLIDE) for cut in CUTS)
+    banded = keyed.select(*strata, "_key", _band(F.col("_hash"), spec).alias("band"))
     cut_bands = (
         banded.groupBy(*strata, "band")
-        .count()
-        .withColumn("n", F.sum("count").over(Window.partitionBy(*strata)))
-        .withColumn("before", sum_before("count", strata, "band"))
-        .select("*", rows_of({"part": part, "rank": at - F.col("before")} for part, at in ranks.items()))
-        .where(rank.between(1, F.col("count")))
-        .select(*strata, "band", "part", "rank")
+        .agg(F.count("*").alias("copies"))
+        .withColumns({"n": F.sum(copies).over(in_stratum), "first": sum_before(copies, strata, "band")})
+        .withColumns(dict(zip(CUTS, (spec.train_size(n), spec.train_size(n) + spec.val_size(n), n))))
+        .where(near_a_cut)
+        .select(*strata, "band", first, *CUTS)
     )
+    is_divided = any_of(F.col(cut).between(first + 1, first + copies - 1) for cut in CUTS)
+    preference = F.struct(F.max(is_divided).over(Window.partitionBy(*strata, slide)), slide)
     return (
-        join_lookup(banded, cut_bands, [*strata, "band"])
-        .withColumn("position", F.row_number().over(Window.partitionBy(*strata, "part").orderBy("_key")))
-        .where(F.col("position") == rank)
-        .groupBy(*strata)
-        .agg(*(F.max(F.when(F.col("part") == part, F.col("_key"))).alias(f"_{part}_from") for part in ranks))
+        Lookup(cut_bands)
+        .join_to(banded, [*strata, "band"])
+        .groupBy(*cut_bands.columns, "_key")
+        .agg(F.count("*").alias("copies"))
+        .repartition(*strata)
+        .withColumn("first", first + sum_before(copies, [*strata, "band"], "_key"))
+        .where(near_a_cut)
+        .withColumn("slide", F.explode(F.sequence(F.lit(0), F.least("val_at", F.lit(MAX_SLIDE)))))
+        .withColumns({cut: F.col(cut) - slide for cut in CUTS})
+        .withColumn("preference", preference)
+        .withColumn("best", F.min("preference").over(in_stratum))
+        .where((F.col("preference") == F.col("best")) & any_of(map(_holds, CUTS)))
+        .select(*strata, "_key", first, copies, *CUTS, is_divided.alias("is_divided"))
+    )
+
+
+def _holds(cut: str) -> Column:
+    return F.expr(f"{cut} >= first AND {cut} < first + copies")
+
+
+def _part(position: Column, val_at: Column, test_at: Column, end_at: Column) -> Column:
+    held_out = F.when(position >= test_at, "test").when(position >= val_at, "val")
+    return F.when(position >= end_at, "train").otherwise(held_out.otherwise("train")).alias("split")
+
+
+def _written_out(divided: DataFrame) -> DataFrame:
+    """One row per copy, placed by its rank. A large group of copies is shared out in blocks."""
+    last = F.col("first") + F.col("copies") - 1
+    return (
+        divided.select("_key.*", *CUTS, last.alias("last"), "first")
+        .withColumn("block", F.explode(F.sequence("first", "last", F.lit(COPIES_PER_BLOCK))))
+        .repartition(divided.sparkSession.sparkContext.defaultParallelism)
+        .withColumn("rank", F.explode(F.sequence("block", F.least("last", F.col("block") + COPIES_PER_BLOCK - 1))))
+        .select("*", _part(*map(F.col, ("rank", *CUTS))))
     )
 
 
 def stratified_split(
     rows: DataFrame, spec: SplitSpec = SplitSpec(), strata: Sequence[str] = STRATA
 ) -> DataFrame:
-    """Add ``split``. It depends only on the seed and the rows of the stratum, not on their layout.
-
-    Strata must not be null. Sizes are exact for distinct rows; copies of a row stay in one part.
-    """
-    row_hash = F.xxhash64(F.lit(spec.seed), *rows.columns)
-    keyed = rows.withColumn("_key", F.struct(row_hash.alias("_hash"), *rows.columns))
+    """Add ``split``, which depends only on the seed and the rows of the stratum. Strata must not be null."""
     key = F.col("_key")
-    part = F.when(key >= F.col("_test_from"), "test").when(key >= F.col("_val_from"), "val")
-    with_cuts = join_lookup(keyed, _first_rows(keyed, strata, spec), strata, "left")
-    return with_cuts.select(*rows.columns, part.otherwise("train").alias("split"))
+    keyed = rows.withColumn("_hash", F.xxhash64(F.lit(spec.seed), *rows.columns))
+    keyed = keyed.withColumn("_key", F.struct("_hash", *rows.columns))
+    divided_row = F.when(F.col("is_divided"), F.struct("_key", "first", "copies", *CUTS))
+    cuts = Lookup(
+        _cut_rows(keyed, strata, spec)
+        .groupBy(*strata)
+        .agg(*(F.max(F.when(_holds(c), key)).alias(c) for c in CUTS), F.collect_list(divided_row).alias("divided"))
+    )
+    with_cuts = cuts.join_to(keyed, strata, "left")
+    placed = [*rows.columns, _part(key, *map(F.col, CUTS))]
+    dividing = cuts.values.where(F.size("divided") > 0)
+    if dividing.isEmpty():
+        return with_cuts.select(*placed)
+    whole = with_cuts.where(~is_true(F.array_contains("divided._key", key))).select(*placed)
+    return whole.union(_written_out(dividing.select(F.inline("divided"))).select(*whole.columns))
 
 
 def audit_split(rows: DataFrame, parts: Mapping[str, DataFrame], strata: Sequence[str] = STRATA) -> DataFrame:

@@ -12,12 +12,12 @@ that was stopped at any point is therefore resumed by running it again.
 """
 
 import logging
-from collections import Counter, deque
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import islice
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskscreen.operators.promotion import PromotionPolicy
@@ -26,8 +26,9 @@ from riskscreen.operators.versions import leaderboard
 from riskscreen.plans.monitor import refresh_baselines
 from riskscreen.plans.prepare import prepare_survey, read_features
 from riskscreen.plans.promote import promote_run
-from riskscreen.plans.train import RunTags, TrainingSettings, runs_of_job, train_models
+from riskscreen.plans.train import RunTags, TrainingSettings, record_models, runs_of_job
 from riskscreen.schema import CLASSES, DEFAULT_FAMILY, TARGET, YEAR
+from riskscreen.session import run_concurrently
 from riskscreen.sources import files
 from riskscreen.sources.registry import ManagedRegistry
 from riskscreen.sources.yearly_stores import BaselineStore
@@ -49,6 +50,7 @@ class RefreshSettings:
     """How a year's models are trained and which of them is put up for promotion.
 
     ``promote`` is one of the trained model types, or ``"best"`` for the one with the greatest macro F1.
+    A backfill trains ``concurrent_years`` years side by side; promotions always go in year order.
     """
 
     training: TrainingSettings = TrainingSettings()
@@ -56,20 +58,20 @@ class RefreshSettings:
     policy: PromotionPolicy = PromotionPolicy()
     family: str = DEFAULT_FAMILY
     baseline_needs_promotion: bool = False
+    concurrent_years: int = 1
 
     def __post_init__(self):
         if self.promote not in (BEST, *self.training.model_types):
             raise ValueError(f"{self.promote} is to be promoted but is not trained")
 
 
-def train_candidate(
-    rows: DataFrame, registry: ManagedRegistry, tags: RunTags, settings: RefreshSettings, job_id: str
-) -> dict:
-    """Train and register the models. Tells the best of them and the ``run_id`` to put up for promotion."""
-    train_models(rows, registry, tags, settings.training, job_id)
-    ranked = sorted(leaderboard(runs_of_job(registry, job_id)).collect(), key=lambda run: run.position)
+def register_and_promote(registry: ManagedRegistry, settings: RefreshSettings, job_id: str) -> tuple[Row, DataFrame]:
+    """Register the runs of a training job and decide on its candidate. Returns the best run and the decision."""
+    runs = runs_of_job(registry, job_id)
+    ranked, _ = run_concurrently(registry.spark, [leaderboard(runs).collect, partial(registry.register, job_id, runs)])
+    ranked.sort(key=lambda run: run.position)
     candidate = next(run for run in ranked if settings.promote in (BEST, run.model_type))
-    return {"best_model": ranked[0].model_type, "best_f1": ranked[0].f1_macro, "run_id": candidate.run_id}
+    return ranked[0], promote_run(registry, candidate.run_id, settings.policy)
 
 
 class YearlyJob:
@@ -86,28 +88,27 @@ class YearlyJob:
     def refresh(self, raw: DataFrame, year: int) -> DataFrame:
         """Run the unfinished stages of one year and return its summary. Fails if it cannot be trained."""
         self._prepare(raw, [year])
-        deque(self._model_stages(year), maxlen=0)
+        self._advance([year])
         return self.summary([year])
 
-    def backfill(self, raw: DataFrame, max_stages: int | None = None) -> DataFrame:
+    def backfill(self, raw: DataFrame, max_steps: int | None = None) -> DataFrame:
         """Run every year of ``raw`` in ascending order and return a summary of the finished ones.
 
         All years are prepared in one pass first. Years too small to split are then logged and skipped.
-        ``max_stages`` pauses the job after that many further stages, to fit it into a time slot.
+        ``max_steps`` pauses the job after that many further stages, to fit it into a time slot.
         """
         years = sorted(row[YEAR] for row in collect_small(raw.select(YEAR).distinct()))
         self._prepare(raw, years)
         skipped = [year for year in years if min(self._entry(year, "prepare")["class_rows"]) < MIN_CLASS_ROWS]
         if skipped:
             logger.warning("skipping years with fewer than %d rows of a class: %s", MIN_CLASS_ROWS, skipped)
-        stages = (stage for year in years if year not in skipped for stage in self._model_stages(year))
-        deque(islice(stages, max_stages), maxlen=0)
+        self._advance([year for year in years if year not in skipped], max_steps)
         return self.summary(years)
 
     def summary(self, years: Sequence[int]) -> DataFrame:
         """One row for each of the years that is finished, with its stored baseline."""
         records = [
-            {YEAR: year, **self._entry(year, "prepare"), **self._entry(year, "train"), **self._entry(year, "promote")}
+            {YEAR: year, **self._entry(year, "prepare"), **self._entry(year, "promote")}
             for year in years
             if self.is_finished(year, "baseline")
         ]
@@ -142,20 +143,30 @@ class YearlyJob:
             class_rows = [sizes[year, k] for k in CLASSES]
             self._finish(year, "prepare", {"n_rows": sum(class_rows), "class_rows": class_rows})
 
-    def _model_stages(self, year: int) -> Iterator[str]:
-        """Run a prepared year's unfinished stages one at a time, yielding after each."""
-        for stage, run in (("train", self._train), ("promote", self._promote), ("baseline", self._baseline)):
-            if not self.is_finished(year, stage):
-                self._finish(year, stage, run(year))
-                yield stage
+    def _advance(self, years: Sequence[int], max_steps: int | None = None) -> None:
+        """Run the unfinished stages of prepared years. Years that are trained side by side are one step."""
+        steps = []
+        for first in range(0, len(years), self.settings.concurrent_years):
+            group = years[first : first + self.settings.concurrent_years]
+            steps += [("train", group), *((stage, [year]) for year in group for stage in ("promote", "baseline"))]
+        pending = [
+            [partial(self._run, year, stage) for year in group if not self.is_finished(year, stage)]
+            for stage, group in steps
+        ]
+        for step in [step for step in pending if step][:max_steps]:
+            run_concurrently(self.spark, step)
+
+    def _run(self, year: int, stage: str) -> None:
+        work = {"train": self._train, "promote": self._promote, "baseline": self._baseline}[stage]
+        self._finish(year, stage, work(year))
 
     def _train(self, year: int) -> dict:
         tags = RunTags(year, f"{self._prepared}/features/{YEAR}={year}", self.settings.family)
-        return train_candidate(self._features(year), self.registry, tags, self.settings, f"yearly-{year}")
+        return dict(record_models(self._features(year), self.registry, tags, self.settings.training, f"yearly-{year}"))
 
     def _promote(self, year: int) -> dict:
-        run_id = self._entry(year, "train")["run_id"]
-        return promote_run(self.registry, run_id, self.settings.policy).first().asDict()
+        best, decision = register_and_promote(self.registry, self.settings, f"yearly-{year}")
+        return {"best_model": best.model_type, "best_f1": best.f1_macro, **decision.first().asDict()}
 
     def _baseline(self, year: int) -> dict:
         refresh = self._entry(year, "promote")["promoted"] or not self.settings.baseline_needs_promotion

@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 from riskscreen.models import boosting, naive_bayes, network, trees
 from riskscreen.models.base import RiskModel, TrainingData, training_data
 from riskscreen.models.selection import Trial
+from riskscreen.models.storage import load_model, save_model
 from riskscreen.operators import scaling, split
 from riskscreen.operators.relational import local_table
 from riskscreen.operators.validation import REQUEST_ID, valid_requests
-from riskscreen.plans.train import RunTags, TrainingSettings, newest_year, record_run, train_models, write_split
+from riskscreen.plans import train
+from riskscreen.plans.train import RunTags, TrainingSettings, newest_year
 from riskscreen.plans.yearly import RefreshSettings, YearlyJob
-from riskscreen.schema import PROBABILITIES, TARGET, YEAR
-from riskscreen.session import materialize, work_folder
+from riskscreen.schema import YEAR
+from riskscreen.session import MAX_CONCURRENT_JOBS, work_folder
 from riskscreen.sources.registry import ManagedRegistry, Registry
-from riskscreen.sources.sinks import write_table
 from riskscreen.sources.tables import read_table
 from riskscreen.sources.yearly_stores import ScalerStore
 
@@ -31,7 +32,7 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proof from the written files that the three parts are disjoint, complete and of the right size."""
-    return write_split(read_table(spark, data_dir, ARCHIVE), work_folder(spark, "split"))
+    return train.write_split(read_table(spark, data_dir, ARCHIVE), work_folder(spark, "split"))
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,9 +64,9 @@ def network_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def naive_bayes_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parameters of Gaussian naive Bayes on the whole archive, stored together with their scaler."""
-    parameters = naive_bayes.smoothed(naive_bayes.class_moments(read_table(spark, data_dir, ARCHIVE)))
-    stored = write_table(parameters, work_folder(spark, "naive-bayes"))
-    return stored.select(TARGET, "feature", "n", "prior", "mean", "variance")
+    path = work_folder(spark, "naive-bayes")
+    save_model(spark, naive_bayes.fit_naive_bayes(read_table(spark, data_dir, ARCHIVE)), path)
+    return load_model(spark, path).classifier.parameters(spark)
 
 
 def naive_bayes_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,9 +77,9 @@ def naive_bayes_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
 def _trial_table(data: TrainingData, stages: Sequence[Sequence[Trial]], leading_columns: str) -> DataFrame:
     sizes = {"n_train": data.sizes["train"], "n_val": data.sizes["val"]}
     records = [
-        {"stage": stage, **vars(trial), **trial.params, **sizes}
+        {"stage": stage, "candidate": number, **trial.model.params, **sizes, **vars(trial)}
         for stage, trials in enumerate(stages, start=1)
-        for trial in trials
+        for number, trial in enumerate(trials, start=1)
     ]
     schema = f"{leading_columns}, n_train bigint, n_val bigint, f1_val double, chosen boolean"
     return local_table(data.train.sparkSession, records, schema)
@@ -116,10 +117,9 @@ def fit_and_record(
     archive = read_table(registry.spark, data_dir, ARCHIVE)
     with training_data(archive) as data:
         model = fit(data)
-        predictions = model.predict(data.test).select(*archive.columns, "predicted", *PROBABILITIES)
-        tested = materialize(predictions, "tested")
+        tested = train.predict_test_part(model, data)
     tags = RunTags(newest_year(archive), f"{data_dir}/{ARCHIVE}.parquet")
-    return record_run(registry, model.model_type, model, tested, tags), tested
+    return train.record_run(registry, model.model_type, model, tested, tags), tested
 
 
 def _test_predictions(spark: SparkSession, data_dir: str, fit: Callable[[TrainingData], RiskModel]) -> DataFrame:
@@ -150,7 +150,7 @@ def train_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """All five model types tuned, tested and registered on one split of the archive, with the best marked."""
     archive = read_table(spark, data_dir, ARCHIVE)
     tags = RunTags(newest_year(archive), f"{data_dir}/{ARCHIVE}.parquet")
-    return train_models(archive, ManagedRegistry(spark, work_folder(spark, "registry")), tags)
+    return train.train_models(archive, ManagedRegistry(spark, work_folder(spark, "registry")), tags)
 
 
 def yearly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,8 +162,8 @@ def yearly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def yearly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The naive Bayes model history rebuilt over all years, paused after the first training and resumed."""
+    """The naive Bayes model history rebuilt over all years, paused after the first promotion and resumed."""
     raw, workspace = read_table(spark, data_dir, "survey_responses"), work_folder(spark, "backfill")
-    settings = RefreshSettings(TrainingSettings(model_types=["NaiveBayes"]), promote="NaiveBayes")
-    YearlyJob(spark, workspace, settings).backfill(raw, max_stages=1)
+    settings = RefreshSettings(TrainingSettings(["NaiveBayes"]), "NaiveBayes", concurrent_years=MAX_CONCURRENT_JOBS)
+    YearlyJob(spark, workspace, settings).backfill(raw, max_steps=2)
     return YearlyJob(spark, workspace, settings).backfill(raw).drop("best_model", "best_f1", "f1_production")

@@ -2,7 +2,7 @@
 
 Each change is an ordinary Spark write into a new folder, and readers only take folders that carry
 Spark's ``_SUCCESS`` marker. A stopped write is therefore never seen, on HDFS and object stores
-alike, and nothing already written is modified. A table must have one writer at a time.
+alike, and nothing already written is modified. Only one job may write to a table at a time.
 """
 
 import uuid
@@ -13,7 +13,7 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from riskscreen.operators.relational import latest_by, local_table
+from riskscreen.operators.relational import as_struct, latest_by, local_table
 from riskscreen.sources import files
 
 SNAPSHOT_PREFIX = "snapshot-"
@@ -32,7 +32,7 @@ class CommitLog:
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark = spark
         self.path = path
-        self.schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
+        self.schema = as_struct(schema)
 
     def commits(self) -> list[Commit]:
         """The finished writes, oldest first."""
@@ -43,14 +43,14 @@ class CommitLog:
         """Whether an append of that name has finished."""
         return any(commit.name == name for commit in self.commits())
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Store all of ``rows`` or none. Repeating a name, as a restarted job does, changes nothing."""
+    def append(self, name: str, rows: DataFrame) -> bool:
+        """Store all of ``rows`` or none. A name that is stored already is skipped, and gives false."""
         names = [commit.name for commit in self.commits()]
-        if name not in names:
-            folder = f"{len(names):09d}-{uuid.uuid4().hex[:8]}-{quote(name, safe='')}"
-            writer = rows.to(self.schema).write
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(f"{self.path}/{folder}")
+        if name in names:
+            return False
+        writer = rows.to(self.schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self.path}/{len(names):09d}-{uuid.uuid4().hex[:8]}-{quote(name, safe='')}")
+        return True
 
     def read(self, *names: str) -> DataFrame:
         """The rows stored so far, or only those of the named appends."""
@@ -85,14 +85,15 @@ class KeyedTable:
         self._order = order
         self._min_commits_to_fold = min_commits_to_fold
 
-    def upsert(self, name: str, rows: DataFrame) -> None:
-        """Merge ``rows`` in, all at once. Replaying them changes nothing."""
-        self._log.append(name, latest_by(rows, self._keys, self._order))
+    def upsert(self, name: str, rows: DataFrame) -> bool:
+        """Merge ``rows`` in, all at once. A name that is merged already is skipped, and gives false."""
+        is_new = self._log.append(name, latest_by(rows, self._keys, self._order))
         live = self._live_commits()
         if len(live) >= self._min_commits_to_fold:
             base, *changes = (files.size_in_bytes(self._log.spark, commit.folder) for commit in live)
             if sum(changes) >= base:
                 self.fold()
+        return is_new
 
     def fold(self) -> None:
         """Write the present state as a snapshot, which is read without a shuffle."""

@@ -5,10 +5,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskscreen.operators.versions import VERSION_KEY, new_versions, staged_versions, with_runs
 from riskscreen.schema import PRODUCTION, TABLES
 from riskscreen.session import run_concurrently
+from riskscreen.sources import files
 from riskscreen.sources.commits import CommitLog
 from riskscreen.sources.tables import read_table
 
@@ -70,7 +72,7 @@ class ManagedRegistry(Registry):
     job that was stopped can simply be run again.
     """
 
-    def log(self, name: str, schema: str | None = None) -> CommitLog:
+    def log(self, name: str, schema: StructType | str | None = None) -> CommitLog:
         """The log behind a standard table, or behind another one with the given schema."""
         return CommitLog(self.spark, f"{self.folder}/{name}", schema or TABLES[name])
 
@@ -98,3 +100,9 @@ class ManagedRegistry(Registry):
             event_no.alias("event_no"), *VERSION_KEY, "stage", F.localtimestamp().alias("changed_at")
         )
         self.log(EVENTS).append(job_id, events)
+
+
+def open_registry(spark: SparkSession, folder: str) -> Registry:
+    """The registry in a folder, whether it holds plain tables or was written by jobs."""
+    kind = Registry if files.exists(spark, f"{folder}/{VERSIONS}.parquet") else ManagedRegistry
+    return kind(spark, folder)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskscreen.sources import files
 from riskscreen.sources.tables import read_output
 
+EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
 FORMAT_OPTIONS = {
     "parquet": {},
     "csv": {"header": "true"},
@@ -50,7 +51,7 @@ def replace_partitions(
     _writer(rows, file_format).option("partitionOverwriteMode", "dynamic").partitionBy(column).save(path)
 
     untouched = {
-        unquote(folder.rpartition(f"/{column}=")[2]): folder
+        unquote(folder.rpartition(f"/{column}=")[2]).replace(EMPTY_PARTITION_VALUE, ""): folder
         for folder, witness in witnesses.items()
         if witness and files.exists(spark, witness)
     }

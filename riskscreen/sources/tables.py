@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from riskscreen.operators.relational import local_table
+from riskscreen.operators.relational import as_struct, local_table
 from riskscreen.schema import TABLES
 from riskscreen.sources import files
 
@@ -17,6 +17,5 @@ def read_output(spark: SparkSession, path: str, schema: StructType | str) -> Dat
     """A table that a job writes; empty if nothing has been written yet."""
     if not files.exists(spark, path):
         return local_table(spark, [], schema)
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
+    schema = as_struct(schema)
     return spark.read.schema(schema).parquet(path).select(*schema.names)

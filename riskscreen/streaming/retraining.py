@@ -12,14 +12,14 @@ from riskscreen.operators import drift
 from riskscreen.operators.drift import DriftThresholds
 from riskscreen.operators.preparation import prepare
 from riskscreen.plans.monitor import refresh_baselines
-from riskscreen.plans.promote import DECISION_SCHEMA, promote_run
-from riskscreen.plans.train import RunTags
-from riskscreen.plans.yearly import MIN_CLASS_ROWS, RefreshSettings, train_candidate
+from riskscreen.plans.promote import DECISION_SCHEMA
+from riskscreen.plans.train import RunTags, record_models
+from riskscreen.plans.yearly import MIN_CLASS_ROWS, RefreshSettings, register_and_promote
 from riskscreen.schema import CLASSES, FEATURE_TABLE, HIGH_RISK, YEAR
 from riskscreen.sources.commits import CommitLog
 from riskscreen.sources.registry import ManagedRegistry
 from riskscreen.sources.yearly_stores import BaselineStore
-from riskscreen.streaming.runner import StreamJob
+from riskscreen.streaming.runner import StreamJob, drain
 
 logger = logging.getLogger(__name__)
 
@@ -70,7 +70,8 @@ class DriftRetraining(StreamJob):
 
     def _watch(self, new_rows: DataFrame, batch_id: int) -> None:
         name = f"batch-{batch_id}"
-        self._features.append(name, new_rows)
+        if not self._features.append(name, new_rows):
+            drain(new_rows)
         counts = (class_count(k).alias(CLASS_COUNTS[k]) for k in CLASSES)
         self._totals.append(name, self._features.read(name).groupBy(YEAR).agg(F.sum("imc").alias("imc_sum"), *counts))
         self._checks.append(name, self._check().withColumn("batch", F.lit(batch_id)))
@@ -99,8 +100,8 @@ class DriftRetraining(StreamJob):
         rows = self._features.read().where(F.col(YEAR) == check[YEAR])
         tags = RunTags(check[YEAR], self._features.path, self._settings.family)
         job_id = f"drift-{check[YEAR]}-{check.n_rows}"
-        run_id = train_candidate(rows, self._registry, tags, self._settings, job_id)["run_id"]
-        decision = promote_run(self._registry, run_id, self._settings.policy)
+        record_models(rows, self._registry, tags, self._settings.training, job_id)
+        _, decision = register_and_promote(self._registry, self._settings, job_id)
         self._decisions.append(name, decision.withColumn("batch", F.lit(check.batch)))
         if not self._settings.baseline_needs_promotion or decision.first().promoted:
             refresh_baselines(rows, self._baselines)

@@ -39,6 +39,11 @@ def read_inbox(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.readStream.schema(TABLES[table]).option("recursiveFileLookup", True).parquet(folder)
 
 
+def drain(batch: DataFrame) -> None:
+    """Run a replayed micro-batch whose output is stored already. Its state is only saved by running it."""
+    batch.write.format("noop").mode("overwrite").save()
+
+
 @contextmanager
 def _session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in settings}

@@ -14,7 +14,7 @@ from riskscreen.schema import ANSWER_PROBABILITIES, DEFAULT_MODEL, TABLES, ddl
 from riskscreen.session import persisted, run_concurrently
 from riskscreen.sources.commits import CommitLog
 from riskscreen.sources.registry import Registry
-from riskscreen.streaming.runner import StreamJob
+from riskscreen.streaming.runner import StreamJob, drain
 
 logger = logging.getLogger(__name__)
 
@@ -53,4 +53,5 @@ class RequestScoring(StreamJob):
                 partial(self.predictions.append, f"batch-{batch_id}", answers),
                 partial(self.quarantine.append, f"batch-{batch_id}", validation.rejected(requests)),
             ]
-            run_concurrently(self.spark, writes)
+            if not any(run_concurrently(self.spark, writes)):
+                drain(requests)

@@ -14,7 +14,7 @@ from riskscreen.operators.drift import Baseline, DriftThresholds
 from riskscreen.operators.prediction_log import PREDICTION_ID
 from riskscreen.operators.versions import last_events, serving_table
 from riskscreen.sources.commits import KeyedTable
-from riskscreen.streaming.runner import StreamJob
+from riskscreen.streaming.runner import StreamJob, drain
 
 
 class _SummaryJob(StreamJob):
@@ -42,7 +42,8 @@ class _SummaryJob(StreamJob):
         raise NotImplementedError
 
     def _store(self, totals: DataFrame, batch_id: int) -> None:
-        self._table.upsert(f"batch-{batch_id}", self._finish(totals).withColumn("batch", F.lit(batch_id)))
+        if not self._table.upsert(f"batch-{batch_id}", self._finish(totals).withColumn("batch", F.lit(batch_id))):
+            drain(totals)
 
 
 class DailyDrift(_SummaryJob):
