@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DECIMAL_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+DECIMAL_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 
 
 def as_column(value: Column | str) -> Column:
@@ -26,11 +26,6 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions)
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    """True where some condition is."""
-    return reduce(operator.or_, conditions)
-
-
 def is_true(condition: Column) -> Column:
     """The condition with null read as false, so that it is safe to negate."""
     return F.coalesce(condition, F.lit(False))
@@ -89,9 +84,17 @@ def bin_label(value: Column | str, edges: Sequence[float], labels: Sequence[int]
     return label
 
 
-def parse_decimal(text: Column) -> Column:
-    """The value of text that is a finite decimal number and nothing else; otherwise null.
+def even_quantiles(value: Column | str, count: int) -> Column:
+    """Aggregate: the middle values of ``count`` equally full ranges, each within a quarter range in rank."""
+    levels = F.expr(f"array({', '.join(f'{(step + 0.5) / count}d' for step in range(count))})")
+    return F.percentile_approx(value, levels, 4 * count)
 
-    A plain cast would also accept ``NaN``, ``1d`` and hexadecimal floats.
-    """
-    return F.when(text.rlike(DECIMAL_NUMBER), finite(text.cast("double")))
+
+def is_decimal(text: Column) -> Column:
+    """Whether text is a decimal number and nothing else. A cast would also accept ``NaN`` or ``1d``."""
+    return text.rlike(rf"\A{DECIMAL_NUMBER}\z")
+
+
+def parse_decimal(text: Column) -> Column:
+    """The value of text that :func:`is_decimal`, infinite if it is out of range; otherwise null."""
+    return F.when(is_decimal(text), text.cast("double"))

@@ -17,36 +17,46 @@ from pyspark.sql import functions as F
 from riskscreen.errors import InvalidDataError
 from riskscreen.functions.classes import most_probable, with_softmax
 from riskscreen.models.base import RiskModel, TrainingData
-from riskscreen.models.selection import Trial, judge
+from riskscreen.models.selection import Trial, choose
 from riskscreen.operators.metrics import quality
 from riskscreen.operators.relational import Lookup, collect_small, local_table
-from riskscreen.operators.scaling import SCALED_FEATURES, Scaler, feature_moments
-from riskscreen.schema import CLASSES, FEATURES, TARGET, YEAR
+from riskscreen.operators.scaling import Scaler, feature_moments
+from riskscreen.schema import CLASSES, FEATURES, TARGET, YEAR, ddl
 from riskscreen.sources import files
 
 SMOOTHINGS = (1e-11, 1e-9, 1e-7, 1e-5, 1e-3)
 DEFAULT_SMOOTHING = 1e-9
 
 # Per class: an offset, then a centre and a precision for each feature.
-COEFFICIENTS_PER_CLASS = 1 + 2 * len(FEATURES)
+COEFFICIENTS = [
+    name
+    for k in CLASSES
+    for name in (f"_offset{k}", *(f"_{kind}{k}_{f}" for kind in ("centre", "precision") for f in FEATURES))
+]
 
 
 def _log_scores(inputs: Sequence[str]) -> list[Column]:
-    """Per class, ``offset - sum(precision * (feature - centre) ** 2)`` from the array column ``_bayes``."""
+    """Per class, the log of prior times densities up to a constant, from the :data:`COEFFICIENTS` columns."""
 
-    def score(first: int) -> Column:
-        places = zip(inputs, range(first + 1, first + COEFFICIENTS_PER_CLASS, 2))
-        terms = (f"_bayes[{at + 1}] * pow({feature} - _bayes[{at}], 2)" for feature, at in places)
-        return F.expr(f"_bayes[{first}] - ({' + '.join(terms)})")
+    def score(k: int) -> Column:
+        terms = (f"_precision{k}_{f} * pow({x} - _centre{k}_{f}, 2)" for x, f in zip(inputs, FEATURES))
+        return F.expr(f"_offset{k} - ({' + '.join(terms)})")
 
-    return [score(k * COEFFICIENTS_PER_CLASS) for k in CLASSES]
+    return [score(k) for k in CLASSES]
 
 
 def _with_predicted(rows: DataFrame) -> DataFrame:
-    scores = {f"score{k}": score for k, score in enumerate(_log_scores(SCALED_FEATURES))}
+    scores = {f"score{k}": score for k, score in enumerate(_log_scores(FEATURES))}
     return rows.withColumns(scores).withColumn("predicted", most_probable(list(scores)))
 
 
+def _for_each(rows: DataFrame, coefficients: Sequence[list[float]]) -> DataFrame:
+    """Each row once per model, with that model's ``_index`` and coefficients."""
+    numbers = (", ".join(f"double('{value}')" for value in own) for own in coefficients)
+    models = ", ".join(f"struct({index}, {own})" for index, own in enumerate(numbers))
+    return rows.selectExpr("*", f"inline(array({models})) AS (_index, {', '.join(COEFFICIENTS)})")
+
+
 @dataclass(frozen=True)
 class GaussianClasses:
     """For each class seen in training: its rows, and the mean and smoothed variance of each feature.
@@ -79,25 +89,27 @@ class GaussianClasses:
         schema = f"{TARGET} int, feature string, n bigint, prior double, mean double, variance double"
         return local_table(spark, records, schema)
 
-    def coefficients(self) -> np.ndarray:
-        """The log of prior times densities as one flat array. An unseen class has the offset -inf."""
-        table = np.zeros((len(CLASSES), COEFFICIENTS_PER_CLASS))
+    def coefficients(self, scaler: Scaler | None = None) -> list[float]:
+        """The values of :data:`COEFFICIENTS`, for standardised features or, given the scaler, for raw ones.
+
+        A class that was not seen in training has the offset -inf.
+        """
+        shift, scale = (np.array(scaler.means), np.array(scaler.scales)) if scaler else (0, 1)
         variances = np.where(self.varies, self.variances, 1)
+        table = np.zeros((len(CLASSES), 1 + 2 * len(FEATURES)))
         table[:, 0] = -math.inf
-        table[self.classes, 0] = np.log(self.counts) - np.log(variances).sum(axis=1) / 2
-        table[self.classes, 1::2] = self.means
-        table[self.classes, 2::2] = np.where(self.varies, 0.5 / variances, 0)
-        return table.ravel()
+        table[self.classes] = np.column_stack(
+            [
+                np.log(self.counts) - np.log(variances).sum(axis=1) / 2,
+                shift + scale * np.array(self.means),
+                np.where(self.varies, 0.5 / variances / scale**2, 0),
+            ]
+        )
+        return table.ravel().tolist()
 
     def add_probabilities(self, rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
         """Add ``p0``..``p2``."""
-        return with_softmax(_for_each(rows, [self]), _log_scores(inputs)).drop("_index", "_bayes")
-
-
-def _for_each(rows: DataFrame, classifiers: Sequence[GaussianClasses]) -> DataFrame:
-    """Each row once per classifier, with its ``_index`` and its coefficients ``_bayes``."""
-    arrays = (", ".join(f"double('{value}')" for value in each.coefficients()) for each in classifiers)
-    return rows.selectExpr("*", f"posexplode(array({', '.join(f'array({a})' for a in arrays)})) AS (_index, _bayes)")
+        return with_softmax(_for_each(rows, [self.coefficients()]), _log_scores(inputs)).drop("_index", *COEFFICIENTS)
 
 
 def _model(moments: Sequence[Row], smoothing: float) -> RiskModel:
@@ -114,7 +126,8 @@ def _model(moments: Sequence[Row], smoothing: float) -> RiskModel:
     scale = np.where(varies, np.sqrt(np.average(variances + (means - centre) ** 2, axis=0, weights=counts)), 1)
     # The smoothing is relative to the greatest standardised variance, which is 1 unless nothing varies.
     smoothed = variances / scale**2 + smoothing * varies.any()
-    classifier = GaussianClasses(classes, counts, ((means - centre) / scale).tolist(), smoothed.tolist(), varies.tolist())
+    centred = (means - centre) / scale
+    classifier = GaussianClasses(classes, counts, centred.tolist(), smoothed.tolist(), varies.tolist())
     return RiskModel("NaiveBayes", {"var_smoothing": smoothing}, classifier, Scaler(centre.tolist(), scale.tolist()))
 
 
@@ -127,8 +140,8 @@ def search_naive_bayes(data: TrainingData, smoothings: Sequence[float] = SMOOTHI
     """Try each smoothing, in one pass over the train part and one over the validation part."""
     moments = collect_small(feature_moments(data.train, [TARGET]))
     models = [_model(moments, smoothing) for smoothing in smoothings]
-    cases = _for_each(models[0].scaler.transform(data.val), [model.classifier for model in models])
-    return judge(models, _with_predicted(cases), var_smoothing=DEFAULT_SMOOTHING)
+    cases = _for_each(data.val, [model.classifier.coefficients(model.scaler) for model in models])
+    return choose(models, _with_predicted(cases), var_smoothing=DEFAULT_SMOOTHING)
 
 
 def ageing(rows: DataFrame, smoothing: float = DEFAULT_SMOOTHING) -> DataFrame:
@@ -144,14 +157,11 @@ def ageing(rows: DataFrame, smoothing: float = DEFAULT_SMOOTHING) -> DataFrame:
         {
             "fit_year": year,
             "later": [other for other in models if other > year],
-            "_bayes": model.classifier.coefficients(),
-            **asdict(model.scaler),
+            **dict(zip(COEFFICIENTS, model.classifier.coefficients(model.scaler))),
         }
         for year, model in models.items()
     ]
-    schema = "fit_year int, later array<int>, _bayes array<double>, means array<double>, scales array<double>"
+    schema = f"fit_year int, later array<int>, {ddl(COEFFICIENTS, 'double')}"
     tests = local_table(rows.sparkSession, records, schema).withColumn(YEAR, F.explode("later")).drop("later")
-
-    scaled = {SCALED_FEATURES[at]: F.expr(f"({name} - means[{at}]) / scales[{at}]") for at, name in enumerate(FEATURES)}
-    cases = _with_predicted(Lookup(tests).join_to(rows, [YEAR]).withColumns(scaled))
+    cases = _with_predicted(Lookup(tests).join_to(rows, [YEAR]))
     return quality(cases, ["fit_year", YEAR]).withColumnsRenamed({YEAR: "test_year", "n": "n_test"})

@@ -81,7 +81,7 @@ def fit_network(
         model = RiskModel("MLP", {**settings, "epochs": epochs}, Network(fitted), data.scaler)
         loss = _validation_loss(model, data.val)
         stalled = loss > best_loss - MIN_IMPROVEMENT
-        if loss <= best_loss:
+        if best is None or loss <= best_loss:
             best, best_loss = model, loss
         if stalled:
             break

@@ -6,15 +6,15 @@ high-risk share moving by more than an absolute one.
 
 from collections.abc import Sequence
 from dataclasses import dataclass, fields
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskscreen.functions.classes import class_share
 from riskscreen.functions.numeric import finite, finite_doubles, flag, format_fixed, is_true, round_scaled
-from riskscreen.functions.reshape import rows_of
-from riskscreen.operators.relational import Lookup, quantile_cuts, sum_before, with_bucket
-from riskscreen.schema import CLASSES, FEATURES, HIGH_RISK, TARGET, YEAR
+from riskscreen.operators.relational import Lookup, collect_small, local_table, quantile_cuts, sum_before, with_bucket
+from riskscreen.schema import CLASSES, FEATURES, HIGH_RISK, TARGET, YEAR, ddl
 
 STATISTICS = ("imc_mean", "imc_std", "peso_mean", "talla_mean")
 SHARES = tuple(f"prop_clase{k}" for k in CLASSES)
@@ -81,16 +81,11 @@ def with_baseline(statistics: DataFrame, baseline: Baseline) -> DataFrame:
 
 
 def with_previous_baseline(statistics: DataFrame, stored: DataFrame, first: Baseline = Baseline()) -> DataFrame:
-    """Set beside each year the newest stored baseline of an earlier year, or ``first`` if none is.
-
-    Both inputs have one row per year.
-    """
-    candidates = stored.select(YEAR, F.struct(YEAR, "imc_mean", "proporcion_clase2").alias("stored"))
-    earlier = Window.orderBy(YEAR).rowsBetween(Window.unboundedPreceding, -1)
+    """Set beside each year the newest stored baseline of an earlier year, or ``first`` if there is none."""
+    one_per_year = stored.agg(F.collect_list(F.struct(YEAR, "imc_mean", "proporcion_clase2"))).scalar()
     return (
-        statistics.join(candidates, YEAR, "full")
-        .withColumn("stored", F.max("stored").over(earlier))
-        .where(F.isnotnull("n_registros"))
+        statistics.withColumn("stored", one_per_year)
+        .withColumn("stored", F.array_max(F.filter("stored", lambda baseline: baseline[YEAR] < F.col(YEAR))))
         .withColumns(
             {
                 "baseline_year": F.col("stored")[YEAR],
@@ -211,15 +206,13 @@ def distribution_shift(rows: DataFrame, column: str = "imc") -> DataFrame:
     The gap between the two cumulative shares is followed inside each quantile bucket. Only its
     highest and lowest point leave the bucket, to be shifted by the gap the earlier buckets built up.
     """
-    by_year = Window.orderBy(YEAR)
     pair = [YEAR, "previous_year", "n", "n_previous"]
-    sides = (
-        rows.groupBy(YEAR)
-        .agg(F.count("*").alias("n"))
-        .withColumns({"previous_year": F.lag(YEAR).over(by_year), "n_previous": F.lag("n").over(by_year)})
-        .where(F.isnotnull("previous_year"))
-        .withColumn("side", F.explode(F.array(YEAR, "previous_year")))
-    )
+    records = [
+        dict(zip(pair, (year, previous_year, n, n_previous)), side=side)
+        for (previous_year, n_previous), (year, n) in pairwise(sorted(collect_small(rows.groupBy(YEAR).count())))
+        for side in (year, previous_year)
+    ]
+    sides = local_table(rows.sparkSession, records, f"side int, {ddl(pair[:2], 'int')}, {ddl(pair[2:], 'bigint')}")
     is_current = F.col("side") == F.col(YEAR)
     steps = (
         Lookup(sides)

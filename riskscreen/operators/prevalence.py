@@ -155,16 +155,12 @@ def program_impact(rows: DataFrame, departments: DataFrame) -> DataFrame:
     """
     series = F.collect_list(F.struct(YEAR, "n", "n_alto"))
     yearly = departments.join(_counts(rows, "departamento", YEAR), "departamento", "left")
-    is_control = F.isnull("program_year")
-    # All control departments fall into one group, whose series the window hands to the other groups.
+    pooled = yearly.where(F.isnull("program_year")).groupBy(YEAR).agg(*(F.sum(n).alias(n) for n in ("n", "n_alto")))
     sides = (
-        yearly.withColumns({name: F.when(~is_control, F.col(name)) for name in ("departamento", "nombre")})
-        .groupBy("departamento", "nombre", "program_year", YEAR)
-        .agg(F.sum("n").alias("n"), F.sum("n_alto").alias("n_alto"))
+        yearly.where(F.isnotnull("program_year"))
         .groupBy("departamento", "nombre", "program_year")
         .agg(series.alias("treated"))
-        .withColumn("control", F.max(F.when(is_control, F.col("treated"))).over(Window.partitionBy()))
-        .where(~is_control)
+        .withColumn("control", pooled.agg(series).scalar())
     )
 
     def count(side: str, period: str, column: str) -> Column:

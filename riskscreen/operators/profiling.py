@@ -86,7 +86,7 @@ def anemia_imputation(raw: DataFrame) -> DataFrame:
 
 
 def measure_quantiles(
-    raw: DataFrame, percentiles: Sequence[int] = PERCENTILES, accuracy: int = 10_000
+    raw: DataFrame, percentiles: Sequence[int] = PERCENTILES, accuracy: int = 2_000
 ) -> DataFrame:
     """Percentiles of the body measures per year, each within ``1 / accuracy`` of its true rank."""
     levels = [percentile / 100 for percentile in percentiles]

@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from riskscreen.errors import TooManyRowsError
+from riskscreen.functions.numeric import even_quantiles
 
 SMALL_TABLE_ROWS = 100_000
 LOOKUP_SALTS = 64
@@ -82,9 +83,8 @@ def quantile_cuts(rows: DataFrame, columns: Sequence[str]) -> list[float]:
     spark = rows.sparkSession
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     buckets = BUCKETS_PER_TASK * tasks
-    levels = [step / buckets for step in range(1, buckets)]
-    quantiles = rows.approxQuantile(list(columns), levels, relativeError=0.25 / buckets)
-    return [cut for column in quantiles for cut in column]
+    sketches = rows.agg(*(even_quantiles(column, buckets) for column in columns)).first()
+    return [cut for quantiles in sketches for cut in quantiles or []]
 
 
 def with_bucket(rows: DataFrame, column: str, cuts: Iterable[float]) -> DataFrame:

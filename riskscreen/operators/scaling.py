@@ -71,8 +71,9 @@ class Scaler:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the nine standardised ``z_`` columns."""
-        terms = zip(SCALED_FEATURES, FEATURES, self.means, self.scales, strict=True)
-        return rows.withColumns({scaled: (F.col(name) - mean) / scale for scaled, name, mean, scale in terms})
+        terms = zip(FEATURES, self.means, self.scales, strict=True)
+        scaled = (f"({name} - double('{mean}')) / double('{scale}') AS z_{name}" for name, mean, scale in terms)
+        return rows.selectExpr("*", *scaled)
 
 
 def network_inputs(rows: DataFrame, by: str = YEAR) -> DataFrame:
@@ -85,10 +86,9 @@ def network_inputs(rows: DataFrame, by: str = YEAR) -> DataFrame:
     fitted = fitted.withColumns(
         {"_means": F.col("_moments.mean"), "_scales": F.transform("_moments.variance", scale_of)}
     )
-    means, scales = F.col("_means"), F.col("_scales")
     return Lookup(fitted.drop("_moments")).join_to(rows, [by]).select(
         *rows.columns,
-        *(((F.col(name) - means[at]) / scales[at]).alias(f"z_{name}") for at, name in enumerate(FEATURES)),
+        *(F.expr(f"({name} - _means[{at}]) / _scales[{at}] AS z_{name}") for at, name in enumerate(FEATURES)),
         *(flag(F.col(TARGET) == k).alias(f"y{k}") for k in CLASSES),
         (F.col("_rows") / (len(CLASSES) * F.get("_class_rows", TARGET))).alias("weight"),
     )

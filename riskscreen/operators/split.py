@@ -19,8 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskscreen.errors import InvalidDataError
-from riskscreen.functions.numeric import any_of, flag, is_true, total
-from riskscreen.functions.reshape import rows_of
+from riskscreen.functions.numeric import flag, total
 from riskscreen.operators.profiling import class_sizes
 from riskscreen.operators.relational import Lookup, sum_before
 from riskscreen.schema import CLASSES, TARGET, YEAR
@@ -33,6 +32,11 @@ NARROWEST_BAND = 2.0**-40
 MAX_SLIDE = 16
 COPIES_PER_BLOCK = 100_000
 
+# How a cut's rank relates to ``count`` rows whose ranks begin at ``first``.
+IS_NEAR = f"BETWEEN first AND first + count + {MAX_SLIDE}"
+IS_AT = "BETWEEN first AND first + count - 1"
+IS_INSIDE = "BETWEEN first + 1 AND first + count - 1"
+
 
 @dataclass(frozen=True)
 class SplitSpec:
@@ -50,110 +54,109 @@ class SplitSpec:
     def _held_out(self) -> Fraction:
         return _fraction(self.val) + _fraction(self.test)
 
-    def train_size(self, n: Column) -> Column:
-        """The train rows of a stratum of ``n`` rows. The held-out rest is rounded up."""
+    def train_size(self, n: str) -> str:
+        """SQL for the train rows of a stratum of ``n`` rows. The held-out rest is rounded up."""
         return _share_of(n, 1 - self._held_out)
 
-    def val_size(self, n: Column) -> Column:
-        """The validation rows of a stratum of ``n`` rows. An odd held-out row goes to test."""
-        return _share_of(n - self.train_size(n), _fraction(self.val) / self._held_out)
+    def val_size(self, n: str) -> str:
+        """SQL for the validation rows of a stratum of ``n`` rows. An odd held-out row goes to test."""
+        return _share_of(f"{n} - {self.train_size(n)}", _fraction(self.val) / self._held_out)
 
 
 def _fraction(value: float) -> Fraction:
     return Fraction(value).limit_denominator(10_000)
 
 
-def _share_of(n: Column, share: Fraction) -> Column:
+def _share_of(n: str, share: Fraction) -> str:
     """``n * share`` rounded down, in integers: ``0.7 * 90`` falls just short of 63 in doubles."""
-    return F.call_function("div", n * share.numerator, F.lit(share.denominator))
+    return f"(({n}) * {share.numerator} div {share.denominator})"
+
+
+def _band(spec: SplitSpec) -> Column:
+    """A number that never falls as ``_hash`` rises, and steps ever faster near the expected cuts."""
+    position = "(_hash / pow(2, 64) + 0.5)"
+    distances = [f"({position} - {cut}d)" for cut in (1 - spec.val - spec.test, 1 - spec.test, 1)]
+    steps = [f"int(sign({d})) * ceil(log1p(abs({d}) / {NARROWEST_BAND}d))" for d in distances]
+    return F.expr(" + ".join([f"floor({position} / {WIDEST_BAND}d)", *steps]))
 
 
-def _band(row_hash: Column, spec: SplitSpec) -> Column:
-    """A number that never falls as the hash rises, and steps ever faster near the expected cuts."""
-    position = row_hash / 2.0**64 + 0.5
-    distances = [position - cut for cut in (1 - spec.val - spec.test, 1 - spec.test, 1)]
-    steps = [F.signum(d).cast("int") * F.ceil(F.log1p(F.abs(d) / NARROWEST_BAND)) for d in distances]
-    return total([F.floor(position / WIDEST_BAND), *steps])
+def _any_cut(condition: str) -> str:
+    return " OR ".join(f"{cut} {condition}" for cut in CUTS)
 
 
-def _cut_rows(keyed: DataFrame, strata: Sequence[str], spec: SplitSpec) -> DataFrame:
-    """Per stratum, the distinct rows that lie just past a cut or that a cut runs through.
+def _cut_bands(banded: DataFrame, strata: Sequence[str], spec: SplitSpec) -> DataFrame:
+    """The bands that hold a cut or its possible slides, with the 0-based rank of their ``first`` row.
 
-    Each has the ranks ``first`` up to ``first + copies``, counted from 0. Ranks from ``val_at`` on are
-    val, from ``test_at`` on test, and from ``end_at`` on train again.
+    Ranks from ``val_at`` on are val, from ``test_at`` on test, and from ``end_at`` on train again.
     """
-    n, first, copies, slide = map(F.col, ("n", "first", "copies", "slide"))
-    in_stratum = Window.partitionBy(*strata)
-    near_a_cut = any_of(F.col(cut).between(first, first + copies + MAX_SLIDE) for cut in CUTS)
-    banded = keyed.select(*strata, "_key", _band(F.col("_hash"), spec).alias("band"))
-    cut_bands = (
+    ranks = (spec.train_size("n"), f"{spec.train_size('n')} + {spec.val_size('n')}", "n")
+    return (
         banded.groupBy(*strata, "band")
-        .agg(F.count("*").alias("copies"))
-        .withColumns({"n": F.sum(copies).over(in_stratum), "first": sum_before(copies, strata, "band")})
-        .withColumns(dict(zip(CUTS, (spec.train_size(n), spec.train_size(n) + spec.val_size(n), n))))
-        .where(near_a_cut)
-        .select(*strata, "band", first, *CUTS)
+        .count()
+        .withColumn("n", F.sum("count").over(Window.partitionBy(*strata)))
+        .withColumns({"first": sum_before("count", strata, "band"), **dict(zip(CUTS, map(F.expr, ranks)))})
+        .where(_any_cut(IS_NEAR))
+        .drop("count", "n")
     )
-    is_divided = any_of(F.col(cut).between(first + 1, first + copies - 1) for cut in CUTS)
-    preference = F.struct(F.max(is_divided).over(Window.partitionBy(*strata, slide)), slide)
+
+
+def _cut_keys(in_cut_bands: DataFrame, strata: Sequence[str]) -> DataFrame:
+    """Per stratum: the first key past each cut after the best slide, and the copies that stay ``divided``."""
+    groups = ", ".join(strata)
     return (
-        Lookup(cut_bands)
-        .join_to(banded, [*strata, "band"])
-        .groupBy(*cut_bands.columns, "_key")
-        .agg(F.count("*").alias("copies"))
+        in_cut_bands.groupBy(*in_cut_bands.columns)
+        .count()
         .repartition(*strata)
-        .withColumn("first", first + sum_before(copies, [*strata, "band"], "_key"))
-        .where(near_a_cut)
-        .withColumn("slide", F.explode(F.sequence(F.lit(0), F.least("val_at", F.lit(MAX_SLIDE)))))
-        .withColumns({cut: F.col(cut) - slide for cut in CUTS})
-        .withColumn("preference", preference)
-        .withColumn("best", F.min("preference").over(in_stratum))
-        .where((F.col("preference") == F.col("best")) & any_of(map(_holds, CUTS)))
-        .select(*strata, "_key", first, copies, *CUTS, is_divided.alias("is_divided"))
+        .withColumn("first", F.col("first") + sum_before("count", [*strata, "band"], "_key"))
+        .where(_any_cut(IS_NEAR))
+        .selectExpr("*", f"explode(sequence(0, least(val_at, {MAX_SLIDE}))) AS slide")
+        .withColumns({cut: F.expr(f"{cut} - slide") for cut in CUTS})
+        .selectExpr("*", f"max({_any_cut(IS_INSIDE)}) OVER (PARTITION BY {groups}, slide) AS divides")
+        .selectExpr("*", f"first(slide) OVER (PARTITION BY {groups} ORDER BY divides, slide) AS best_slide")
+        .where("slide = best_slide")
+        .groupBy(*strata)
+        .agg(
+            *(F.expr(f"max(_key) FILTER (WHERE {cut} {IS_AT}) AS {cut}") for cut in CUTS),
+            F.collect_list(F.when(F.expr(_any_cut(IS_INSIDE)), F.struct("_key", "first", "count", *CUTS))).alias(
+                "divided"
+            ),
+        )
     )
 
 
-def _holds(cut: str) -> Column:
-    return F.expr(f"{cut} >= first AND {cut} < first + copies")
-
-
-def _part(position: Column, val_at: Column, test_at: Column, end_at: Column) -> Column:
-    held_out = F.when(position >= test_at, "test").when(position >= val_at, "val")
-    return F.when(position >= end_at, "train").otherwise(held_out.otherwise("train")).alias("split")
+def _part(position: str) -> str:
+    return f"""CASE
+        WHEN {position} >= end_at THEN 'train'
+        WHEN {position} >= test_at THEN 'test'
+        WHEN {position} >= val_at THEN 'val'
+        ELSE 'train' END AS split"""
 
 
-def _written_out(divided: DataFrame) -> DataFrame:
-    """One row per copy, placed by its rank. A large group of copies is shared out in blocks."""
-    last = F.col("first") + F.col("copies") - 1
+def _one_row_per_copy(divided: DataFrame) -> DataFrame:
+    """Each copy with its ``rank``. A large group of copies is shared out in blocks."""
     return (
-        divided.select("_key.*", *CUTS, last.alias("last"), "first")
-        .withColumn("block", F.explode(F.sequence("first", "last", F.lit(COPIES_PER_BLOCK))))
+        divided.selectExpr("_key.*", *CUTS, "first", "first + count - 1 AS last")
+        .selectExpr("*", f"explode(sequence(first, last, {COPIES_PER_BLOCK})) AS block")
         .repartition(divided.sparkSession.sparkContext.defaultParallelism)
-        .withColumn("rank", F.explode(F.sequence("block", F.least("last", F.col("block") + COPIES_PER_BLOCK - 1))))
-        .select("*", _part(*map(F.col, ("rank", *CUTS))))
+        .selectExpr("*", f"explode(sequence(block, least(last, block + {COPIES_PER_BLOCK - 1}))) AS rank")
     )
 
 
-def stratified_split(
-    rows: DataFrame, spec: SplitSpec = SplitSpec(), strata: Sequence[str] = STRATA
-) -> DataFrame:
+def stratified_split(rows: DataFrame, spec: SplitSpec = SplitSpec(), strata: Sequence[str] = STRATA) -> DataFrame:
     """Add ``split``, which depends only on the seed and the rows of the stratum. Strata must not be null."""
-    key = F.col("_key")
     keyed = rows.withColumn("_hash", F.xxhash64(F.lit(spec.seed), *rows.columns))
     keyed = keyed.withColumn("_key", F.struct("_hash", *rows.columns))
-    divided_row = F.when(F.col("is_divided"), F.struct("_key", "first", "copies", *CUTS))
-    cuts = Lookup(
-        _cut_rows(keyed, strata, spec)
-        .groupBy(*strata)
-        .agg(*(F.max(F.when(_holds(c), key)).alias(c) for c in CUTS), F.collect_list(divided_row).alias("divided"))
-    )
+    banded = keyed.select(*strata, "_key", _band(spec).alias("band"))
+    in_cut_bands = Lookup(_cut_bands(banded, strata, spec)).join_to(banded, [*strata, "band"])
+    cuts = Lookup(_cut_keys(in_cut_bands, strata))
     with_cuts = cuts.join_to(keyed, strata, "left")
-    placed = [*rows.columns, _part(key, *map(F.col, CUTS))]
-    dividing = cuts.values.where(F.size("divided") > 0)
+
+    dividing = cuts.values.where("size(divided) > 0")
     if dividing.isEmpty():
-        return with_cuts.select(*placed)
-    whole = with_cuts.where(~is_true(F.array_contains("divided._key", key))).select(*placed)
-    return whole.union(_written_out(dividing.select(F.inline("divided"))).select(*whole.columns))
+        return with_cuts.select(*rows.columns, F.expr(_part("_key")))
+    whole = with_cuts.where("NOT array_contains(divided._key, _key)").select(*rows.columns, F.expr(_part("_key")))
+    copies = _one_row_per_copy(dividing.select(F.inline("divided")))
+    return whole.union(copies.select(*rows.columns, F.expr(_part("rank"))))
 
 
 def audit_split(rows: DataFrame, parts: Mapping[str, DataFrame], strata: Sequence[str] = STRATA) -> DataFrame:
@@ -186,7 +189,7 @@ def train_class_weights(rows: DataFrame, spec: SplitSpec = SplitSpec(), strict:
     year_total = F.sum("n_train").over(Window.partitionBy(YEAR))
     weights = (
         class_sizes(rows)
-        .select(YEAR, TARGET, spec.train_size(F.col("n")).alias("n_train"))
+        .select(YEAR, TARGET, F.expr(spec.train_size("n")).alias("n_train"))
         .withColumn("weight", F.try_divide(year_total, len(CLASSES) * F.col("n_train")))
     )
     if strict and (lacking := weights.where(F.col("n_train") == 0).first()):

@@ -1,11 +1,11 @@
 """The rules that a scoring request must meet, for single requests and batch calls."""
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskscreen.functions.numeric import all_of, any_of, is_true, round_scaled
+from riskscreen.functions.numeric import is_true, round_scaled
 from riskscreen.operators.preparation import IMC_DECIMALS
 from riskscreen.schema import FEATURES, MEASURES
 
@@ -28,33 +28,29 @@ MAX_CALL_RECORDS = 1000
 ACCEPTED = "accepted"
 
 
-def _is_allowed(feature: str, value: Column) -> Column:
+def _allowed(feature: str, value: str) -> str:
     low, high = BOUNDS[feature]
-    if feature in MEASURES:
-        return value.between(low, high)
-    return value.between(low, high) & (value == F.rint(value))
+    in_range = f"{value} >= {low} AND {value} <= {high}"
+    return in_range if feature in MEASURES else f"{in_range} AND {value} = rint({value})"
 
 
-def is_valid(field: Callable[[str], Column] = F.col) -> Column:
-    """True if all nine features, looked up by ``field``, pass; false or null otherwise."""
-    return all_of(_is_allowed(feature, field(feature)) for feature in FEATURES)
-
-
-def broken_rule(feature: str) -> Column:
-    """The first of :data:`RULES` that a feature breaks, or null."""
-    value = F.col(feature)
-    rule = F.when(value.isNull() | F.isnan(value), "missing").when(~value.between(*BOUNDS[feature]), "range")
-    return rule if feature in MEASURES else rule.when(value != F.rint(value), "fraction")
+def _broken_rule(feature: str) -> str:
+    """SQL for the first of :data:`RULES` that a feature breaks, or null."""
+    low, high = BOUNDS[feature]
+    return f"""CASE
+        WHEN {_allowed(feature, feature)} THEN NULL
+        WHEN {feature} IS NULL OR isnan({feature}) THEN 'missing'
+        WHEN {feature} < {low} OR {feature} > {high} THEN 'range'
+        ELSE 'fraction' END"""
 
 
-def breaks(rule: str) -> Column:
-    """Whether any feature of the request breaks ``rule``."""
-    return is_true(any_of(broken_rule(feature) == rule for feature in FEATURES))
+def _all_allowed(features: Sequence[str] = FEATURES, prefix: str = "") -> str:
+    return " AND ".join(_allowed(feature, prefix + feature) for feature in features)
 
 
-def violations() -> Column:
-    """``field:rule`` for each bad feature, in feature order."""
-    return F.array_compact(F.array(*(F.concat(F.lit(f"{name}:"), broken_rule(name)) for name in FEATURES)))
+def violation_text() -> Column:
+    """``field:rule`` for each bad feature, in feature order and separated by commas; empty if none is."""
+    return F.concat_ws(",", *(F.expr(f"'{name}:' || {_broken_rule(name)}") for name in FEATURES))
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
@@ -64,12 +60,20 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
 
 def accepted(requests: DataFrame) -> DataFrame:
     """The valid rows, with the body-mass index rounded as it is in training data."""
-    return requests.where(is_valid()).withColumn("imc", round_scaled("imc", IMC_DECIMALS))
+    return requests.where(_all_allowed()).withColumn("imc", round_scaled("imc", IMC_DECIMALS))
+
+
+def _failing(requests: DataFrame) -> DataFrame:
+    return requests.where(~is_true(F.expr(_all_allowed())))
+
+
+def _with_violations(failing: DataFrame) -> DataFrame:
+    return failing.withColumn("violations", F.split(violation_text(), ","))
 
 
 def rejected(requests: DataFrame) -> DataFrame:
     """The invalid rows as they were sent, with their ``violations``."""
-    return requests.where(~is_true(is_valid())).withColumn("violations", violations())
+    return _with_violations(_failing(requests))
 
 
 def valid_requests(requests: DataFrame) -> DataFrame:
@@ -79,29 +83,23 @@ def valid_requests(requests: DataFrame) -> DataFrame:
 
 def invalid_requests(requests: DataFrame) -> DataFrame:
     """Each invalid request once, with its ``violations``. Only the invalid rows are shuffled."""
-    return distinct_requests(rejected(requests))
+    return _with_violations(distinct_requests(_failing(requests)))
 
 
 def violations_by_site(requests: DataFrame) -> DataFrame:
     """Per caller, field and rule: the requests that break it, beside the caller's totals."""
-    per_request = distinct_requests(requests).select("site_id", violations().alias("violations"))
-    # Every request also counts under one extra, unnamed entry, which carries its site's totals.
-    entries = F.explode(F.array_append("violations", F.lit(None).cast("string")))
-    counts = (
-        per_request.select("site_id", entries.alias("violation"), (F.size("violations") > 0).alias("bad"))
-        .groupBy("site_id", "violation")
-        .agg(F.count("*").alias("n_violations"), F.count_if("bad").alias("n_bad"))
-    )
+    site, text = Window.partitionBy("site_id"), F.col("text")
     return (
-        counts.selectExpr(
-            "site_id",
-            "substring_index(violation, ':', 1) AS field",
-            "substring_index(violation, ':', -1) AS rule",
-            "n_violations",
-            "max(n_violations) OVER (PARTITION BY site_id) AS n_site_requests",
-            "max(n_bad) OVER (PARTITION BY site_id) AS n_site_rejected",
-        )
-        .where(F.isnotnull("field"))
+        requests.select(REQUEST_ID, "site_id", violation_text().alias("text"))
+        .distinct()
+        .groupBy("site_id", text)
+        .count()
+        .withColumn("n_site_requests", F.sum("count").over(site))
+        .withColumn("n_site_rejected", F.sum(F.when(text != "", F.col("count"))).over(site))
+        .where(text != "")
+        .select("*", F.explode(F.str_to_map(text)).alias("field", "rule"))
+        .groupBy("site_id", "field", "rule")
+        .agg(F.sum("count").alias("n_violations"), *(F.max(n).alias(n) for n in ("n_site_requests", "n_site_rejected")))
         .withColumn("share", F.col("n_violations") / F.col("n_site_requests"))
     )
 
@@ -110,7 +108,7 @@ def inconsistent_imc(requests: DataFrame, tolerance: float = 0.10) -> DataFrame:
     """Requests with plausible measures whose body-mass index contradicts their weight and height."""
     metres = F.col("talla") / 100
     return distinct_requests(
-        requests.where(all_of(_is_allowed(name, F.col(name)) for name in MEASURES))
+        requests.where(_all_allowed(MEASURES))
         .select(REQUEST_ID, "site_id", "imc", F.try_divide("peso", metres * metres).alias("implied_imc"))
         .withColumn("relative_gap", F.try_divide(F.col("imc") - F.col("implied_imc"), "implied_imc"))
         .where(F.abs("relative_gap") > tolerance)
@@ -118,7 +116,7 @@ def inconsistent_imc(requests: DataFrame, tolerance: float = 0.10) -> DataFrame:
 
 
 def with_call_status(calls: DataFrame, max_records: int = MAX_CALL_RECORDS) -> DataFrame:
-    """Judge each batch call by its parsed ``records``. One bad record refuses the whole call.
+    """Check each batch call by its parsed ``records``. One bad record refuses the whole call.
 
     Adds ``status``, ``n_records``, ``n_invalid`` and the 0-based ``first_invalid``.
     """
@@ -129,7 +127,7 @@ def with_call_status(calls: DataFrame, max_records: int = MAX_CALL_RECORDS) -> D
         .when(F.col("n_invalid") > 0, "invalid_record")
         .otherwise(ACCEPTED)
     )
-    positions = F.transform("records", lambda record, at: F.when(~is_true(is_valid(record.getField)), at))
+    positions = F.expr(f"transform(records, (record, place) -> if({_all_allowed(prefix='record.')}, NULL, place))")
     return (
         calls.withColumn("invalid_at", F.array_compact(positions))
         .withColumns(
@@ -144,9 +142,9 @@ def with_call_status(calls: DataFrame, max_records: int = MAX_CALL_RECORDS) -> D
     )
 
 
-def accepted_records(judged_calls: DataFrame) -> DataFrame:
+def accepted_records(checked_calls: DataFrame) -> DataFrame:
     """One row per record of each accepted call: its position ``indice``, the call's ``total``, features."""
-    records = judged_calls.where(F.col("status") == ACCEPTED).select(
+    records = checked_calls.where(F.col("status") == ACCEPTED).select(
         "batch_id", F.posexplode("records").alias("indice", "record"), F.col("n_records").alias("total")
     )
     features = records.select("batch_id", "indice", "total", "record.*")

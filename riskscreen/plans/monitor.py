@@ -18,7 +18,8 @@ def _drift_results(
     rows: DataFrame, by: Sequence[str], baseline: Baseline, thresholds: DriftThresholds
 ) -> DataFrame:
     """The results per group, computed once for the report and for the caller."""
-    statistics = drift.population_statistics(rows, by).join(drift.class_share_map(rows, by), list(by), "left")
+    # Only a full join adds no null filter to either side, which lets them share any shuffle in ``rows``.
+    statistics = drift.population_statistics(rows, by).join(drift.class_share_map(rows, by), list(by), "full")
     return materialize(drift.with_alerts(drift.with_baseline(statistics, baseline), thresholds), "drift")
 
 
@@ -40,10 +41,10 @@ def report_served_drift(
     baseline: Baseline = Baseline(),
     thresholds: DriftThresholds = DriftThresholds(),
 ) -> DataFrame:
-    """Write one JSON report per model version in the prediction log and return the unrounded results."""
+    """Write JSON ``reports``, one per model version in the prediction log, and return the unrounded results."""
     served = prediction_log.distinct_predictions(log, *VERSION_KEY, *MEASURES, TARGET)
     results = _drift_results(served, VERSION_KEY, baseline, thresholds)
-    write_json(drift.report_documents(results, VERSION_KEY, thresholds), output)
+    write_json(drift.report_documents(results, VERSION_KEY, thresholds), f"{output}/reports")
     return results
 
 

@@ -90,7 +90,7 @@ WITH years AS (
 SELECT * EXCLUDE (gap), max(abs(gap)) AS distance FROM gaps GROUP BY ALL"""
 
 LOG_AUDIT = """
-WITH judged AS (
+WITH checked AS (
     SELECT *, [probabilidades.sin_riesgo, probabilidades.riesgo_leve, probabilidades.riesgo_alto] AS p,
         clase IS NULL OR clase NOT IN (0, 1, 2) AS bad_class,
         len([x FOR x IN p IF x BETWEEN 0 AND 1]) < 3 OR abs(p[1] + p[2] + p[3] - 1) >= 0.01 AS bad_shares
@@ -103,4 +103,4 @@ SELECT logged_at::DATE AS day, count(*) AS n_rows, count(DISTINCT prediction_id)
     count(DISTINCT prediction_id) FILTER (bad_shares) AS n_bad_probabilities,
     count(DISTINCT prediction_id) FILTER (NOT bad_class AND NOT bad_shares AND list_max(p) > p[clase + 1])
         AS n_mismatch
-FROM judged GROUP BY day"""
+FROM checked GROUP BY day"""

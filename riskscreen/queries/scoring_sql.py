@@ -97,7 +97,8 @@ STAGING_VERSION = FOREST_IN_STAGE.format(column="version", stage="Staging")
 
 # {rows} with p0, p1, p2 and predicted from the service's forest of each row's {version}.
 FOREST_SCORES = f"""
-WITH RECURSIVE inputs AS MATERIALIZED (SELECT *, {{version}} AS version, row_number() OVER () AS row_no FROM ({{rows}})),
+WITH RECURSIVE
+inputs AS MATERIALIZED (SELECT *, {{version}} AS version, row_number() OVER () AS row_no FROM ({{rows}})),
 nodes AS MATERIALIZED (
     SELECT * FROM tree_nodes JOIN model_versions USING (run_id) WHERE model_name = 'screening_RandomForest'
 ), walk AS (

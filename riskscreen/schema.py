@@ -1,5 +1,7 @@
 """Column names, code lists and table layouts shared by every job."""
 
+from collections.abc import Iterable
+
 YEAR = "survey_year"
 TARGET = "clase"
 
@@ -47,7 +49,7 @@ PRODUCTION = "Production"
 ARCHIVED = "Archived"
 
 
-def ddl(names: tuple[str, ...], data_type: str) -> str:
+def ddl(names: Iterable[str], data_type: str) -> str:
     """Schema text for columns that share one type."""
     return ", ".join(f"{name} {data_type}" for name in names)
 

@@ -12,13 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
+SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Recording a Python call site for every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 T = TypeVar("T")
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session on UTC. Without ``master`` the cluster is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("riskscreen").config("spark.sql.session.timeZone", "UTC")
+    builder = SparkSession.builder.appName("riskscreen").config(map=SESSION_DEFAULTS)
     if master:
         builder = builder.master(master).config("spark.ui.enabled", "false")
     return builder.config(map=settings or {}).getOrCreate()

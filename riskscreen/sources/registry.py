@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 from functools import partial
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -53,7 +54,7 @@ class Registry:
 
     def model_path(self, run_id: str) -> str:
         """The folder of the model that a run saved."""
-        return f"{self.folder}/models/{run_id}"
+        return f"{self.folder}/models/{quote(run_id, safe='')}"
 
     def staged(self, model_name: str | None = None) -> DataFrame:
         """The versions of one model, or of all, with their present stages."""
@@ -92,11 +93,11 @@ class ManagedRegistry(Registry):
         return log.read(job_id)
 
     def change_stages(self, job_id: str, changes: DataFrame) -> None:
-        """Append ``(model_name, version, stage)`` changes, a few per model, as the newest events."""
+        """Append ``(model_name, version, stage)`` changes as the newest events. Their numbers may have gaps."""
         last_event = self.events.agg(F.max("event_no")).scalar()
-        order = Window.orderBy("model_name", F.col("stage") == PRODUCTION, "version")
-        event_no = F.zeroifnull(last_event) + F.row_number().over(order)
-        events = changes.select(
+        in_order = changes.repartition("model_name").sortWithinPartitions("model_name", F.col("stage") == PRODUCTION)
+        event_no = F.zeroifnull(last_event) + 1 + F.monotonically_increasing_id()
+        events = in_order.select(
             event_no.alias("event_no"), *VERSION_KEY, "stage", F.localtimestamp().alias("changed_at")
         )
         self.log(EVENTS).append(job_id, events)

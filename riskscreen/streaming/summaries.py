@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from riskscreen.functions.numeric import is_true
 from riskscreen.operators import drift, validation
 from riskscreen.operators.drift import Baseline, DriftThresholds
 from riskscreen.operators.prediction_log import PREDICTION_ID
+from riskscreen.operators.validation import REQUEST_ID
 from riskscreen.operators.versions import last_events, serving_table
 from riskscreen.sources.commits import KeyedTable
 from riskscreen.streaming.runner import StreamJob, drain
@@ -83,13 +83,14 @@ class RejectionRates(_SummaryJob):
     def _totals(self, stream: DataFrame) -> DataFrame:
         # date_trunc would pass through the session's time zone and misplace hours that it skips in spring.
         hour = F.expr("cast(date(received_at) AS timestamp_ntz) + make_dt_interval(0, hour(received_at))")
+        checked = stream.select(REQUEST_ID, hour.alias("hour_start"), validation.violation_text().alias("faults"))
         return (
-            validation.distinct_requests(stream)
-            .groupBy(hour.alias("hour_start"))
+            validation.distinct_requests(checked)
+            .groupBy("hour_start")
             .agg(
                 F.count("*").alias("n_requests"),
-                F.count_if(~is_true(validation.is_valid())).alias("n_rejected"),
-                *(F.count_if(validation.breaks(rule)).alias(f"n_{rule}") for rule in validation.RULES),
+                F.count_if(F.col("faults") != "").alias("n_rejected"),
+                *(F.count_if(F.col("faults").contains(f":{rule}")).alias(f"n_{rule}") for rule in validation.RULES),
             )
         )
 

@@ -64,7 +64,8 @@ def _responses(dice):
 def _upload_text(dice):
     header = dice.sample([*RAW_COLUMNS, "notes", "imc_m"], len(RAW_COLUMNS) + 2)
     usual = dict(zip(RAW_COLUMNS, ["201", "1", "2500", "24.12345", "62.65", "155", "88", "2", "1"]))
-    odd = ["", "NA", "NaN", "inf", "1e999", "1d", "0x1p3", " 7 ", "\t7", '"8.5"', '"9,5"', '""', "+.5", "5.", "-1E2", "3e11"]
+    odd = ["", "NA", "NaN", "inf", "1e999", "1d", "0x1p3"]
+    odd += [" 7 ", "\t7", '"8.5"', '"9,5"', '""', "+.5", "5.", "-1E2", "3e11"]
     notes = ['"a, ""b""\nc"', '"\r\n,\r\n"', '""""', "plain", '"' + "long, " * 5000 + '"']
     lines = [",".join(dice.mostly(name, [f'"{name}"'], 0.1) for name in header)]
     for _ in range(dice.randrange(8)):
@@ -124,7 +125,8 @@ def _requests(dice):
 def _calls(dice):
     def record(odd):
         features = _odd_features(dice, [None, True, "sí", "", " 1", [1], {}]) if odd else dice.features()
-        fields = [(key, dice.mostly(features[name], [str(features[name])])) for key, name in zip(FEATURE_KEYS, FEATURES)]
+        sent = [dice.mostly(features[name], [str(features[name])]) for name in FEATURES]
+        fields = list(zip(FEATURE_KEYS, sent))
         usual = dict(dice.sample([*fields, ("imc", 999)], len(fields) + 1))
         return dice.mostly(usual, [None, 3, json.dumps(usual), [usual], dict(fields[1:])], 0.1 * odd)
 

@@ -74,7 +74,7 @@ def test_only_standard_json_is_accepted(spark):
         f"[{BODY}]": "malformed",
     }
     calls = table(spark, "batch_requests", [{"batch_id": n, "body": body} for n, body in enumerate(statuses)])
-    assert dict(score.judge_calls(calls).select("batch_id", "status").collect()) == dict(enumerate(statuses.values()))
+    assert dict(score.check_calls(calls).select("batch_id", "status").collect()) == dict(enumerate(statuses.values()))
 
 
 def test_answers_carry_label_version_notice_and_time(spark, registry, tmp_path):
