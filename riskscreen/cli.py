@@ -1,6 +1,7 @@
 """The command line: one subcommand per job."""
 
 import argparse
+import json
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
@@ -9,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskscreen.errors import InvalidDataError, ModelUnavailableError
+from riskscreen.models.tuning import Grids
 from riskscreen.operators import drift
 from riskscreen.operators.drift import Baseline, DriftThresholds
 from riskscreen.operators.profiling import class_distribution
 from riskscreen.operators.promotion import PromotionPolicy
+from riskscreen.operators.split import SplitSpec
 from riskscreen.operators.versions import production_models
 from riskscreen.plans import monitor, prepare, promote, score, train
 from riskscreen.plans.yearly import BEST, RefreshSettings, YearlyJob
@@ -65,9 +68,13 @@ def _baseline(spark: SparkSession, args: Namespace) -> Baseline:
     return BaselineStore(spark, args.baselines).newest() if args.baselines else Baseline()
 
 
+def _training(args: Namespace) -> train.TrainingSettings:
+    return train.TrainingSettings(args.models, Grids(**args.grids), SplitSpec(seed=args.seed))
+
+
 def _yearly_job(spark: SparkSession, args: Namespace) -> YearlyJob:
-    settings = RefreshSettings(train.TrainingSettings(args.models), args.promote, _policy(args), args.family)
-    return YearlyJob(spark, args.workspace, settings)
+    settings = RefreshSettings(_training(args), args.promote, _policy(args), args.family)
+    return YearlyJob(spark, args.workspace, settings, args.edition)
 
 
 def _await(job: StreamJob, table: str, args: Namespace) -> None:
@@ -95,7 +102,7 @@ def _train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Tune, fit, test and register models on a feature table."""
     rows = _read(spark, args, survey_csv.read_processed_csv)
     tags = train.RunTags(args.year or train.newest_year(rows), args.input, args.family)
-    return train.train_models(rows, ManagedRegistry(spark, args.registry), tags, train.TrainingSettings(args.models))
+    return train.train_models(rows, ManagedRegistry(spark, args.registry), tags, _training(args))
 
 
 def _promote(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -190,6 +197,8 @@ RAW_INPUT = [*TABLE_INPUT, _option("--multi-line", "quoted CSV cells hold line b
 TRAINING = [
     _option("--models", "model types to train", nargs="+", choices=MODEL_TYPES, default=MODEL_TYPES),
     _option("--family", "model family to register in", default=DEFAULT_FAMILY),
+    _option("--grids", 'settings to try, as JSON such as {"tree_depths": [4, 6]}', type=json.loads, default={}),
+    _option("--seed", "seed of the split and the fits", type=int, default=SplitSpec.seed),
 ]
 POLICY = [
     _option("--min-f1", "least macro F1 for promotion", type=float, default=PromotionPolicy.min_f1),
@@ -204,6 +213,7 @@ BASELINES = _option("--baselines", "folder of stored baselines; the newest is us
 YEARLY = [
     _option("--workspace", "folder that holds all state of the yearly job", required=True),
     _option("--promote", "model type put up for promotion", choices=(*MODEL_TYPES, BEST), default="RandomForest"),
+    _option("--edition", "raise it to redo years that are finished", type=int, default=1),
     *TRAINING,
     *POLICY,
 ]

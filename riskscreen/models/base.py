@@ -56,7 +56,7 @@ class TrainingData:
     train: DataFrame
     val: DataFrame
     test: DataFrame
-    sizes: Mapping[str, int]
+    sizes: dict[str, int]
     class_sizes: Sequence[int]
     seed: int
 

@@ -11,11 +11,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from riskscreen.errors import TooManyRowsError
-from riskscreen.functions.numeric import even_quantiles
+from riskscreen.functions.numeric import even_quantiles, finite
 
 SMALL_TABLE_ROWS = 100_000
 LOOKUP_SALTS = 64
 BUCKETS_PER_TASK = 4
+PROBES_PER_BUCKET = 100
 
 
 def as_struct(schema: StructType | str) -> StructType:
@@ -78,12 +79,14 @@ def spread(rows: DataFrame) -> DataFrame:
 def quantile_cuts(rows: DataFrame, columns: Sequence[str]) -> list[float]:
     """Values that cut each of ``columns`` into ranges of about equal size, a few per task.
 
-    They only balance work. Results computed with :func:`with_bucket` are exact for any cuts.
+    Like the bounds of Spark's range partitioning they are estimated from a sample and only balance the
+    work. Results computed with :func:`with_bucket` use every row and are exact for any cuts.
     """
     spark = rows.sparkSession
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     buckets = BUCKETS_PER_TASK * tasks
-    sketches = rows.agg(*(even_quantiles(column, buckets) for column in columns)).first()
+    probes = rows.select(*columns).sample(min(1.0, PROBES_PER_BUCKET * buckets / max(rows.count(), 1)), seed=0)
+    sketches = probes.agg(*(even_quantiles(finite(column), buckets) for column in columns)).first()
     return [cut for quantiles in sketches for cut in quantiles or []]
 
 

@@ -18,6 +18,7 @@ from riskscreen.operators.promotion import PromotionPolicy
 from riskscreen.operators.relational import collect_small
 from riskscreen.operators.versions import VERSION_KEY
 from riskscreen.schema import ARCHIVED
+from riskscreen.session import persisted
 from riskscreen.sources.commits import CommitLog
 from riskscreen.sources.registry import VERSIONS, ManagedRegistry
 
@@ -57,15 +58,14 @@ def promote_candidates(
     if job_id is None:
         request = (year, model_name or "all", *vars(policy).values(), force, len(registry.log(VERSIONS).commits()))
         job_id = "promote-" + "-".join(map(str, request))
-    contests = promotion.contests_of_year(registry.catalog(model_name), str(year))
-    if not promotion_log(registry).has(job_id):
-        statuses = dict(collect_small(promotion.candidate_report(contests).select("model_name", "status")))
-        if model_name and statuses.get(model_name) != "found":
-            raise ModelUnavailableError(f"{model_name} has no open version of {year}")
-        for name, status in sorted(statuses.items()):
-            if status != "found":
-                logger.info("%s has no candidate for %s: %s", name, year, status)
-    return _carry_out(registry, job_id, promotion.decide(contests, policy, force))
+    with persisted(promotion.contests_of_year(registry.catalog(model_name), str(year))) as contests:
+        if not promotion_log(registry).has(job_id):
+            statuses = dict(collect_small(promotion.candidate_report(contests).select("model_name", "status")))
+            if model_name and statuses.get(model_name) != "found":
+                raise ModelUnavailableError(f"{model_name} has no open version of {year}")
+            if lacking := [f"{name} ({status})" for name, status in sorted(statuses.items()) if status != "found"]:
+                logger.warning("no candidate for %s: %s", year, ", ".join(lacking))
+        return _carry_out(registry, job_id, promotion.decide(contests, policy, force))
 
 
 def promote_run(

@@ -75,12 +75,18 @@ def register_and_promote(registry: ManagedRegistry, settings: RefreshSettings, j
 
 
 class YearlyJob:
-    """The yearly job on one workspace."""
+    """The yearly job on one workspace.
 
-    def __init__(self, spark: SparkSession, workspace: str, settings: RefreshSettings = RefreshSettings()):
+    A year is run once per ``edition``. Name a new edition to redo years whose data was corrected.
+    """
+
+    def __init__(
+        self, spark: SparkSession, workspace: str, settings: RefreshSettings = RefreshSettings(), edition: int = 1
+    ):
         self.spark = spark
         self.workspace = workspace
         self.settings = settings
+        self.edition = edition
         self.registry = ManagedRegistry(spark, f"{workspace}/registry")
         self.baselines = BaselineStore(spark, f"{workspace}/baselines")
         self._prepared = f"{workspace}/prepared"
@@ -119,8 +125,11 @@ class YearlyJob:
         """Whether the journal has that stage: ``prepare``, ``train``, ``promote`` or ``baseline``."""
         return files.exists(self.spark, self._entry_path(year, stage))
 
+    def _job_id(self, year: int) -> str:
+        return f"year-{year}-edition-{self.edition}"
+
     def _entry_path(self, year: int, stage: str) -> str:
-        return f"{self.workspace}/journal/{year}/{stage}.json"
+        return f"{self.workspace}/journal/{self._job_id(year)}/{stage}.json"
 
     def _entry(self, year: int, stage: str) -> dict:
         return files.read_json(self.spark, self._entry_path(year, stage))
@@ -162,10 +171,10 @@ class YearlyJob:
 
     def _train(self, year: int) -> dict:
         tags = RunTags(year, f"{self._prepared}/features/{YEAR}={year}", self.settings.family)
-        return dict(record_models(self._features(year), self.registry, tags, self.settings.training, f"yearly-{year}"))
+        return record_models(self._features(year), self.registry, tags, self.settings.training, self._job_id(year))
 
     def _promote(self, year: int) -> dict:
-        best, decision = register_and_promote(self.registry, self.settings, f"yearly-{year}")
+        best, decision = register_and_promote(self.registry, self.settings, self._job_id(year))
         return {"best_model": best.model_type, "best_f1": best.f1_macro, **decision.first().asDict()}
 
     def _baseline(self, year: int) -> dict:

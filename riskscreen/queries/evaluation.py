@@ -20,7 +20,7 @@ def _cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _score_cuts(spark: SparkSession, data_dir: str) -> list[float]:
     """Bucket cuts straight from the scan, which spares the shuffle that removes copies."""
-    return quantile_cuts(metrics.usable_scores(read_table(spark, data_dir, SCORES)), PROBABILITIES)
+    return quantile_cuts(read_table(spark, data_dir, SCORES), PROBABILITIES)
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

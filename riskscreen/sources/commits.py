@@ -5,6 +5,7 @@ Spark's ``_SUCCESS`` marker. A stopped write is therefore never seen, on HDFS an
 alike, and nothing already written is modified. Only one job may write to a table at a time.
 """
 
+import re
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -16,45 +17,52 @@ from pyspark.sql.types import StructType
 from riskscreen.operators.relational import as_struct, latest_by, local_table
 from riskscreen.sources import files
 
-SNAPSHOT_PREFIX = "snapshot-"
+SNAPSHOT_PREFIX = "~snapshot-"
 
 
 class Commit(NamedTuple):
-    """A finished write: the name it was given and the folder that holds its rows."""
+    """A finished write: the number and name it was given, and the folder that holds its rows."""
 
+    number: int
     name: str
     folder: str
 
 
 class CommitLog:
-    """An append-only table. Appends are named, and a name is stored at most once."""
+    """An append-only table. Appends are named, and a name is stored at most once.
+
+    An append lies in ``<path>/name=<name>/<number>-<attempt>``, so it never has to list the others.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark = spark
         self.path = path
         self.schema = as_struct(schema)
 
-    def commits(self) -> list[Commit]:
-        """The finished writes, oldest first."""
-        folders = [marker.rpartition("/")[0] for marker in files.glob(self.spark, f"{self.path}/*/_SUCCESS")]
-        return [Commit(unquote(folder.rpartition("/")[2].split("-", 2)[2]), folder) for folder in folders]
+    def commits(self, *names: str) -> list[Commit]:
+        """The finished appends, or only the named ones, in order of their numbers."""
+        wanted = "{" + ",".join(quote(name, safe="") for name in names) + "}" if names else "*"
+        commits = []
+        for marker in files.glob(self.spark, f"{self.path}/name={wanted}/*/_SUCCESS"):
+            folder, name, number = re.fullmatch(r"(.*/name=([^/]*)/(\d+)-\w+)/_SUCCESS", marker).groups()
+            commits.append(Commit(int(number), unquote(name), folder))
+        return sorted(commits)
 
     def has(self, name: str) -> bool:
         """Whether an append of that name has finished."""
-        return any(commit.name == name for commit in self.commits())
+        return bool(self.commits(name))
 
-    def append(self, name: str, rows: DataFrame) -> bool:
+    def append(self, name: str, rows: DataFrame, number: int = 0) -> bool:
         """Store all of ``rows`` or none. A name that is stored already is skipped, and gives false."""
-        names = [commit.name for commit in self.commits()]
-        if name in names:
+        if self.has(name):
             return False
         writer = rows.to(self.schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{len(names):09d}-{uuid.uuid4().hex[:8]}-{quote(name, safe='')}")
+        writer.parquet(f"{self.path}/name={quote(name, safe='')}/{number}-{uuid.uuid4().hex[:8]}")
         return True
 
     def read(self, *names: str) -> DataFrame:
         """The rows stored so far, or only those of the named appends."""
-        return self.scan([commit for commit in self.commits() if not names or commit.name in names])
+        return self.scan(self.commits(*names))
 
     def scan(self, commits: Sequence[Commit]) -> DataFrame:
         """The rows of the given commits."""
@@ -87,17 +95,17 @@ class KeyedTable:
 
     def upsert(self, name: str, rows: DataFrame) -> bool:
         """Merge ``rows`` in, all at once. A name that is merged already is skipped, and gives false."""
-        is_new = self._log.append(name, latest_by(rows, self._keys, self._order))
         live = self._live_commits()
-        if len(live) >= self._min_commits_to_fold:
-            base, *changes = (files.size_in_bytes(self._log.spark, commit.folder) for commit in live)
+        is_new = self._log.append(name, latest_by(rows, self._keys, self._order), _next_number(live))
+        if len(live) + 1 >= self._min_commits_to_fold:
+            base, *changes = (files.size_in_bytes(self._log.spark, commit.folder) for commit in self._live_commits())
             if sum(changes) >= base:
                 self.fold()
         return is_new
 
     def fold(self) -> None:
         """Write the present state as a snapshot, which is read without a shuffle."""
-        self._log.append(SNAPSHOT_PREFIX + uuid.uuid4().hex[:8], self.read())
+        self._log.append(SNAPSHOT_PREFIX + uuid.uuid4().hex[:8], self.read(), _next_number(self._live_commits()))
 
     def read(self) -> DataFrame:
         """The present row of every key."""
@@ -109,3 +117,7 @@ class KeyedTable:
         commits = self._log.commits()
         snapshots = [at for at, commit in enumerate(commits) if commit.name.startswith(SNAPSHOT_PREFIX)]
         return commits[max(snapshots, default=0) :]
+
+
+def _next_number(commits: Sequence[Commit]) -> int:
+    return commits[-1].number + 1 if commits else 0

@@ -95,7 +95,8 @@ class ManagedRegistry(Registry):
     def change_stages(self, job_id: str, changes: DataFrame) -> None:
         """Append ``(model_name, version, stage)`` changes as the newest events. Their numbers may have gaps."""
         last_event = self.events.agg(F.max("event_no")).scalar()
-        in_order = changes.repartition("model_name").sortWithinPartitions("model_name", F.col("stage") == PRODUCTION)
+        order = ["model_name", F.col("stage") == PRODUCTION, "version"]
+        in_order = changes.repartition("model_name").sortWithinPartitions(order)
         event_no = F.zeroifnull(last_event) + 1 + F.monotonically_increasing_id()
         events = in_order.select(
             event_no.alias("event_no"), *VERSION_KEY, "stage", F.localtimestamp().alias("changed_at")

@@ -45,8 +45,9 @@ class Replay:
         self._job = job
         self._deliveries = deliveries
         self._inbox = work_folder(job.spark, "inbox")
-        # State is about as large as the table, so it gets as many partitions as a scan of the table.
-        self._options = StreamOptions(state_partitions=max(1, deliveries.table.rdd.getNumPartitions()))
+        # State is about as large as the table, so it gets a partition per scan task, and one per core at least.
+        partitions = max(deliveries.table.rdd.getNumPartitions(), job.spark.sparkContext.defaultParallelism)
+        self._options = StreamOptions(state_partitions=partitions)
         self._queries: list[StreamingQuery] = []
 
     def __enter__(self) -> "Replay":

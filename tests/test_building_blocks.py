@@ -1,3 +1,4 @@
+import shutil
 from types import SimpleNamespace
 
 import pytest
@@ -47,7 +48,7 @@ def test_unfinished_and_repeated_appends_are_not_seen(spark, tmp_path):
     assert log.read().isEmpty()
     log.append("a/b: 50% *", spark.range(2))
     log.append("stopped", spark.range(10, 12))
-    next(tmp_path.glob("*stopped/_SUCCESS")).unlink()
+    next(tmp_path.glob("name=stopped/*/_SUCCESS")).unlink()
     log.append("a/b: 50% *", spark.range(5))
     assert values(log.read()) == [(0,), (1,)]
     log.append("stopped", spark.range(7, 8))
@@ -61,3 +62,8 @@ def test_folding_keeps_the_state_and_shortens_reads(spark, tmp_path):
         store.upsert(str(name), local_table(spark, [{"key": key, "turn": turn}], schema))
     assert values(store.read()) == [(1, 5), (2, 2)]
     assert len({path.rpartition("/")[0] for path in store.read().inputFiles()}) == 2
+
+    for superseded in "012":
+        shutil.rmtree(tmp_path / f"name={superseded}")
+    store.upsert("after expiry", local_table(spark, [{"key": 2, "turn": 9}], schema))
+    assert values(store.read()) == [(1, 5), (2, 9)]

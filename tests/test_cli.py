@@ -21,7 +21,8 @@ def test_from_a_csv_export_to_answers(spark, tmp_path, run):
     serve = "--input ~/score_requests.parquet --registry ~/registry --model screening_NaiveBayes"
 
     assert "Riesgo alto" in run("prepare --input ~/export.csv --csv --year 2024 --output ~/prepared --strict")
-    assert "NaiveBayes_2024" in run("train --input ~/prepared/features --registry ~/registry --models NaiveBayes")
+    training = '--models NaiveBayes --grids {"smoothings":[0.01]}'
+    assert '{"var_smoothing":0.01}' in run(f"train --input ~/prepared/features --registry ~/registry {training}")
     with pytest.raises(SystemExit, match="no version in Production"):
         run(f"score {serve} --output ~/scored")
     assert "first_version" in run("promote --registry ~/registry --year 2024")
@@ -30,7 +31,7 @@ def test_from_a_csv_export_to_answers(spark, tmp_path, run):
     assert "true" not in run("retire --input ~/prediction_log.parquet --registry ~/registry --job-id today")
 
     run(f"stream-scores {serve} --output ~/streamed --available-now")
-    assert spark.read.parquet(f"{tmp_path}/streamed/predictions/*").first().clase == 2
+    assert spark.read.parquet(f"{tmp_path}/streamed/predictions/*/*").first().clase == 2
 
     run("monitor --input ~/prepared/features --output ~/reports --baselines ~/baselines --update-baseline")
     assert json_documents(tmp_path / "reports")[0]["drift_imc"]["mean_baseline"] == 25.64

@@ -1,4 +1,5 @@
 import json
+from bisect import bisect_left
 from collections import Counter
 from dataclasses import replace
 from functools import partial
@@ -146,6 +147,27 @@ def test_boosting_equals_a_brute_force_fit_where_steps_do_not_overlap(data, n_st
         assert frame[list(PROBABILITIES)].to_numpy() == pytest.approx(expected, abs=1e-5)
 
 
+def test_boosting_gives_the_same_model_after_losing_its_cached_blocks(spark, awkward_data, monkeypatch):
+    expected = boosting.fit_boosting(awkward_data, n_steps=14).classifier.nodes.collect()
+    one_pass = boosting._sum_histograms
+
+    def pass_without_cache(blocks, *arguments):
+        spark.sparkContext._jsc.sc().env().blockManager().removeRdd(blocks.id())
+        return one_pass(blocks, *arguments)
+
+    monkeypatch.setattr(boosting, "_sum_histograms", pass_without_cache)
+    assert_same_rows(boosting.fit_boosting(awkward_data, n_steps=14).classifier.nodes.collect(), expected)
+
+
+def test_cells_account_for_every_train_row(awkward_data):
+    cells = awkward_data.cells
+    expected = Counter(
+        (*(bisect_left(edges, row[name]) for name, edges in zip(FEATURES, cells.edges)), row.clase)
+        for row in awkward_data.train.collect()
+    )
+    assert {cell[:-1]: cell["count"] for cell in cells.table.collect()} == expected
+
+
 def test_balancing_evens_out_classes_and_drops_no_row(spark):
     sizes = [900, 400, 70]
     rows = table(spark, "feature_archive", [{"imc": float(i), "clase": k} for k in range(3) for i in range(sizes[k])])

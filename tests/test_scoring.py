@@ -114,6 +114,7 @@ def test_a_call_gets_one_response_in_record_order_or_is_refused_whole(spark, reg
     assert response["resultados"][0]["probabilidades"] == {"sin_riesgo": 0, "riesgo_leve": 0.25, "riesgo_alto": 0.75}
     assert response["advertencia"] and response["timestamp"]
     assert values(written.quarantined, "batch_id", "status", "first_invalid") == [(1, "invalid_record", 1)]
+    assert written.quarantined.first().body == calls[1]["body"]
 
 
 def test_shadow_scoring_is_empty_without_a_staged_version(spark, registry):
