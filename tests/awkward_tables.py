@@ -78,6 +78,7 @@ def _upload_text(dice):
 
 def _uploads(dice):
     names = ["a_2021.csv", "b_2021.csv", "b_02021.csv", "c.v2_2022.CSV", "x_y/2023.csv", "d_.csv", "Año 50%.csv", "e_7"]
+    names.append("ñ" * 100 + ".csv")
     return [
         {
             "upload_id": number,

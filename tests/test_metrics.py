@@ -67,6 +67,11 @@ def test_regression_reaches_the_maximum_likelihood(spark, sample_dir, condition,
     assert estimates == pytest.approx(expected | dict.fromkeys(constant), abs=1e-5)
 
 
+def test_regression_survives_predictors_that_repeat_each_other(spark, sample_dir):
+    rows = read_table(spark, sample_dir, "feature_archive")
+    assert risk_factors.adjusted_odds(rows.withColumn("anemia", rows.area_urbana)).terms.count() == 6
+
+
 def test_regression_with_only_an_intercept(spark):
     fit = risk_factors.adjusted_odds(table(spark, "feature_archive", [{"clase": k} for k in (0, 1, 1, 2)]))
     assert fit.terms.where("coefficient IS NOT NULL").first().odds_ratio == pytest.approx(1 / 3)
