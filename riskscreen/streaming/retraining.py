@@ -58,7 +58,7 @@ class DriftRetraining(StreamJob):
         self._min_rows = min_rows
         self._features = CommitLog(spark, f"{folder}/features", FEATURE_TABLE)
         self._totals = CommitLog(spark, f"{folder}/totals", TOTALS_SCHEMA)
-        self._checks = CommitLog(spark, f"{folder}/checks", CHECK_SCHEMA)
+        self._check_log = CommitLog(spark, f"{folder}/checks", CHECK_SCHEMA)
         self._decisions = CommitLog(spark, f"{folder}/decisions", f"batch bigint, {DECISION_SCHEMA}")
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -66,7 +66,7 @@ class DriftRetraining(StreamJob):
 
     def history(self) -> DataFrame:
         """One row per drift check, with the promotion decision if it led to a retraining."""
-        return self._checks.read().join(self._decisions.read(), "batch", "left")
+        return self._check_log.read().join(self._decisions.read(), "batch", "left")
 
     def _watch(self, new_rows: DataFrame, batch_id: int) -> None:
         name = f"batch-{batch_id}"
@@ -74,8 +74,8 @@ class DriftRetraining(StreamJob):
             drain(new_rows)
         counts = (class_count(k).alias(CLASS_COUNTS[k]) for k in CLASSES)
         self._totals.append(name, self._features.read(name).groupBy(YEAR).agg(F.sum("imc").alias("imc_sum"), *counts))
-        self._checks.append(name, self._check().withColumn("batch", F.lit(batch_id)))
-        check = self._checks.read(name).first()
+        self._check_log.append(name, self._check().withColumn("batch", F.lit(batch_id)))
+        check = self._check_log.read(name).first()
         if check and check.retrained:
             logger.info("drift in %d after batch %d; retraining", check[YEAR], batch_id)
             self._retrain(name, check)
