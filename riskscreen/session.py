@@ -50,6 +50,19 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder in the shared scratch space, made here and removed when the ``with`` block ends."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(work_folder(spark, purpose))
+    system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    if system.exists(location) or not system.mkdirs(location):
+        raise OSError(f"cannot make the new folder {location}")
+    try:
+        yield location.toString()
+    finally:
+        system.delete(location, True)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table, which outlives any executor."""
     spark = rows.sparkSession
