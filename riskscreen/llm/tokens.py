@@ -17,7 +17,8 @@ from riskscreen.llm.frames import column, text_or_empty
 ID_TYPE = np.dtype("<u4")
 CACHE_BYTES = 128 << 20
 CACHE_ENTRY_BYTES = 120
-WORDS_PER_CALL = 256
+SLICE_BYTES = 8 << 20
+WORDS_PER_CALL = 64
 WORD_SEPARATOR = "~"
 
 
@@ -30,17 +31,25 @@ def _encode(tokenizer: Tokenizer, text: str) -> np.ndarray:
     return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
 
 
-class _WordEncoder:
-    """Encodes texts word by word and remembers the words, because most of a text's words have been seen before."""
+class _Encoder:
+    """A tokenizer with a bounded memory of words, because most of a text's words have been seen before."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
-        self._separator = _encode(tokenizer, WORD_SEPARATOR)
+    def __init__(self, definition: str):
+        # Spark already runs a task on every core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._separator = _encode(self._tokenizer, WORD_SEPARATOR)
         self._known: dict[str, bytes] = {}
         self._size = 0
 
-    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+    def whole(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text."""
+        return [_encode(self._tokenizer, text) for text in texts.to_pylist()]
+
+    def by_word(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text, joined from those of its words."""
         if self._size > CACHE_BYTES:
             self._known, self._size = {}, 0
         words = split_words(texts)
@@ -83,19 +92,17 @@ def token_pieces(
     A null or empty text is one piece holding ``end_id``. Every row is a document of its own, even if it is
     repeated or its id is null. Other columns are ignored, and an empty table gives no rows.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text("utf-8")})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Spark already runs a task on every core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        encoder, end = _WordEncoder(tokenizer), np.array([end_id], ID_TYPE)
+        # A Python worker keeps its own copy of a broadcast between tasks, and with it the words that it has seen.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = _Encoder(shared.value["definition"])
+        encoder, end = shared.value["encoder"], np.array([end_id], ID_TYPE)
         for batch in batches:
             done = 0
-            for texts in slices(batch["text"]):
-                encoded = encoder.encode(texts) if by_word else [_encode(tokenizer, t) for t in texts.to_pylist()]
+            for texts in slices(batch["text"], SLICE_BYTES):
+                encoded = encoder.by_word(texts) if by_word else encoder.whole(texts)
                 rows, numbers, pieces = [], [], []
                 for row, ids in enumerate((np.concatenate([ids, end]) for ids in encoded), done):
                     for number, start in enumerate(range(0, len(ids), max_tokens)):
