@@ -53,6 +53,17 @@ def _shingle_sets(batch: pa.Array, spec: Similarity) -> Iterator[np.ndarray]:
             yield shingles[np.concatenate([[True], shingles[1:] != shingles[:-1]])]
 
 
+def shingle_hashes(text: Column, spec: Similarity) -> Column:
+    """The array of a text's distinct shingle hashes."""
+
+    @F.arrow_udf("array<bigint>")
+    def hashes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield pa.array([own.view(np.int64) for own in _shingle_sets(batch, spec)], pa.list_(pa.int64()))
+
+    return hashes(text)
+
+
 def signature(text: Column, spec: Similarity) -> Column:
     """The struct of a text's ``size`` in shingles, a 128-bit ``digest`` of its set, and its ``halves``."""
     random = np.random.default_rng([spec.seed, 1])

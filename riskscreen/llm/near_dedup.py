@@ -3,12 +3,14 @@
 1. Documents with the same set become one node. Each node gets a small collection of half keys, and each
    pair of them is a table key (Andoni and Indyk, "Near-Optimal Hashing Algorithms for Approximate Nearest
    Neighbor in High Dimensions", 2006). Nodes that share a table key are a bucket.
-2. Every member of a bucket is checked against the bucket's least node. That is linear in the bucket's size
-   and connects most of any family of near copies, however large.
-3. Members that are then still in different components are screened by their parity bitmaps, in tiles of
-   bounded size, and the pairs that may be linked are checked too. No bucket is capped or skipped.
-
-The result is that of checking all pairs in all buckets, but such pairs are never written out.
+2. Every member of a bucket is checked against its leader, the bucket's least node. That is linear in the
+   bucket's size and connects most of any family of near copies, however large.
+3. Followers of one leader that are then still in different components are screened by their parity bitmaps,
+   in tiles of bounded size, and the pairs that may be linked are checked too. Crowds that merely share a
+   passage are thinned first, by counting how many of their shingles any other component has.
+
+Sizes, counts and bitmaps are exact bounds, and no bucket is capped or skipped. Every link between members
+of a bucket is therefore found, although their pairs are never written out.
 """
 
 from bisect import bisect_left, bisect_right
@@ -28,15 +30,16 @@ from riskscreen.llm.frames import (
     with_group_values,
     wrapped,
 )
-from riskscreen.llm.minhash import Similarity, are_similar, parity_bitmap, signature
+from riskscreen.llm.minhash import Similarity, are_similar, parity_bitmap, shingle_hashes, signature
 from riskscreen.session import materialize
 
 BLOCK_NODES = 256
+DISTANT_SIDE = -1
 RESULT_COLUMNS = ("n_shingles", "component_id", "kept")
 
 
-def _buckets(nodes: DataFrame, store: Store) -> DataFrame:
-    """``bucket, node, leader`` for the nodes that share a table key, the leader being the least of them.
+def _followers(nodes: DataFrame, store: Store) -> DataFrame:
+    """Each ``node`` with every other node that is the ``leader`` of one of its buckets.
 
     A half key that no other node has cannot be part of a shared table key, so only the others are paired.
     """
@@ -53,14 +56,14 @@ def _buckets(nodes: DataFrame, store: Store) -> DataFrame:
     members = F.min("node").alias("leader"), F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("members")
     crowded = keys.groupBy("bucket").agg(*members).where("size > 1")
     distinct = store(crowded.groupBy("leader", "size", "members").agg(F.min("bucket").alias("bucket")))
-    return store(keys.join(distinct.select("bucket", "leader"), "bucket"))
+    return store(keys.join(distinct, "bucket").where("node != leader").select("node", "leader").distinct())
 
 
 def _confirmed(pairs: DataFrame, candidates: DataFrame, spec: Similarity) -> DataFrame:
     """The ``(node, parent)`` pairs whose texts are linked."""
     parents = candidates.selectExpr("node AS parent", "text AS parent_text")
     # Pairs fetch their parent's text first and then move to their own node, which spreads a large family.
-    with_texts = pairs.distinct().join(parents, "parent").join(candidates.select("node", "text"), "node")
+    with_texts = pairs.join(parents, "parent").join(candidates.select("node", "text"), "node")
     checked = with_texts.withColumn("linked", are_similar(F.col("text"), F.col("parent_text"), spec))
     return checked.where("linked").select("node", "parent")
 
@@ -69,31 +72,53 @@ def _with_component(rows: DataFrame, stars: DataFrame) -> DataFrame:
     return rows.join(stars, "node", "left").withColumn("component", F.coalesce("parent", "node")).drop("parent")
 
 
+def _thin_crowds(members: DataFrame, candidates: DataFrame, spec: Similarity, crowd: int, store: Store) -> DataFrame:
+    """The members that can still gain a link, each on a ``side`` within which there is none to gain.
+
+    Among more than ``crowd`` followers, a node's private shingles are counted: those that no other component
+    has. Too many rule out any new link. Somewhat fewer still rule out links with nodes that have as many.
+    """
+    is_crowd = (F.count("*") > crowd) & (F.min("component") < F.max("component"))
+    crowds = store(members.groupBy("leader").agg(is_crowd.alias("in_crowd")).where("in_crowd"))
+    crowded = members.join(crowds, "leader").select("node", "component").distinct().join(candidates, "node")
+    sets = store(crowded.select("node", "component", "size", shingle_hashes(F.col("text"), spec).alias("shingle")))
+    shingles = sets.withColumn("shingle", F.explode("shingle"))
+    spread = shingles.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("is_shared"))
+    shared = shingles.join(store(spread.where("is_shared")), "shingle").groupBy("node", "size").count()
+
+    percent = spec.min_percent
+    counted = members.join(crowds, "leader", "left").join(shared, "node", "left")
+    hopeful = counted.where(f"in_crowd IS NULL OR 100 * count >= {percent} * size")
+    distant = F.expr(f"in_crowd AND node = component AND {100 + percent} * count < {2 * percent} * size")
+    side = F.when(distant, DISTANT_SIDE).otherwise(F.col("component"))
+    return store(hopeful.select("leader", "node", "component", side.alias("side")))
+
+
 def _tiles(members: DataFrame, candidates: DataFrame, block_nodes: int, store: Store) -> DataFrame:
-    """Lists of ``members`` in which any two nodes of a bucket that are in different components meet once.
+    """Lists of ``members`` in which any two followers of a leader that are on different sides meet once.
 
-    A bucket's largest component and its other nodes are cut into separate blocks. A tile is two blocks, but
-    never two of the largest component, so a huge family with a few outsiders costs only its size.
+    The largest side and the other followers are cut into separate blocks. A tile is two blocks, but never
+    two of the largest side, so a huge family with a few outsiders costs only its size.
     """
-    sizes = members.groupBy("bucket", "component").count()
-    largest, total = F.max(F.struct("count", "component")), F.sum("count")
-    layouts = sizes.groupBy("bucket").agg(
-        largest["component"].alias("main"),
+    sizes = members.groupBy("leader", "side").count()
+    largest, total = F.max(F.struct("count", "side")), F.sum("count")
+    layouts = sizes.groupBy("leader").agg(
+        largest["side"].alias("main"),
         F.ceil(largest["count"] / block_nodes).alias("main_blocks"),
         F.ceil((total - largest["count"]) / block_nodes).alias("other_blocks"),
     )
-    mixed = members.join(store(layouts.where("other_blocks > 0")), "bucket")
+    mixed = members.join(store(layouts.where("other_blocks > 0")), "leader")
 
-    is_main, draw, n_other = F.col("component") == F.col("main"), F.xxhash64("bucket", "node"), F.col("other_blocks")
+    is_main, draw, n_other = F.col("side") == F.col("main"), F.xxhash64("leader", "node"), F.col("other_blocks")
     block = F.when(is_main, n_other + F.pmod(draw, "main_blocks")).otherwise(F.pmod(draw, n_other))
     partners = F.sequence(F.lit(0), n_other + F.when(is_main, 0).otherwise(F.col("main_blocks")) - 1)
     dealt = mixed.join(candidates.select("node", "size", "bitmap"), "node").select(
-        "bucket",
-        F.struct("size", "node", "component", "bitmap", is_main.alias("is_main"), block.alias("block")).alias("member"),
+        "leader",
+        F.struct("size", "node", "component", "bitmap", block.alias("block")).alias("member"),
         F.explode(partners).alias("partner"),
     )
     tile = F.least("member.block", "partner").alias("low"), F.greatest("member.block", "partner").alias("high")
-    return dealt.groupBy("bucket", *tile).agg(F.collect_list("member").alias("members")).drop("bucket")
+    return dealt.groupBy("leader", *tile).agg(F.collect_list("member").alias("members")).drop("leader")
 
 
 def _screen_tile(low: int, high: int, members: list[dict], percent: int) -> Iterator[tuple[int, int]]:
@@ -130,17 +155,18 @@ def _screened_pairs(tiles: DataFrame, spec: Similarity) -> DataFrame:
 
 def _link(texts: DataFrame, nodes: DataFrame, spec: Similarity, block_nodes: int, store: Store) -> DataFrame:
     """The components of the linked nodes, as stars."""
-    buckets = _buckets(nodes, store)
-    involved = nodes.join(buckets.select("node").distinct(), "node").select("key", "node", "size")
+    followers = _followers(nodes, store)
+    paired = followers.select(F.explode(F.array("node", "leader")).alias("node")).distinct()
+    involved = nodes.join(paired, "node").select("key", "node", "size")
     fetched = texts.join(involved, "key").select("node", "size", "text").dropDuplicates(["node"])
     candidates = store(fetched.withColumn("bitmap", parity_bitmap(F.col("text"), spec)))
 
-    followers = buckets.where("node != leader")
-    to_leaders = store(_confirmed(followers.selectExpr("node", "leader AS parent"), candidates, spec))
+    to_leaders = store(_confirmed(followers.withColumnRenamed("leader", "parent"), candidates, spec))
     stars = connected_components(to_leaders, store)
 
-    tiles = _tiles(store(_with_component(followers.drop("leader"), stars)), candidates, block_nodes, store)
-    across = store(_confirmed(_screened_pairs(tiles, spec), candidates, spec))
+    members = _thin_crowds(store(_with_component(followers, stars)), candidates, spec, block_nodes, store)
+    pairs = _screened_pairs(_tiles(members, candidates, block_nodes, store), spec)
+    across = store(_confirmed(pairs.distinct(), candidates, spec))
     return connected_components(stars.unionByName(across), store)
 
 

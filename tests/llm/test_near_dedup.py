@@ -4,7 +4,7 @@ from itertools import combinations, pairwise
 
 from pyspark.sql import functions as F
 
-from riskscreen.llm import queries
+from riskscreen.llm import near_dedup, queries
 from riskscreen.llm.components import connected_components
 from riskscreen.llm.frames import scratch_tables
 from riskscreen.llm.minhash import Similarity, signature
@@ -49,6 +49,20 @@ def test_families_chains_and_shared_passages_match_brute_force(spark):
     assert bag(find_near_copies(frame(spark, rows), block_nodes=8)) == brute_force(rows, 5)
 
 
+def test_a_crowd_that_only_shares_a_passage_is_not_compared_pair_by_pair(spark, monkeypatch):
+    chance, tiled = random.Random(20), []
+    passage, screen = random_words(chance, 100), near_dedup._screened_pairs
+    rows = [(n, " ".join(passage + random_words(chance, chance.randint(14, 60)))) for n in range(2000)]
+
+    def count_tiles(tiles, spec):
+        tiled.extend(len(tile.members) for tile in tiles.collect())
+        return screen(tiles, spec)
+
+    monkeypatch.setattr(near_dedup, "_screened_pairs", count_tiles)
+    assert find_near_copies(frame(spark, rows), block_nodes=8).where("kept").count() == len(rows)
+    assert sum(tiled) < len(rows) / 10
+
+
 def test_pairs_on_and_just_below_the_threshold(spark):
     chance, rows = random.Random(9), []
     for n in range(0, 1200, 2):
