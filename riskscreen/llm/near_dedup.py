@@ -6,8 +6,8 @@
 2. Every member of a bucket is checked against its leader, the bucket's least node. That is linear in the
    bucket's size and connects most of any family of near copies, however large.
 3. Followers of one leader that are then still in different components are screened by their parity bitmaps,
-   in tiles of bounded size, and the pairs that may be linked are checked too. Crowds that merely share a
-   passage are thinned first, by counting how many of their shingles any other component has.
+   in tiles of bounded size, and the pairs that may be linked are checked too. Those that merely share a
+   passage drop out before that, by a count of how many of their shingles any other component has.
 
 Sizes, counts and bitmaps are exact bounds, and no bucket is capped or skipped. Every link between members
 of a bucket is therefore found, although their pairs are never written out.
@@ -72,24 +72,23 @@ def _with_component(rows: DataFrame, stars: DataFrame) -> DataFrame:
     return rows.join(stars, "node", "left").withColumn("component", F.coalesce("parent", "node")).drop("parent")
 
 
-def _thin_crowds(members: DataFrame, candidates: DataFrame, spec: Similarity, crowd: int, store: Store) -> DataFrame:
-    """The members that can still gain a link, each on a ``side`` within which there is none to gain.
+def _thinned(members: DataFrame, candidates: DataFrame, spec: Similarity, store: Store) -> DataFrame:
+    """The followers that can still gain a link, each on a ``side`` within which there is none to gain.
 
-    Among more than ``crowd`` followers, a node's private shingles are counted: those that no other component
-    has. Too many rule out any new link. Somewhat fewer still rule out links with nodes that have as many.
+    A node's private shingles are those that no other component has. Too many of them rule out any new link.
+    Somewhat fewer still rule out links among the nodes that have as many, which then form one side.
     """
-    is_crowd = (F.count("*") > crowd) & (F.min("component") < F.max("component"))
-    crowds = store(members.groupBy("leader").agg(is_crowd.alias("in_crowd")).where("in_crowd"))
-    crowded = members.join(crowds, "leader").select("node", "component").distinct().join(candidates, "node")
-    sets = store(crowded.select("node", "component", "size", shingle_hashes(F.col("text"), spec).alias("shingle")))
+    spans_components = (F.min("component") < F.max("component")).alias("mixed")
+    unsettled = members.join(store(members.groupBy("leader").agg(spans_components).where("mixed")), "leader")
+    texts = unsettled.select("node", "component").distinct().join(candidates, "node")
+    sets = store(texts.select("node", "component", "size", shingle_hashes(F.col("text"), spec).alias("shingle")))
     shingles = sets.withColumn("shingle", F.explode("shingle"))
-    spread = shingles.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("is_shared"))
-    shared = shingles.join(store(spread.where("is_shared")), "shingle").groupBy("node", "size").count()
+    public = store(shingles.groupBy("shingle").agg(spans_components).where("mixed"))
+    counts = shingles.join(public, "shingle").groupBy("node", "size").count()
 
     percent = spec.min_percent
-    counted = members.join(crowds, "leader", "left").join(shared, "node", "left")
-    hopeful = counted.where(f"in_crowd IS NULL OR 100 * count >= {percent} * size")
-    distant = F.expr(f"in_crowd AND node = component AND {100 + percent} * count < {2 * percent} * size")
+    hopeful = unsettled.join(counts.where(f"100 * count >= {percent} * size"), "node")
+    distant = F.expr(f"node = component AND {100 + percent} * count < {2 * percent} * size")
     side = F.when(distant, DISTANT_SIDE).otherwise(F.col("component"))
     return store(hopeful.select("leader", "node", "component", side.alias("side")))
 
@@ -164,7 +163,7 @@ def _link(texts: DataFrame, nodes: DataFrame, spec: Similarity, block_nodes: int
     to_leaders = store(_confirmed(followers.withColumnRenamed("leader", "parent"), candidates, spec))
     stars = connected_components(to_leaders, store)
 
-    members = _thin_crowds(store(_with_component(followers, stars)), candidates, spec, block_nodes, store)
+    members = _thinned(store(_with_component(followers, stars)), candidates, spec, store)
     pairs = _screened_pairs(_tiles(members, candidates, block_nodes, store), spec)
     across = store(_confirmed(pairs.distinct(), candidates, spec))
     return connected_components(stars.unionByName(across), store)
