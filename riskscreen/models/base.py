@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from riskscreen.errors import InvalidDataError
 from riskscreen.functions.classes import most_probable
-from riskscreen.models.cells import Cells, count_cells
+from riskscreen.models.bins import MAX_BINS, BinnedRows
+from riskscreen.models.tree_table import TreeTable
+from riskscreen.operators.relational import spread
 from riskscreen.operators.scaling import SCALED_FEATURES, Scaler
 from riskscreen.operators.split import PARTS, SplitSpec, stratified_split
 from riskscreen.schema import CLASSES, FEATURES, TARGET, YEAR
-from riskscreen.session import persisted
+from riskscreen.session import temporary_folder
 
 
 class Classifier(Protocol):
@@ -48,6 +50,11 @@ class RiskModel:
             scored = self.classifier.add_probabilities(scaled, SCALED_FEATURES).drop(*SCALED_FEATURES)
         return scored.withColumn("predicted", most_probable())
 
+    def release(self) -> None:
+        """Free what :meth:`predict` has sent to the executors, once its results have been computed."""
+        if isinstance(self.classifier, TreeTable):
+            self.classifier.release()
+
 
 @dataclass(frozen=True)
 class TrainingData:
@@ -59,6 +66,7 @@ class TrainingData:
     sizes: dict[str, int]
     class_sizes: Sequence[int]
     seed: int
+    max_bins: int = MAX_BINS
 
     @cached_property
     def scaler(self) -> Scaler:
@@ -66,9 +74,9 @@ class TrainingData:
         return Scaler.fit(self.train)
 
     @cached_property
-    def cells(self) -> Cells:
-        """The train part counted into feature bins."""
-        return count_cells(self.train)
+    def binned(self) -> BinnedRows:
+        """The train part with the feature bins of the tree models."""
+        return BinnedRows.fit(self.train, self.class_sizes, self.seed, self.max_bins)
 
     @property
     def class_weights(self) -> list[float]:
@@ -77,19 +85,16 @@ class TrainingData:
 
 
 @contextmanager
-def training_data(rows: DataFrame, spec: SplitSpec = SplitSpec()) -> Iterator[TrainingData]:
-    """Split a feature table and keep it cached while models are fitted on it.
+def training_data(rows: DataFrame, spec: SplitSpec = SplitSpec(), max_bins: int = MAX_BINS) -> Iterator[TrainingData]:
+    """Split a feature table into stored parts, which last while models are fitted on them.
 
-    Fails if the train part lacks a class.
+    A fit reads only the parts it needs and caches what it iterates over. Fails if the train part lacks a class.
     """
-    columns = [YEAR, *FEATURES, TARGET]
-    split = stratified_split(rows.select(*columns), spec)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < cores:
-        # Ordered by content, so that seeded fits draw the same samples after a lost executor or a rerun.
-        split = split.repartition(cores, *columns).sortWithinPartitions(F.xxhash64(*columns))
-
-    with persisted(split):
+    spark = rows.sparkSession
+    with temporary_folder(spark, "split") as folder:
+        split = spread(stratified_split(rows.select(YEAR, *FEATURES, TARGET), spec))
+        split.write.partitionBy("split").parquet(f"{folder}/parts")
+        split = spark.read.schema(split.schema).parquet(f"{folder}/parts")
         counts = Counter({(part, k): n for part, k, n in split.groupBy("split", TARGET).count().collect()})
         class_sizes = [counts["train", k] for k in CLASSES]
         if 0 in class_sizes:

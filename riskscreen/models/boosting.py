@@ -1,25 +1,15 @@
 """Gradient-boosted trees for three classes, with the joint softmax loss.
 
-Spark ML boosts only two classes, one tree level per pass over the data; three one-against-rest
-models for a search and a final fit would take some 9,000 passes. This job takes about 300:
-
-* The cells of the train part are cached in blocks together with their margins. In a pass every
-  task sums gradients into small histograms, Spark adds those up, and the splits are read off them.
-* The trees of all classes, and of all learning rates in a search, share each pass.
-* Consecutive steps overlap. While one step gets its last level, the next gets its last but one, and
-  so on, so that every pass finishes a step. A tree's upper splits thus see margins that are up to
-  ``max_depth - 1`` steps old; its last splits and its leaf values always see the current ones.
-
-Blocks are an RDD because hundreds of passes reuse the same NumPy arrays without any query to plan.
+Spark ML boosts only two classes. Here the binned train rows are cached in blocks together with their
+margins. A pass grows one level: every task sums gradients into small histograms, Spark adds those up, and
+the splits are read off them. The trees of all classes, and of all learning rates in a search, share each
+pass. A step is finished and added to the margins before the next one begins.
 """
 
-import math
-import operator
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
@@ -28,10 +18,10 @@ from pyspark.sql import functions as F
 from riskscreen.functions.classes import with_softmax
 from riskscreen.models import kernels
 from riskscreen.models.base import RiskModel, TrainingData
-from riskscreen.models.cells import Cells
+from riskscreen.models.growing import sum_blocks
 from riskscreen.models.selection import Trial, compare
 from riskscreen.models.tree_table import NODE_SCHEMA, TreeTable
-from riskscreen.schema import CLASSES, FEATURES, PROBABILITIES, TARGET
+from riskscreen.schema import CLASSES, FEATURES, PROBABILITIES
 from riskscreen.session import checkpoint_root, materialize
 
 LEARNING_RATES = (0.30, 0.10, 0.05, 0.02)
@@ -40,10 +30,8 @@ SEARCH_STEPS = 100
 FINAL_STEPS = 200
 
 LEAF_PENALTY = 1.0
-MARGINS_PER_TASK = 20_000
-STEPS_PER_CACHE = 10
-STEPS_PER_CHECKPOINT = 50
-REDUCE_FAN_IN = 32
+MARGINS_PER_TASK = 90_000
+STEPS_PER_CHECKPOINT = 10
 
 
 class BoostedTrees(TreeTable):
@@ -59,7 +47,6 @@ class BoostedTrees(TreeTable):
 class _Step:
     """One boosting step: a tree per learning rate and class, as arrays indexed (tree, node)."""
 
-    seed: tuple[int, int]
     feature: np.ndarray
     cut: np.ndarray
     level: int = 0
@@ -71,10 +58,11 @@ class _Step:
         Cutting after a feature's last bin sends all rows left, which stands for not splitting.
         """
         running = [part.cumsum(axis=-1) for part in np.split(histograms, np.cumsum(widths)[:-1], axis=-1)]
-        sides = np.stack([np.concatenate(running, -1), np.concatenate([r[..., -1:] - r for r in running], -1)], -1)
-        residual, curvature = sides[0], sides[1] + LEAF_PENALTY
-        best = (residual**2 / curvature).sum(axis=-1).argmax(axis=-1)
-        newton = np.take_along_axis(residual / curvature, best[..., None, None], axis=2)
+        sides = np.stack([np.concatenate(running, -1), np.concatenate([r[..., -1:] - r for r in running], -1)])
+        sides = sides * kernels.GRADIENT_UNIT
+        residual, curvature = sides[:, 0], sides[:, 1] + LEAF_PENALTY
+        best = (residual**2 / curvature).sum(axis=0).argmax(axis=-1)
+        newton = np.stack(np.take_along_axis(residual / curvature, best[None, ..., None], axis=-1), axis=-1)
 
         nodes = slice(2**self.level, 2 ** (self.level + 1))
         self.feature[:, nodes] = np.repeat(np.arange(len(widths)), widths)[best]
@@ -83,66 +71,39 @@ class _Step:
         self.level += 1
 
 
-def _blocks(cells: Cells, priors: np.ndarray) -> RDD:
-    """The cells as ``(bins, labels, row counts, margins)`` arrays, one tuple per Arrow batch."""
-
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            codes = batch[[*FEATURES, TARGET]].to_numpy(np.uint8).T
-            yield pd.DataFrame({"codes": [codes.tobytes()], "counts": [batch["count"].to_numpy().tobytes()]})
-
-    def unpack(block: tuple[bytes, bytes]) -> tuple:
-        counts = np.frombuffer(block[1], np.int64)
-        codes = np.frombuffer(block[0], np.uint8).reshape(-1, len(counts))
-        return codes[:-1], codes[-1], counts, np.repeat(priors[:, None].astype(np.float32), len(counts), axis=1)
-
-    shared_out = cells.partitioned(math.ceil(MARGINS_PER_TASK / len(priors)))
-    return shared_out.mapInPandas(pack, "codes binary, counts binary").rdd.map(unpack)
-
-
-def _sum_histograms(
-    blocks: RDD, finished: Sequence[_Step], growing: Sequence[_Step], widths: list[int], subsample: float
-) -> list[np.ndarray]:
-    """One pass: the histograms of each growing step, given the steps the blocks have not seen yet."""
-    unseen = [(step.level, step.feature, step.cut, step.leaves) for step in finished]
-    open_steps = [(step.level, step.feature, step.cut, step.seed) for step in growing]
-    levels = max(1, math.ceil(math.log(blocks.getNumPartitions(), REDUCE_FAN_IN)))
-    histograms = blocks.map(
-        lambda block: kernels.gradient_histograms(kernels.add_steps(block, unseen), open_steps, widths, subsample)
-    ).treeReduce(operator.add, levels)
-    return np.split(histograms, np.cumsum([2**step.level for step in growing])[:-1], axis=2)
+def _sum_histograms(state: RDD, step: _Step, widths: list[int]) -> np.ndarray:
+    """One pass: the histograms of the roots or, below them, of the left children in the step's open level."""
+    growing = step.level, step.feature, step.cut
+    return sum_blocks(state.map(lambda own: kernels.gradient_histograms(*own[2:], growing, widths)))
 
 
-def _advance(blocks: RDD, finished: Sequence[_Step], checkpoint: bool) -> RDD:
-    """Cache the blocks anew with the finished steps in their margins, and release the old cache."""
-    unseen = [(step.level, step.feature, step.cut, step.leaves) for step in finished]
-    advanced = blocks.map(lambda block: kernels.add_steps(block, unseen)).persist(StorageLevel.MEMORY_AND_DISK)
-    if checkpoint:
+def _advance(state: RDD, last: _Step | None, number: int, subsample: float) -> RDD:
+    """The blocks with the ``last`` step in their margins and with their gradients for step ``number``."""
+    finished = last and (last.level, last.feature, last.cut, last.leaves)
+    advanced = state.map(lambda own: kernels.next_step(*own[:2], finished, number, subsample))
+    advanced.persist(StorageLevel.MEMORY_AND_DISK)
+    if number % STEPS_PER_CHECKPOINT == STEPS_PER_CHECKPOINT - 1:
         advanced.checkpoint()
-    advanced.count()
-    blocks.unpersist()
     return advanced
 
 
-def _boost(blocks: RDD, steps: list[_Step], depth: int, widths: list[int], rates: np.ndarray, subsample: float):
-    """Grow all steps to ``depth``. Each pass opens a step and adds a level to every unfinished one."""
-    blocks.persist(StorageLevel.MEMORY_AND_DISK)
-    n_cached = 0
+def _boost(state: RDD, steps: list[_Step], depth: int, widths: list[int], rates: np.ndarray, subsample: float):
+    """Grow the steps to ``depth``, one after the other."""
     try:
-        for n_opened in range(1, len(steps) + depth):
-            n_finished = max(0, n_opened - depth)
-            if n_finished - n_cached == STEPS_PER_CACHE:
-                blocks = _advance(blocks, steps[n_cached:n_finished], n_finished % STEPS_PER_CHECKPOINT == 0)
-                n_cached = n_finished
-            growing = steps[n_finished:n_opened]
-            histograms = _sum_histograms(blocks, steps[n_cached:n_finished], growing, widths, subsample)
-            for step, own in zip(growing, histograms, strict=True):
-                step.grow(own, widths, rates)
+        for number, (last, step) in enumerate(zip([None, *steps], steps)):
+            earlier, state = state, _advance(state, last, number, subsample)
+            histograms = _sum_histograms(state, step, widths)
+            earlier.unpersist()
+            step.grow(histograms, widths, rates)
+            while step.level < depth:
+                left = _sum_histograms(state, step, widths)
+                histograms = np.stack([left, histograms - left], axis=3).reshape(2, len(rates), 2**step.level, -1)
+                step.grow(histograms, widths, rates)
     finally:
-        blocks.unpersist()
+        state.unpersist()
 
 
-def _node_table(steps: Sequence[_Step], trees: slice, edges: list[list[float]], priors: np.ndarray) -> pa.Table:
+def _node_table(steps: Sequence[_Step], trees: slice, edges: list[np.ndarray], priors: np.ndarray) -> pa.Table:
     """The nodes of one model's ``trees`` from all steps. The first step's leaves carry the priors."""
     feature = np.concatenate([step.feature[trees, 1:] for step in steps])
     cut = np.concatenate([step.cut[trees, 1:] for step in steps])
@@ -165,13 +126,16 @@ def fit_boosting_models(
     """One unweighted model per learning rate, on unscaled features, all in the same passes."""
     spark = data.train.sparkSession
     checkpoint_root(spark)
-    edges = data.cells.edges
+    edges = data.binned.edges
     rates = np.repeat(learning_rates, len(CLASSES))
     priors = np.tile(np.log(np.divide(data.class_sizes, data.sizes["train"])), len(learning_rates))
-    steps = [_Step((data.seed, n), *np.zeros((2, len(rates), 2**max_depth), np.uint8)) for n in range(n_steps)]
-    _boost(_blocks(data.cells, priors), steps, max_depth, [len(upper) for upper in edges], rates, subsample)
+    steps = [_Step(*np.zeros((2, len(rates), 2**max_depth), np.uint8)) for _ in range(n_steps)]
+    blocks = data.binned.blocks(MARGINS_PER_TASK // len(rates))
+    start = blocks.map(lambda block: (block, np.repeat(priors[:, None], len(block[1]), axis=1)))
+    _boost(start, steps, max_depth, [len(upper) for upper in edges], rates, subsample)
 
-    settings = {"n_steps": n_steps, "max_depth": max_depth, "subsample": subsample, "seed": data.seed}
+    settings = {"n_steps": n_steps, "max_depth": max_depth, "subsample": subsample}
+    settings |= {"max_bins": data.max_bins, "seed": data.seed}
     models = []
     for index, rate in enumerate(learning_rates):
         nodes = _node_table(steps, slice(index * len(CLASSES), (index + 1) * len(CLASSES)), edges, priors)

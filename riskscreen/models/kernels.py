@@ -1,89 +1,109 @@
-"""The NumPy steps that tasks run on their batch of rows for the tree models.
+"""The NumPy steps that tasks run on their batch of rows to score with trees and to boost them.
 
 This module travels to executors inside the task closures, so they need NumPy but not this package.
 Nodes are numbered by position: the root is 1, and node n has the children 2n and 2n + 1.
 """
 
+import math
 import sys
-import zlib
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Gradients are whole multiples of this unit, so their sums do not depend on the order of adding.
+GRADIENT_UNIT = 2.0**-22
 
-def leaf_sums(trees: list[tuple], features: np.ndarray) -> np.ndarray:
-    """Walk all rows of ``features`` down each linked tree at once and add up the values they end on."""
-    n_rows, width = features.shape
-    cells, row_starts = features.ravel(), np.arange(n_rows) * width
-    sums = np.zeros((n_rows, 3))
-    for depth, feature, threshold, children, values in trees:
-        at = np.zeros(n_rows, np.intp)
-        for _ in range(depth):
+# The distribution function of a Poisson variable with mean 1, on the scale of 32-bit draws.
+POISSON_STEPS = [int(2**32 / math.e * sum(1 / math.factorial(n) for n in range(k + 1))) for k in range(11)]
+
+
+def draws(hashes: np.ndarray, number: int) -> np.ndarray:
+    """The ``number``-th uniform 32-bit draw of each 64-bit hash, by the SplitMix64 generator."""
+    mixed = hashes + np.uint64((number + 1) * 0x9E3779B97F4A7C15 % 2**64)
+    mixed = (mixed ^ mixed >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+    return ((mixed ^ mixed >> 27) * np.uint64(0x94D049BB133111EB) >> 32).astype(np.uint32)
+
+
+def bootstrap_counts(hashes: np.ndarray, tree_no: int) -> np.ndarray:
+    """How often a tree's bootstrap sample draws each row."""
+    drawn, counts = draws(hashes, tree_no), np.zeros(len(hashes), np.uint8)
+    for step in POISSON_STEPS:
+        counts += drawn >= step
+    return counts
+
+
+def _values_at(tree: tuple, features: np.ndarray, depths: Sequence[float]) -> Iterator[np.ndarray]:
+    """Walk all rows down a linked tree at once, and give the values they stand on at each of the rising depths."""
+    _, depth, feature, threshold, children, values = tree
+    cells, row_starts = features.ravel(), np.arange(len(features)) * features.shape[1]
+    at, level = np.zeros(len(features), np.intp), 0
+    for wanted in depths:
+        while level < min(wanted, depth):
             goes_right = cells.take(row_starts + feature.take(at)) > threshold.take(at)
-            at = children.take(2 * at + goes_right)
-        sums += values.take(at, axis=0)
-    return sums
+            at, level = children.take(2 * at + goes_right), level + 1
+        yield values.take(at, axis=0)
 
 
-def positions(left: np.ndarray, right: np.ndarray, splits: np.ndarray) -> np.ndarray:
-    """Number the nodes of a tree given as child indexes; 0 for nodes below one that does not split."""
-    numbers = np.zeros(len(left), np.int64)
-    numbers[0] = 1
-    level = np.array([0])
-    while len(parents := level[splits[level]]):
-        numbers[left[parents]], numbers[right[parents]] = 2 * numbers[parents], 2 * numbers[parents] + 1
-        level = np.concatenate([left[parents], right[parents]])
-    return numbers
+def leaf_sums(trees: list[tuple], features: np.ndarray, cuts: Sequence[tuple], hashes: np.ndarray | None) -> np.ndarray:
+    """By cut and row: the three summed values and the number of trees, for cuts given as (trees, depth).
+
+    With ``hashes``, a tree counts only for the rows that its bootstrap sample left out.
+    """
+    sums = np.zeros((len(cuts), len(features), 4))
+    for tree in trees:
+        rows = slice(None) if hashes is None else bootstrap_counts(hashes, tree[0]) == 0
+        own = sorted((depth, index) for index, (n_trees, depth) in enumerate(cuts) if tree[0] < n_trees)
+        for (_, index), values in zip(own, _values_at(tree, features[rows], [depth for depth, _ in own])):
+            sums[index, rows] += values
+    return sums
 
 
 def _descend(bins: np.ndarray, feature: np.ndarray, cut: np.ndarray, levels: int) -> np.ndarray:
     """Each row's offset within level ``levels`` of one boosted tree. ``bins`` is features by rows."""
-    n_rows = bins.shape[1]
-    rows, offset = np.arange(n_rows), np.zeros(n_rows, np.intp)
+    offset = np.zeros(bins.shape[1], np.min_scalar_type(2**levels))
     for level in range(levels):
-        nodes = slice(2**level, 2 ** (level + 1))
-        goes_right = bins[feature[nodes]] > cut[nodes, None]
-        offset = 2 * offset + goes_right.take(offset * n_rows + rows)
+        goes_right = np.zeros(len(offset), bool)
+        for place, node in enumerate(range(2**level, 2 ** (level + 1))):
+            goes_right |= (offset == place) & (bins[feature[node]] > cut[node])
+        offset = 2 * offset + goes_right
     return offset
 
 
-def add_steps(block: tuple, steps: list[tuple]) -> tuple:
-    """A block whose margins include the given finished boosting steps."""
-    bins, labels, counts, margins = block
-    margins = margins.copy()
-    for depth, feature, cut, leaves in steps:
-        for tree, margin in enumerate(margins):
-            margin += leaves[tree].take(_descend(bins, feature[tree], cut[tree], depth))
-    return bins, labels, counts, margins
+def next_step(block: tuple, margins: np.ndarray, finished: tuple | None, number: int, subsample: float) -> tuple:
+    """A block with the ``finished`` step added to its margins, and the bins and gradients of step ``number``'s rows.
 
+    Gradients are those of the softmax loss, indexed (tree, residual or curvature, row).
+    """
+    bins, labels, hashes = block
+    if finished:
+        depth, *trees = finished
+        margins = margins + [leaves.take(_descend(bins, feature, cut, depth)) for feature, cut, leaves in zip(*trees)]
+    rows = np.flatnonzero(draws(hashes, number) < subsample * 2**32)
+    scores = margins.take(rows, axis=1).reshape(len(margins) // 3, 3, len(rows))
+    odds = np.exp(scores - scores.max(axis=1, keepdims=True))
+    shares = odds / odds.sum(axis=1, keepdims=True)
+    gradients = np.stack([(labels[rows] == np.arange(3)[:, None]) - shares, shares * (1 - shares)], axis=2)
+    units = np.rint(gradients / GRADIENT_UNIT).astype(np.int32).reshape(len(margins), 2, len(rows))
+    return block, margins, bins.take(rows, axis=1), units
 
-def gradient_histograms(block: tuple, growing: list[tuple], widths: list[int], subsample: float) -> np.ndarray:
-    """Sums of the softmax loss's residual and curvature by tree, open node and feature bin.
 
-    The result is indexed (residual or curvature, tree, node, bin), with the open nodes of all growing
-    steps side by side, as are the bins of all features. A step's subsample is a binomial draw from the
-    rows of each cell, seeded by the step and the block, so it is the same in every pass and attempt.
+def gradient_histograms(bins: np.ndarray, gradients: np.ndarray, growing: tuple, widths: list[int]) -> np.ndarray:
+    """Sums of the gradients, indexed (residual or curvature, tree, node, bin), with all features' bins side by side.
+
+    Below the root only left children are summed, because each right one is its parent less its sibling.
     """
-    bins, labels, counts, margins = block
-    scores = margins.reshape(-1, 3, len(labels))
-    odds = np.exp(scores - scores.max(axis=1, keepdims=True), dtype=np.float64)
-    shares = odds / odds.sum(axis=1, keepdims=True)
-    residual, curvature = (labels == np.arange(3)[:, None]) - shares, shares * (1 - shares)
-    statistics = np.stack([residual, curvature]).reshape(2, *margins.shape)
-
-    starts = np.cumsum([0, *widths])
-    parts = []
-    for level, feature, cut, seed in growing:
-        weights = statistics * np.random.default_rng([*seed, zlib.crc32(bins)]).binomial(counts, subsample)
-        part = np.empty((2, len(margins), 2**level, starts[-1]))
-        for tree in range(len(margins)):
-            node = _descend(bins, feature[tree], cut[tree], level)
-            for column, start, width in zip(bins, starts, widths):
-                slot = node * width + column
-                for kind in range(2):
-                    sums = np.bincount(slot, weights[kind, tree], 2**level * width)
-                    part[kind, tree, :, start : start + width] = sums.reshape(-1, width)
-        parts.append(part)
-    return np.concatenate(parts, axis=2)
+    level, *trees = growing
+    n_nodes, starts = max(1, 2**level // 2), np.cumsum([0, *widths])
+    sums = np.empty((2, len(gradients), n_nodes, starts[-1]), np.int64)
+    for tree, (feature, cut) in enumerate(zip(*trees)):
+        offset = _descend(bins, feature, cut, level)
+        rows = np.flatnonzero(offset & 1 == 0)
+        node, weights = (offset[rows] >> 1).astype(np.intp), gradients[tree].take(rows, axis=1).astype(np.float64)
+        for column, start, width in zip(bins, starts, widths):
+            slot = node * width + column.take(rows)
+            for kind, weight in enumerate(weights):
+                sums[kind, tree, :, start : start + width] = np.bincount(slot, weight, n_nodes * width).reshape(-1, width)
+    return sums

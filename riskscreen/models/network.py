@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 
 from riskscreen.functions.classes import by_class
 from riskscreen.models.base import RiskModel, TrainingData, with_vector
+from riskscreen.models.bins import row_chance, row_hash
 from riskscreen.operators.scaling import SCALED_FEATURES
 from riskscreen.schema import CLASSES, FEATURES, PROBABILITIES, TARGET
+from riskscreen.session import persisted
 
 HIDDEN_LAYERS = (128, 64, 32)
 MAX_EPOCHS = 100
-EPOCHS_PER_CHECK = 20
+ROWS_PER_CLASS = 10_000
+ROWS_PER_TASK = 4_000
 MIN_IMPROVEMENT = 0.005
-SMALLEST_PROBABILITY = 1e-15
 
 
 @dataclass(frozen=True)
@@ -42,48 +44,46 @@ class Network:
         return scored.select(*rows.columns, *(F.col("_p")[k].alias(PROBABILITIES[k]) for k in CLASSES))
 
 
-def balanced(rows: DataFrame, class_sizes: Sequence[int], seed: int) -> DataFrame:
-    """Repeat the rows of the smaller classes until all are as large as the largest. None is dropped.
+def balanced(rows: DataFrame, class_sizes: Sequence[int], seed: int, rows_per_class: int = ROWS_PER_CLASS) -> DataFrame:
+    """About as many rows of every class as the largest has, or ``rows_per_class`` if that is fewer.
 
-    The perceptron takes no row weights. A row's hash decides whether it gets the fractional copy.
+    The perceptron takes no row weights, so smaller classes are repeated; none of their rows is dropped. A row's
+    hash decides whether it gets the fractional copy or, in a class above the bound, is drawn at all.
     """
-    chance = F.xxhash64(F.lit("balance"), F.lit(seed), *rows.columns) / 2.0**64 + 0.5
-    copies = F.floor(by_class([max(class_sizes) / size for size in class_sizes]) + chance)
-    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), copies))).drop("_copy")
-
-
-def _validation_loss(model: RiskModel, val: DataFrame) -> float:
-    """The cross-entropy with all classes weighing the same; 0 without validation rows."""
-    likelihood = F.greatest(by_class([F.col(name) for name in PROBABILITIES]), F.lit(SMALLEST_PROBABILITY))
-    losses = model.predict(val).groupBy(TARGET).agg(F.avg(-F.log(likelihood)).alias("loss")).collect()
-    return sum(row.loss for row in losses) / len(CLASSES)
+    wanted = min(max(class_sizes), rows_per_class)
+    copies = F.floor(by_class([wanted / size for size in class_sizes]) + row_chance(seed, "balance")).cast("int")
+    return rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies))).drop("_copy")
 
 
 def fit_network(
-    data: TrainingData, hidden_layers: Sequence[int] = HIDDEN_LAYERS, max_epochs: int = MAX_EPOCHS
+    data: TrainingData,
+    hidden_layers: Sequence[int] = HIDDEN_LAYERS,
+    max_epochs: int = MAX_EPOCHS,
+    rows_per_class: int = ROWS_PER_CLASS,
 ) -> RiskModel:
-    """Train on standardised, balanced rows until the validation loss stalls, and keep the best weights.
+    """Train on a balanced sample of about ``rows_per_class`` standardised rows per class, until the loss stalls.
 
-    An epoch is one L-BFGS iteration over the whole train part.
+    An epoch is one L-BFGS iteration over the sample, whose content and layout follow from the rows and the seed.
     """
-    rows = data.scaler.transform(balanced(data.train, data.class_sizes, data.seed))
-    vectors = with_vector(rows, SCALED_FEATURES).select("features", TARGET)
-    layers = [len(FEATURES), *hidden_layers, len(CLASSES)]
+    tasks = math.ceil(len(CLASSES) * min(max(data.class_sizes), rows_per_class) / ROWS_PER_TASK)
+    sample = balanced(data.train, data.class_sizes, data.seed, rows_per_class)
+    sample = sample.repartition(tasks, row_hash(data.seed)).sortWithinPartitions(row_hash(data.seed))
     estimator = MultilayerPerceptronClassifier(
-        layers=layers, labelCol=TARGET, predictionCol="", rawPredictionCol="", seed=data.seed
+        layers=[len(FEATURES), *hidden_layers, len(CLASSES)],
+        labelCol=TARGET,
+        predictionCol="",
+        rawPredictionCol="",
+        maxIter=max_epochs,
+        tol=MIN_IMPROVEMENT,
+        seed=data.seed,
     )
-    settings = {"hidden_layers": "-".join(map(str, hidden_layers)), "solver": "l-bfgs", "seed": data.seed}
-
-    best, best_loss = None, math.inf
-    for done in range(0, max_epochs, EPOCHS_PER_CHECK):
-        epochs = min(done + EPOCHS_PER_CHECK, max_epochs)
-        fitted = estimator.setMaxIter(epochs - done).fit(vectors)
-        model = RiskModel("MLP", {**settings, "epochs": epochs}, Network(fitted), data.scaler)
-        loss = _validation_loss(model, data.val)
-        stalled = loss > best_loss - MIN_IMPROVEMENT
-        if best is None or loss <= best_loss:
-            best, best_loss = model, loss
-        if stalled:
-            break
-        estimator.setInitialWeights(fitted.weights)
-    return best
+    with persisted(with_vector(data.scaler.transform(sample), SCALED_FEATURES).select("features", TARGET)) as vectors:
+        fitted = estimator.fit(vectors)
+    params = {
+        "hidden_layers": "-".join(map(str, hidden_layers)),
+        "solver": "l-bfgs",
+        "epochs": fitted.summary().totalIterations,
+        "rows_per_class": rows_per_class,
+        "seed": data.seed,
+    }
+    return RiskModel("MLP", params, Network(fitted), data.scaler)

@@ -5,9 +5,9 @@ row goes to 2n if its feature is at most the threshold, else to 2n + 1, and it s
 is incomplete or that child is absent. Trees, forests and boosted trees all use this layout.
 """
 
+import math
 from collections import defaultdict
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -16,6 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskscreen.functions.classes import most_probable
 from riskscreen.models import kernels
 from riskscreen.operators.relational import collect_small
 from riskscreen.schema import FEATURES, PROBABILITIES, ddl
@@ -24,54 +25,60 @@ from riskscreen.session import materialize
 NODE_SCHEMA = f"tree_no bigint, node_no bigint, feature string, threshold double, {ddl(PROBABILITIES, 'double')}"
 SUMS = (*PROBABILITIES, "n_trees")
 
-# About 220 MB in each Python worker.
-MAX_BROADCAST_NODES = 4_000_000
+# About 200 MB in each Python worker.
+MAX_BROADCAST_NODES = 3_000_000
 
+# The first so many trees, down to a depth.
+Cut = tuple[float, float]
+UNCUT = (math.inf, math.inf)
 
-def _link(node_no: np.ndarray, feature: np.ndarray, threshold: np.ndarray, *shares: np.ndarray) -> tuple:
+
+def _link(tree_no: int, node_no: np.ndarray, feature: np.ndarray, threshold: np.ndarray, *shares: np.ndarray) -> tuple:
     """One tree's sorted nodes as arrays, in which a step that cannot be taken leads back to its node."""
     splits = (feature >= 0) & ~np.isnan(threshold)
     wanted = 2 * node_no[:, None] + [0, 1]
     found = np.searchsorted(node_no, wanted).clip(max=len(node_no) - 1)
     children = np.where(splits[:, None] & (node_no[found] == wanted), found, np.arange(len(node_no))[:, None])
-    depth = int(node_no[-1]).bit_length() - 1
-    return depth, feature.clip(min=0), threshold, children.ravel(), np.column_stack(shares)
+    depth, values = int(node_no[-1]).bit_length() - 1, np.column_stack([*shares, np.ones(len(node_no))])
+    return tree_no, depth, feature.clip(min=0), threshold, children.ravel(), values
 
 
 def _link_all(nodes: pa.Table) -> dict[int, list[tuple]]:
     ensembles = defaultdict(list)
-    for (key, _), tree in nodes.sort_by("node_no").to_pandas().groupby(["key", "tree_no"]):
+    for (key, tree_no), tree in nodes.sort_by("node_no").to_pandas().groupby(["key", "tree_no"]):
         columns = ("node_no", "feature", "threshold", *PROBABILITIES)
-        ensembles[key].append(_link(*(tree[name].to_numpy() for name in columns)))
+        ensembles[key].append(_link(int(tree_no), *(tree[name].to_numpy() for name in columns)))
     return dict(ensembles)
 
 
-def _walk(ensembles: Broadcast, key: Column, inputs: Sequence[str]) -> Column:
-    """A struct of :data:`SUMS` over the broadcast trees of each row's ensemble."""
+def _walk(ensembles: Broadcast, key: Column, inputs: Column, cuts: Sequence[Cut], names: Sequence[str]) -> Column:
+    """A struct of :data:`SUMS` for each cut, under ``names``, over the broadcast trees of each row's ensemble."""
 
-    @F.pandas_udf(ddl(SUMS, "double"))
+    @F.pandas_udf(ddl(names, "double"))
     def walk_trees(keys: pd.Series, rows: pd.DataFrame) -> pd.DataFrame:
-        features = rows.to_numpy(np.float64)
-        sums = np.zeros((len(features), len(SUMS)))
+        sums = np.zeros((len(rows), len(names)))
         for ensemble, trees in ensembles.value.items():
             if (mine := keys.to_numpy() == ensemble).any():
-                sums[mine, :-1], sums[mine, -1] = kernels.leaf_sums(trees, features[mine]), len(trees)
-        return pd.DataFrame(sums, columns=SUMS)
+                features = np.ascontiguousarray(rows.iloc[mine, : len(FEATURES)], np.float64)
+                hashes = rows["hash"].to_numpy()[mine].view(np.uint64) if "hash" in rows else None
+                sums[mine] = np.hstack(kernels.leaf_sums(trees, features, cuts, hashes))
+        return pd.DataFrame(sums, columns=names)
 
-    return walk_trees(key, F.struct(*inputs))
+    return walk_trees(key, inputs)
 
 
 class TreeTable:
     """The trees in ``nodes``: one ensemble, or one per value of the integer column ``key``.
 
     Trees are broadcast, so scoring shuffles nothing. More than ``max_nodes`` nodes are sent in slices
-    of whole trees, with one pass over the rows per slice.
+    of whole trees, with one pass over the rows per slice; each slice is released before the next is read.
     """
 
     def __init__(self, nodes: DataFrame, key: str | None = None, max_nodes: int = MAX_BROADCAST_NODES):
         self.nodes = nodes
         self._key = F.col(key) if key else F.lit(0)
         self._max_nodes = max_nodes
+        self._whole: Broadcast | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TreeTable":
@@ -84,34 +91,55 @@ class TreeTable:
 
     def is_empty(self) -> bool:
         """Whether there are no trees."""
-        return not self._slices
-
-    def add_leaf_sums(self, rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
-        """Add ``n_trees`` and, as ``p0``..``p2``, the sums over the nodes on which each row ends."""
-        rows = rows.withColumns(dict.fromkeys(SUMS, F.lit(0.0)))
-        for number, ensembles in enumerate(self._slices):
-            rows = materialize(rows, "leaf-sums") if number else rows
-            rows = rows.withColumn("_sums", _walk(ensembles, self._key, inputs))
-            rows = rows.withColumns({name: F.col(name) + F.col("_sums")[name] for name in SUMS}).drop("_sums")
+        return self._coded_nodes().isEmpty()
+
+    def release(self) -> None:
+        """Free the broadcast trees. Results that are still to be computed from them become unusable."""
+        if self._whole:
+            self._whole.destroy()
+            self._whole = None
+
+    def add_leaf_sums(
+        self,
+        rows: DataFrame,
+        inputs: Sequence[str | Column],
+        cuts: Sequence[Cut] = (UNCUT,),
+        names: Sequence[str] = SUMS,
+    ) -> DataFrame:
+        """Add ``n_trees`` and, as ``p0``..``p2``, the sums over the nodes on which each row ends.
+
+        With several ``cuts``, ``names`` lists those four columns for each in turn. A last input named ``hash``
+        limits each row to the trees whose bootstrap sample left it out.
+        """
+
+        def add(so_far: DataFrame, ensembles: Broadcast) -> DataFrame:
+            walked = so_far.withColumn("_sums", _walk(ensembles, self._key, F.struct(*inputs), cuts, names))
+            return walked.withColumns({name: F.col(name) + F.col("_sums")[name] for name in names}).drop("_sums")
+
+        context, rows = rows.sparkSession.sparkContext, rows.withColumns(dict.fromkeys(names, F.lit(0.0)))
+        if not self._whole:
+            head = self._coded_nodes().limit(self._max_nodes + 1).toArrow()
+            self._whole = context.broadcast(_link_all(head)) if head.num_rows <= self._max_nodes else None
+        if self._whole:
+            return add(rows, self._whole)
+        for part in self._slices():
+            ensembles = context.broadcast(_link_all(part.toArrow()))
+            rows = materialize(add(rows, ensembles), "leaf-sums")
+            ensembles.destroy()
         return rows
 
-    @cached_property
-    def _slices(self) -> list[Broadcast]:
-        context = self.nodes.sparkSession.sparkContext
+    def _coded_nodes(self) -> DataFrame:
         feature = F.zeroifnull(F.array_position(F.lit(list(FEATURES)), F.col("feature"))) - 1
-        nodes = self.nodes.where(F.col("node_no") >= 1).select(
+        return self.nodes.where(F.col("node_no") >= 1).select(
             self._key.alias("key"), "tree_no", "node_no", feature.alias("feature"), "threshold", *PROBABILITIES
         )
-        head = nodes.limit(self._max_nodes + 1).toArrow()
-        if head.num_rows <= self._max_nodes:
-            return [context.broadcast(_link_all(head))] if head.num_rows else []
 
-        slices, n_nodes = defaultdict(list), 0
+    def _slices(self) -> Iterator[DataFrame]:
+        nodes, slices, n_nodes = self._coded_nodes(), defaultdict(list), 0
         for key, tree_no, size in sorted(collect_small(nodes.groupBy("key", "tree_no").count())):
             slices[n_nodes // self._max_nodes].append(F.array(F.lit(key), F.lit(tree_no)).cast("array<bigint>"))
             n_nodes += size
-        parts = (nodes.where(F.array("key", "tree_no").between(t[0], t[-1])) for t in slices.values())
-        return [context.broadcast(_link_all(part.toArrow())) for part in parts]
+        return (nodes.where(F.array("key", "tree_no").between(trees[0], trees[-1])) for trees in slices.values())
 
 
 class Forest(TreeTable):
@@ -119,8 +147,20 @@ class Forest(TreeTable):
 
     def add_probabilities(self, rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
         """Add ``p0``..``p2``; null for rows whose ensemble has no trees."""
+        return self.add_mean_shares(rows, inputs).drop("n_trees")
+
+    def add_mean_shares(self, rows: DataFrame, inputs: Sequence[str], out_of_bag: Column | None = None) -> DataFrame:
+        """Add ``p0``..``p2`` and ``n_trees``. Given the rows' hash, only trees that never drew a row vote on it."""
+        inputs = inputs if out_of_bag is None else [*inputs, out_of_bag.alias("hash")]
         means = {name: F.try_divide(name, "n_trees") for name in PROBABILITIES}
-        return self.add_leaf_sums(rows, inputs).withColumns(means).drop("n_trees")
+        return self.add_leaf_sums(rows, inputs).withColumns(means)
+
+    def predict_cuts(self, rows: DataFrame, inputs: Sequence[str], cuts: Sequence[Cut]) -> DataFrame:
+        """Every row once per cut, with its ``_index`` and the class ``predicted`` by it, all from one walk."""
+        names = [[f"{name}_{index}" for name in SUMS] for index in range(len(cuts))]
+        classes = (most_probable([F.try_divide(share, n_trees) for share in shares]) for *shares, n_trees in names)
+        summed = self.add_leaf_sums(rows, inputs, cuts, [name for own in names for name in own])
+        return summed.select(*rows.columns, F.posexplode(F.array(*classes)).alias("_index", "predicted"))
 
     def cut_to(self, n_trees: int, max_depth: int) -> "Forest":
         """The smaller forest inside this one: its first trees, down to a depth."""

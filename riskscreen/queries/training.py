@@ -1,5 +1,6 @@
 """Queries that split and scale the feature archive and fit models on it."""
 
+import time
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -114,12 +115,12 @@ def fit_and_record(
     registry: ManagedRegistry, data_dir: str, fit: Callable[[TrainingData], RiskModel]
 ) -> tuple[str, DataFrame]:
     """Fit one model on the archive, save it and record its run. Returns the run id and the test predictions."""
-    archive = read_table(registry.spark, data_dir, ARCHIVE)
+    archive, started = read_table(registry.spark, data_dir, ARCHIVE), time.time()
     with training_data(archive) as data:
         model = fit(data)
         tested = train.predict_test_part(model, data)
     tags = RunTags(newest_year(archive), f"{data_dir}/{ARCHIVE}.parquet")
-    return train.record_run(registry, model.model_type, model, tested, tags), tested
+    return train.record_run(registry, model.model_type, model, tested, tags, started), tested
 
 
 def _test_predictions(spark: SparkSession, data_dir: str, fit: Callable[[TrainingData], RiskModel]) -> DataFrame:
@@ -136,6 +137,19 @@ def random_forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return _test_predictions(spark, data_dir, partial(trees.fit_forest, n_trees=100, max_depth=10))
 
 
+def forest_out_of_bag_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each train row as judged by the trees that never drew it, and the accuracy of that, recorded with the forest."""
+    archive, started = read_table(spark, data_dir, ARCHIVE), time.time()
+    with training_data(archive) as data:
+        forest = trees.fit_forest(data, n_trees=100, max_depth=10, balance_each_sample=True)
+        judged, accuracy = trees.out_of_bag(forest, data)
+        tested = train.predict_test_part(forest, data)
+    registry = ManagedRegistry(spark, work_folder(spark, "registry"))
+    tags = RunTags(newest_year(archive), f"{data_dir}/{ARCHIVE}.parquet")
+    train.record_run(registry, forest.model_type, forest, tested, tags, started, {"oob_accuracy": accuracy})
+    return judged.withColumn("oob_accuracy", F.lit(accuracy).cast("double"))
+
+
 def gradient_boosting_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test part as predicted by saved and recorded boosted trees with the learning rate 0.05."""
     return _test_predictions(spark, data_dir, partial(boosting.fit_boosting, learning_rate=0.05))

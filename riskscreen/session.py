@@ -16,6 +16,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Boosting cuts its lineage every few steps, and only the last checkpoint is ever read again.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 T = TypeVar("T")

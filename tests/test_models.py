@@ -1,16 +1,20 @@
 import json
+import subprocess
+import sys
 from bisect import bisect_left
 from collections import Counter
 from dataclasses import replace
 from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from riskscreen.errors import InvalidDataError
-from riskscreen.models import boosting, naive_bayes, network, trees
+from riskscreen.models import boosting, growing, kernels, naive_bayes, network, trees
 from riskscreen.models.base import training_data
+from riskscreen.models.bins import row_hash
 from riskscreen.models.selection import chosen, compare
 from riskscreen.models.serving import load_stage
 from riskscreen.models.storage import load_model, save_model
@@ -20,7 +24,7 @@ from riskscreen.queries import scoring, training
 from riskscreen.schema import FEATURES, MODEL_TYPES, PROBABILITIES, UNSTAGED
 from riskscreen.sources.registry import ManagedRegistry
 from riskscreen.sources.tables import read_table
-from tests.support import assert_same_rows, imc_rule, macro_f1, table, values
+from tests.support import assert_same_rows, imc_rule, macro_f1, table, values, write_tables
 
 FITS = {
     "DecisionTree": trees.fit_tree,
@@ -135,8 +139,8 @@ def boost_in_memory(x, y, rate, n_steps, depth):
     return np.exp(margins) / np.exp(margins).sum(axis=1, keepdims=True)
 
 
-@pytest.mark.parametrize(("n_steps", "depth"), [(12, 1), (1, 3)], ids=["many stumps", "one deep step"])
-def test_boosting_equals_a_brute_force_fit_where_steps_do_not_overlap(data, n_steps, depth):
+@pytest.mark.parametrize(("n_steps", "depth"), [(12, 1), (11, 4)], ids=["stumps", "deep trees"])
+def test_boosting_equals_a_brute_force_fit(data, n_steps, depth):
     coarse = data.train.withColumns({name: F.least(F.floor(F.col(name) / 5), F.lit(20)) % 3 for name in FEATURES[:3]})
     coarse = coarse.withColumn("departamento", F.pmod("departamento", F.lit(4)))
     models = boosting.fit_boosting_models(replace(data, train=coarse), [0.5, 0.1], n_steps, depth, subsample=1.0)
@@ -159,13 +163,106 @@ def test_boosting_gives_the_same_model_after_losing_its_cached_blocks(spark, awk
     assert_same_rows(boosting.fit_boosting(awkward_data, n_steps=14).classifier.nodes.collect(), expected)
 
 
-def test_cells_account_for_every_train_row(awkward_data):
-    cells = awkward_data.cells
+def test_blocks_hold_every_train_row(awkward_data):
+    binned = awkward_data.binned
     expected = Counter(
-        (*(bisect_left(edges, row[name]) for name, edges in zip(FEATURES, cells.edges)), row.clase)
+        (*(bisect_left(edges, row[name]) for name, edges in zip(FEATURES, binned.edges)), row.clase)
         for row in awkward_data.train.collect()
     )
-    assert {cell[:-1]: cell["count"] for cell in cells.table.collect()} == expected
+    assert Counter(row for bins, labels, _ in binned.blocks(50).collect() for row in zip(*bins, labels)) == expected
+
+
+RARE_CLASS_IMCS = {
+    "thin tail": np.unique(np.round(np.random.default_rng(0).normal(21.5, 3.6, 20_000), 4)),
+    "narrow end": np.linspace(20, 30.7, 10_000),
+}
+
+
+@pytest.mark.parametrize("shape", RARE_CLASS_IMCS)
+def test_all_flexible_models_find_a_rare_class(spark, tmp_path, shape):
+    rows = table(spark, "feature_archive", [{"imc": x, "clase": imc_rule(x)} for x in RARE_CLASS_IMCS[shape].tolist()])
+    settings = TrainingSettings(MODEL_TYPES[:4], Grids([3], [100], [10], [0.3], boosting_steps=15))
+    results = train_models(rows, ManagedRegistry(spark, str(tmp_path)), RunTags(2020, shape), settings).collect()
+    assert {row.model_type: row.f1_macro for row in results if row.f1_macro < 0.98} == {}
+    assert sum(json.loads(row.params).get("max_bins") == 255 for row in results) == 3
+
+
+@pytest.mark.parametrize("balance_each_sample", [False, True])
+def test_forest_nodes_and_out_of_bag_votes_follow_from_each_trees_rows(awkward_data, balance_each_sample):
+    model = trees.fit_forest(awkward_data, 4, 6, balance_each_sample=balance_each_sample)
+    nodes = {(node.tree_no, node.node_no): node for node in model.classifier.nodes.collect()}
+    judged, accuracy = trees.out_of_bag(model, awkward_data)
+    rows = judged.withColumn("hash", row_hash(awkward_data.seed)).toPandas()
+    votes, n_out = np.zeros((len(rows), 3)), np.zeros(len(rows))
+
+    def visit(tree_no, node_no, reached, times, weights):
+        node, drawn = nodes[tree_no, node_no], np.bincount(rows.clase, times * reached, 3) * weights
+        assert np.count_nonzero(times * reached) >= (10 if node.feature else 5)
+        assert [node[name] for name in PROBABILITIES] == pytest.approx(drawn / drawn.sum())
+        if node.feature:
+            goes_left = rows[node.feature].to_numpy() <= node.threshold
+            visit(tree_no, 2 * node_no, reached & goes_left, times, weights)
+            visit(tree_no, 2 * node_no + 1, reached & ~goes_left, times, weights)
+        else:
+            votes[reached & (times == 0)] += drawn / drawn.sum()
+
+    for tree_no in range(4):
+        times = kernels.bootstrap_counts(rows.hash.to_numpy().view(np.uint64), tree_no)
+        weights = 1 / np.bincount(rows.clase, times if balance_each_sample else None)
+        visit(tree_no, 1, np.full(len(rows), True), times, weights)
+        n_out += times == 0
+    voted = n_out > 0
+    assert len(rows) == awkward_data.sizes["train"] and (rows.n_trees_out == n_out).all()
+    assert rows[list(PROBABILITIES)][voted].to_numpy() == pytest.approx(votes[voted] / n_out[voted, None])
+    assert (rows.predicted.notna() == voted).all()
+    assert accuracy == pytest.approx((rows.predicted == rows.clase)[voted].mean())
+
+
+def test_out_of_bag_accuracy_is_that_of_guessing_on_random_classes(spark, tmp_path):
+    dice = np.random.default_rng(1)
+    rows = [{"imc": dice.random(), "peso": dice.random(), "clase": n % 3} for n in range(3000)]
+    judged = training.forest_out_of_bag_score(spark, write_tables(spark, tmp_path, feature_archive=rows))
+    n_rows, n_out, accuracy = judged.agg(F.count("*"), F.avg("n_trees_out"), F.max("oob_accuracy")).first()
+    assert n_rows == 2100 and 36 < n_out < 38 and accuracy < 0.38
+
+
+def test_a_stump_takes_the_best_weighted_gini_split(awkward_data):
+    coarse = awkward_data.train.withColumns({name: F.rint(name) for name in FEATURES[:3]})
+    frame = trees.fit_tree(replace(awkward_data, train=coarse), 1, 2, 1).predict(coarse).toPandas()
+
+    def purity(left):
+        sides = (np.bincount(frame.clase[side], minlength=3) * awkward_data.class_weights for side in (left, ~left))
+        return sum((side**2).sum() / side.sum() for side in sides)
+
+    best = max(purity(frame[name] <= cut) for name in FEATURES for cut in np.unique(frame[name])[:-1])
+    assert purity(frame.p0 == frame.p0[0]) == pytest.approx(best)
+
+
+def tree_predictions(rows):
+    with training_data(rows) as parts:
+        models = trees.fit_tree(parts, 4), trees.fit_forest(parts, 5, 5), boosting.fit_boosting(parts, n_steps=3)
+        return [values(model.predict(parts.test)) for model in models]
+
+
+def test_trees_are_the_same_on_other_cores_partitions_and_task_sizes(spark, sample_dir):
+    elsewhere = f"""
+from riskscreen.session import build_session
+from tests.test_models import boosting, growing, read_table, tree_predictions
+growing.SMALL_NODE_ROWS, growing.ROWS_PER_TASK, growing.ROWS_PER_GROUP = 60, 100, 100
+growing.NODES_PER_COUNT, growing.MAX_SAPLING_NODES, boosting.MARGINS_PER_TASK = 2, 200, 300
+spark = build_session("local[3]", {{"spark.sql.shuffle.partitions": "2"}})
+print(tree_predictions(read_table(spark, {sample_dir!r}, "feature_archive").repartition(5)))
+"""
+    other = subprocess.run([sys.executable, "-c", elsewhere], cwd=Path(__file__).parents[1], stdout=subprocess.PIPE)
+    same = other.stdout.decode().strip() == str(tree_predictions(read_table(spark, sample_dir, "feature_archive")))
+    assert other.returncode == 0 and same
+
+
+def test_the_network_sample_is_bounded_per_class(spark):
+    sizes = [5000, 400, 70]
+    rows = table(spark, "feature_archive", [{"imc": float(i), "clase": k} for k in range(3) for i in range(sizes[k])])
+    drawn = Counter(values(network.balanced(rows, sizes, 42, rows_per_class=500), "clase"))
+    assert list(drawn.values()) == pytest.approx([500] * 3, rel=0.15)
 
 
 def test_balancing_evens_out_classes_and_drops_no_row(spark):
