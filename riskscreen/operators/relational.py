@@ -54,7 +54,8 @@ class Lookup:
         """``rows`` with the values of their group, by an inner or a left join."""
         if self._is_small:
             return rows.join(F.broadcast(self.values), list(on), how)
-        salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(LOOKUP_SALTS)))
+        # The partition takes part so that the copies of one row are spread as well.
+        salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(LOOKUP_SALTS)))
         copies = self.values.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_SALTS - 1))))
         return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 

@@ -7,7 +7,8 @@ bands that narrow geometrically towards those positions. The band that holds a c
 sqrt(n) rows, and only those are ranked. Every other row is placed by comparing it with the cuts.
 
 Copies of a row should not end up on both sides of a cut. Where they would, the held-out range slides
-down a few ranks and the rows above it go to train. Only if no slide helps are the copies divided.
+down by the fewest ranks that avoid it, and the rows above it go to train. Only if no slide of any length
+helps are the copies divided.
 """
 
 from collections.abc import Mapping, Sequence
@@ -29,11 +30,11 @@ STRATA = (YEAR, TARGET)
 CUTS = ("val_at", "test_at", "end_at")
 WIDEST_BAND = 2.0**-8
 NARROWEST_BAND = 2.0**-40
-MAX_SLIDE = 16
+REACH_FACTOR = 256
 COPIES_PER_BLOCK = 100_000
 
 # How a cut's rank relates to ``count`` rows whose ranks begin at ``first``.
-IS_NEAR = f"BETWEEN first AND first + count + {MAX_SLIDE}"
+IS_NEAR = "BETWEEN first AND first + count + reach"
 IS_AT = "BETWEEN first AND first + count - 1"
 IS_INSIDE = "BETWEEN first + 1 AND first + count - 1"
 
@@ -84,8 +85,8 @@ def _any_cut(condition: str) -> str:
     return " OR ".join(f"{cut} {condition}" for cut in CUTS)
 
 
-def _cut_bands(banded: DataFrame, strata: Sequence[str], spec: SplitSpec) -> DataFrame:
-    """The bands that hold a cut or its possible slides, with the 0-based rank of their ``first`` row.
+def _cut_bands(banded: DataFrame, strata: Sequence[str], spec: SplitSpec, reach: int) -> DataFrame:
+    """The bands that hold a cut or its slides up to ``reach``, with the 0-based rank of their ``first`` row.
 
     Ranks from ``val_at`` on are val, from ``test_at`` on test, and from ``end_at`` on train again.
     """
@@ -95,35 +96,57 @@ def _cut_bands(banded: DataFrame, strata: Sequence[str], spec: SplitSpec) -> Dat
         .count()
         .withColumn("n", F.sum("count").over(Window.partitionBy(*strata)))
         .withColumns({"first": sum_before("count", strata, "band"), **dict(zip(CUTS, map(F.expr, ranks)))})
+        .withColumn("reach", F.least("val_at", F.lit(reach)))
         .where(_any_cut(IS_NEAR))
         .drop("count", "n")
     )
 
 
-def _cut_keys(in_cut_bands: DataFrame, strata: Sequence[str]) -> DataFrame:
-    """Per stratum: the first key past each cut after the best slide, and the copies that stay ``divided``."""
-    groups = ", ".join(strata)
+def _least_slides(ranked: DataFrame, strata: Sequence[str]) -> DataFrame:
+    """Per stratum, the least ``slide`` within reach that puts no cut among copies of a row.
+
+    Each group of copies forbids a range of slides for each cut, and the first gap between those ranges wins.
+    """
+    earlier = Window.partitionBy(*strata).orderBy("low").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        in_cut_bands.groupBy(*in_cut_bands.columns)
-        .count()
-        .repartition(*strata)
-        .withColumn("first", F.col("first") + sum_before("count", [*strata, "band"], "_key"))
-        .where(_any_cut(IS_NEAR))
-        .selectExpr("*", f"explode(sequence(0, least(val_at, {MAX_SLIDE}))) AS slide")
-        .withColumns({cut: F.expr(f"{cut} - slide") for cut in CUTS})
-        .selectExpr("*", f"max({_any_cut(IS_INSIDE)}) OVER (PARTITION BY {groups}, slide) AS divides")
-        .selectExpr("*", f"first(slide) OVER (PARTITION BY {groups} ORDER BY divides, slide) AS best_slide")
-        .where("slide = best_slide")
-        .groupBy(*strata)
-        .agg(
-            *(F.expr(f"max(_key) FILTER (WHERE {cut} {IS_AT}) AS {cut}") for cut in CUTS),
-            F.collect_list(F.when(F.expr(_any_cut(IS_INSIDE)), F.struct("_key", "first", "count", *CUTS))).alias(
-                "divided"
-            ),
-        )
+        ranked.where("count > 1")
+        .withColumn("cut", F.explode(F.array(*CUTS)))
+        .selectExpr(*strata, "reach", "cut - first - count + 1 AS low", "cut - first - 1 AS high")
+        .where("high >= 0 AND low <= reach")
+        .withColumn("free", F.zeroifnull(F.max("high").over(earlier) + 1))
+        .groupBy(*strata, "reach")
+        .agg(F.expr("coalesce(min(free) FILTER (WHERE free < low), max(high) + 1) AS slide"))
+        .where("slide <= reach")
+        .drop("reach")
     )
 
 
+def _cut_keys(ranked: DataFrame, strata: Sequence[str]) -> DataFrame:
+    """Per stratum: the first key past each cut, the copies that are ``divided``, and whether it can slide further."""
+    copies = F.when(F.expr(_any_cut(IS_INSIDE)), F.struct("_key", "first", "count", *CUTS))
+    return ranked.groupBy(*strata).agg(
+        *(F.expr(f"max(_key) FILTER (WHERE {cut} {IS_AT}) AS {cut}") for cut in CUTS),
+        F.collect_list(copies).alias("divided"),
+        F.expr("bool_or(reach < val_at) AS has_room"),
+    )
+
+
+def _best_cuts(banded: DataFrame, strata: Sequence[str], spec: SplitSpec) -> Lookup:
+    """Try the cuts where they fall, then ever longer slides for as long as copies are divided."""
+    reach = 0
+    while True:
+        in_bands = Lookup(_cut_bands(banded, strata, spec, reach)).join_to(banded, [*strata, "band"])
+        first = F.col("first") + sum_before("count", [*strata, "band"], "_key")
+        ranked = in_bands.groupBy(*in_bands.columns).count().withColumn("first", first).where(_any_cut(IS_NEAR))
+        if reach:
+            slid = Lookup(_least_slides(ranked, strata)).join_to(ranked, strata, "left")
+            ranked = slid.withColumns({cut: F.col(cut) - F.zeroifnull("slide") for cut in CUTS})
+        cuts = Lookup(_cut_keys(ranked, strata))
+        if cuts.values.where("has_room AND size(divided) > 0").isEmpty():
+            return cuts
+        reach = REACH_FACTOR * max(reach, 1)
+
+
 def _part(position: str) -> str:
     return f"""CASE
         WHEN {position} >= end_at THEN 'train'
@@ -147,8 +170,7 @@ def stratified_split(rows: DataFrame, spec: SplitSpec = SplitSpec(), strata: Seq
     keyed = rows.withColumn("_hash", F.xxhash64(F.lit(spec.seed), *rows.columns))
     keyed = keyed.withColumn("_key", F.struct("_hash", *rows.columns))
     banded = keyed.select(*strata, "_key", _band(spec).alias("band"))
-    in_cut_bands = Lookup(_cut_bands(banded, strata, spec)).join_to(banded, [*strata, "band"])
-    cuts = Lookup(_cut_keys(in_cut_bands, strata))
+    cuts = _best_cuts(banded, strata, spec)
     with_cuts = cuts.join_to(keyed, strata, "left")
 
     dividing = cuts.values.where("size(divided) > 0")

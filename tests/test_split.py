@@ -74,6 +74,13 @@ def test_occasional_copies_stay_together_and_sizes_stay_exact(spark):
     assert len(set(values(split, YEAR, "imc", "split"))) == 60 * 100
 
 
+@pytest.mark.parametrize(("n_single", "n_copies"), [(399, 40), (3500, 500)])
+def test_a_large_group_of_copies_stays_together_if_a_part_can_hold_it(spark, n_single, n_copies):
+    split = stratified_split(strata(spark, {year: [*range(n_single), *[-1] * n_copies] for year in range(40)}))
+    assert set(sizes_by_year(split).values()) == {expected_sizes(n_single + n_copies)}
+    assert split.where("imc < 0").distinct().count() == 40
+
+
 def test_copies_that_cannot_stay_together_are_divided_without_loss(spark):
     imcs = {year: [*range(year), *[0] * 50] for year in range(40)} | {100: [*range(7)] * 3, 101: range(10)}
     rows = strata(spark, imcs)
