@@ -2,10 +2,21 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class FileEntry(NamedTuple):
+    """A file's full path, the names that lead to it from a folder, its bytes and its time in epoch milliseconds."""
+
+    path: str
+    names: tuple[str, ...]
+    size: int
+    modified: int
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -23,6 +34,22 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def walk(spark: SparkSession, folder: str) -> Iterator[FileEntry]:
+    """Every file under a folder, also the hidden and empty ones that Spark's readers pass over."""
+    system, location = _locate(spark, folder)
+    pending = [(location, ())]
+    while pending:
+        location, parents = pending.pop()
+        entries = system.listStatusIterator(location)
+        while entries.hasNext():
+            status = entries.next()
+            path = status.getPath()
+            if status.isDirectory():
+                pending.append((path, (*parents, path.getName())))
+            else:
+                yield FileEntry(path.toString(), (*parents, path.getName()), status.getLen(), status.getModificationTime())
+
+
 def any_data_file(spark: SparkSession, folder: str) -> str | None:
     """One of the part files in a folder, found without listing them all."""
     system, location = _locate(spark, folder)

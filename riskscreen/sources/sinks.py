@@ -26,6 +26,11 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return read_output(rows.sparkSession, path, rows.schema)
 
 
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write a folder of CSV parts, each with a header."""
+    _writer(rows, "csv").save(path)
+
+
 def write_json(documents: DataFrame, path: str) -> None:
     """Write one JSON document per row and line, keeping null fields."""
     _writer(documents, "json").save(path)
