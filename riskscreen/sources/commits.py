@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from riskscreen.operators.relational import as_struct, latest_by, local_table
 from riskscreen.sources import files
 
-SNAPSHOT_PREFIX = "~snapshot-"
+SNAPSHOT = "~snapshot"
 
 
 class Commit(NamedTuple):
@@ -77,6 +77,8 @@ class KeyedTable:
     An upsert writes only its own winners, so it costs the size of the change and not of the table;
     reading settles them against the older rows. Once the changes outweigh the rows before them they
     are folded into a snapshot, which keeps the total rewriting proportional to the data received.
+
+    Each snapshot opens a new log, ``<path>/generation=<number>``, and only the newest one is ever listed.
     """
 
     def __init__(
@@ -88,36 +90,42 @@ class KeyedTable:
         order: Sequence[str],
         min_commits_to_fold: int = 16,
     ):
-        self._log = CommitLog(spark, path, schema)
+        self._spark = spark
+        self._path = path
+        self._schema = as_struct(schema)
         self._keys = keys
         self._order = order
         self._min_commits_to_fold = min_commits_to_fold
 
     def upsert(self, name: str, rows: DataFrame) -> bool:
-        """Merge ``rows`` in, all at once. A name that is merged already is skipped, and gives false."""
-        live = self._live_commits()
-        is_new = self._log.append(name, latest_by(rows, self._keys, self._order), _next_number(live))
-        if len(live) + 1 >= self._min_commits_to_fold:
-            base, *changes = (files.size_in_bytes(self._log.spark, commit.folder) for commit in self._live_commits())
+        """Merge ``rows`` in, all at once. A name that was merged since the last snapshot is skipped, and gives false.
+
+        Rows from before the snapshot are simply merged again, which changes nothing.
+        """
+        _, log = self._newest()
+        n_commits = len(log.commits())
+        is_new = log.append(name, latest_by(rows, self._keys, self._order), n_commits)
+        if n_commits + 1 >= self._min_commits_to_fold:
+            base, *changes = (files.size_in_bytes(self._spark, commit.folder) for commit in log.commits())
             if sum(changes) >= base:
                 self.fold()
         return is_new
 
     def fold(self) -> None:
         """Write the present state as a snapshot, which is read without a shuffle."""
-        self._log.append(SNAPSHOT_PREFIX + uuid.uuid4().hex[:8], self.read(), _next_number(self._live_commits()))
+        self._generation(self._newest()[0] + 1).append(SNAPSHOT, self.read())
 
     def read(self) -> DataFrame:
         """The present row of every key."""
-        live = self._live_commits()
-        rows = self._log.scan(live)
-        return latest_by(rows, self._keys, self._order) if len(live) > 1 else rows
-
-    def _live_commits(self) -> list[Commit]:
-        commits = self._log.commits()
-        snapshots = [at for at, commit in enumerate(commits) if commit.name.startswith(SNAPSHOT_PREFIX)]
-        return commits[max(snapshots, default=0) :]
-
-
-def _next_number(commits: Sequence[Commit]) -> int:
-    return commits[-1].number + 1 if commits else 0
+        _, log = self._newest()
+        live = log.commits()
+        return latest_by(log.scan(live), self._keys, self._order) if len(live) > 1 else log.scan(live)
+
+    def _generation(self, number: int) -> CommitLog:
+        return CommitLog(self._spark, f"{self._path}/generation={number}", self._schema)
+
+    def _newest(self) -> tuple[int, CommitLog]:
+        """The last generation whose snapshot was finished; the first needs none."""
+        begun = (int(folder.rpartition("=")[2]) for folder in files.glob(self._spark, f"{self._path}/generation=*"))
+        number = next((n for n in sorted(begun, reverse=True) if self._generation(n).has(SNAPSHOT)), 0)
+        return number, self._generation(number)

@@ -11,15 +11,17 @@ from riskscreen.functions.numeric import total
 from riskscreen.operators import drift
 from riskscreen.operators.drift import DriftThresholds
 from riskscreen.operators.preparation import prepare
+from riskscreen.operators.relational import local_table
 from riskscreen.plans.monitor import refresh_baselines
 from riskscreen.plans.promote import DECISION_SCHEMA
 from riskscreen.plans.train import RunTags, record_models
 from riskscreen.plans.yearly import MIN_CLASS_ROWS, RefreshSettings, register_and_promote
 from riskscreen.schema import CLASSES, FEATURE_TABLE, HIGH_RISK, YEAR
+from riskscreen.session import persisted
 from riskscreen.sources.commits import CommitLog
 from riskscreen.sources.registry import ManagedRegistry
 from riskscreen.sources.yearly_stores import BaselineStore
-from riskscreen.streaming.runner import StreamJob, drain
+from riskscreen.streaming.runner import StreamJob
 
 logger = logging.getLogger(__name__)
 
@@ -34,8 +36,8 @@ class DriftRetraining(StreamJob):
     """Prepares arriving rows and, on a drift alert, retrains, decides on promotion and moves the baseline.
 
     After each micro-batch, all rows so far of the newest survey year are tested against the newest
-    baseline; late rows of earlier years are stored but trigger nothing. The test reads per-batch
-    totals, so only a retraining goes back to the rows. An alert on fewer than ``min_rows`` rows waits
+    baseline; late rows of earlier years are stored but trigger nothing. The test reads running totals,
+    and a retraining reads only its own year's rows. An alert on fewer than ``min_rows`` rows waits
     for more. A check is stored before it is acted on, so a batch that is replayed after a stop
     finishes the same retraining instead of starting another.
     """
@@ -56,7 +58,6 @@ class DriftRetraining(StreamJob):
         self._settings = settings
         self._thresholds = thresholds
         self._min_rows = min_rows
-        self._features = CommitLog(spark, f"{folder}/features", FEATURE_TABLE)
         self._totals = CommitLog(spark, f"{folder}/totals", TOTALS_SCHEMA)
         self._check_log = CommitLog(spark, f"{folder}/checks", CHECK_SCHEMA)
         self._decisions = CommitLog(spark, f"{folder}/decisions", f"batch bigint, {DECISION_SCHEMA}")
@@ -68,25 +69,32 @@ class DriftRetraining(StreamJob):
         """One row per drift check, with the promotion decision if it led to a retraining."""
         return self._check_log.read().join(self._decisions.read(), "batch", "left")
 
+    def _features(self, year: int) -> CommitLog:
+        return CommitLog(self.spark, f"{self.folder}/features/{year}", FEATURE_TABLE)
+
+    def _store(self, name: str, new_rows: DataFrame, earlier_totals: DataFrame) -> None:
+        """Append a batch to its years' rows, and store the running totals after it."""
+        counts = (class_count(k).alias(CLASS_COUNTS[k]) for k in CLASSES)
+        with persisted(new_rows):
+            years = [row.asDict() for row in new_rows.groupBy(YEAR).agg(F.sum("imc").alias("imc_sum"), *counts).collect()]
+            for year in (totals[YEAR] for totals in years):
+                self._features(year).append(name, new_rows.where(F.col(YEAR) == year))
+        both = earlier_totals.union(local_table(self.spark, years, TOTALS_SCHEMA))
+        self._totals.append(name, both.groupBy(YEAR).agg(*(F.sum(part).alias(part) for part in both.columns[1:])))
+
     def _watch(self, new_rows: DataFrame, batch_id: int) -> None:
         name = f"batch-{batch_id}"
-        if not self._features.append(name, new_rows):
-            drain(new_rows)
-        counts = (class_count(k).alias(CLASS_COUNTS[k]) for k in CLASSES)
-        self._totals.append(name, self._features.read(name).groupBy(YEAR).agg(F.sum("imc").alias("imc_sum"), *counts))
-        self._check_log.append(name, self._check().withColumn("batch", F.lit(batch_id)))
+        self._store(name, new_rows, self._totals.read(f"batch-{batch_id - 1}"))
+        self._check_log.append(name, self._check(self._totals.read(name)).withColumn("batch", F.lit(batch_id)))
         check = self._check_log.read(name).first()
         if check and check.retrained:
             logger.info("drift in %d after batch %d; retraining", check[YEAR], batch_id)
             self._retrain(name, check)
 
-    def _check(self) -> DataFrame:
+    def _check(self, totals: DataFrame) -> DataFrame:
         n_rows = total(map(F.col, CLASS_COUNTS))
         newest = (
-            self._totals.read()
-            .groupBy(YEAR)
-            .agg(*(F.sum(name).alias(name) for name in ("imc_sum", *CLASS_COUNTS)))
-            .orderBy(F.desc(YEAR))
+            totals.orderBy(F.desc(YEAR))
             .limit(1)
             .withColumn("n_rows", n_rows)
             .withColumn("imc_mean", F.col("imc_sum") / n_rows)
@@ -97,8 +105,8 @@ class DriftRetraining(StreamJob):
         return tested.withColumn("retrained", F.col("hay_alertas") & can_train)
 
     def _retrain(self, name: str, check: Row) -> None:
-        rows = self._features.read().where(F.col(YEAR) == check[YEAR])
-        tags = RunTags(check[YEAR], self._features.path, self._settings.family)
+        features = self._features(check[YEAR])
+        rows, tags = features.read(), RunTags(check[YEAR], features.path, self._settings.family)
         job_id = f"drift-{check[YEAR]}-{check.n_rows}"
         record_models(rows, self._registry, tags, self._settings.training, job_id)
         _, decision = register_and_promote(self._registry, self._settings, job_id)

@@ -63,7 +63,20 @@ def test_folding_keeps_the_state_and_shortens_reads(spark, tmp_path):
     assert values(store.read()) == [(1, 5), (2, 2)]
     assert len({path.rpartition("/")[0] for path in store.read().inputFiles()}) == 2
 
-    for superseded in "012":
-        shutil.rmtree(tmp_path / f"name={superseded}")
+    shutil.rmtree(tmp_path / "generation=0")
     store.upsert("after expiry", local_table(spark, [{"key": 2, "turn": 9}], schema))
     assert values(store.read()) == [(1, 5), (2, 9)]
+
+
+def test_an_upsert_lists_only_the_commits_since_the_last_snapshot(spark, tmp_path, monkeypatch):
+    listed, commits = [], CommitLog.commits
+
+    def counted(log, *names):
+        listed.append(len(found := commits(log, *names)))
+        return found
+
+    monkeypatch.setattr(CommitLog, "commits", counted)
+    store = KeyedTable(spark, str(tmp_path), "key int, turn int", ["key"], ["turn"], min_commits_to_fold=3)
+    for turn in range(12):
+        store.upsert(str(turn), local_table(spark, [{"key": 1, "turn": turn}], "key int, turn int"))
+    assert max(listed) == 3 and values(store.read()) == [(1, 11)]

@@ -133,3 +133,7 @@ def test_drift_causes_one_retraining_and_moves_the_baseline(spark, tmp_path, fee
     ]
     assert values(registry.staged(), "version", "stage") == [(1, "Production")]
     assert baselines.newest().imc_mean == 35.5
+    assert registry.runs.first().dataset == f"{tmp_path}/job/features/2024"
+    assert spark.read.parquet(f"{tmp_path}/job/features/2024/*/*").count() == 150
+    totals = spark.read.parquet(f"{tmp_path}/job/totals/name=batch-3/*")
+    assert values(totals, YEAR, "n0") == [(2022, 30), (2023, 30), (2024, 50)]
