@@ -16,12 +16,13 @@ from riskscreen.operators.drift import Baseline, DriftThresholds
 from riskscreen.operators.profiling import class_distribution
 from riskscreen.operators.promotion import PromotionPolicy
 from riskscreen.operators.split import SplitSpec
-from riskscreen.operators.versions import production_models
-from riskscreen.plans import monitor, prepare, promote, score, train
+from riskscreen.operators.versions import VERSION_KEY, production_models
+from riskscreen.plans import monitor, prepare, promote, recall, score, train
 from riskscreen.plans.yearly import BEST, RefreshSettings, YearlyJob
 from riskscreen.schema import DEFAULT_FAMILY, DEFAULT_MODEL, MODEL_TYPES, YEAR
 from riskscreen.session import build_session
 from riskscreen.sources import survey_csv
+from riskscreen.sources.exports import read_survey_export
 from riskscreen.sources.registry import ManagedRegistry, open_registry
 from riskscreen.sources.yearly_stores import BaselineStore
 from riskscreen.streaming.intake import SurveyPreparation, UploadIntake
@@ -53,7 +54,7 @@ def _read(spark: SparkSession, args: Namespace, read_csv: Callable[[SparkSession
 
 
 def _raw(spark: SparkSession, args: Namespace) -> DataFrame:
-    return _read(spark, args, lambda session, path: survey_csv.read_survey_export(session, path, args.multi_line))
+    return _read(spark, args, read_survey_export)
 
 
 def _policy(args: Namespace) -> PromotionPolicy:
@@ -88,6 +89,11 @@ def _prepare(spark: SparkSession, args: Namespace) -> DataFrame:
     return class_distribution(prepare.prepare_survey(_raw(spark, args), args.output, args.strict))
 
 
+def _prepare_export(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Turn one large CSV export into processed CSV, named by the year in the file's name."""
+    return prepare.prepare_export(spark, args.input, args.output)
+
+
 def _ingest_files(spark: SparkSession, args: Namespace) -> DataFrame:
     """Read a folder of CSV uploads into one typed table and list the refused files."""
     return prepare.ingest_uploads(survey_csv.read_upload_folder(spark, args.input), args.output).refused
@@ -108,7 +114,23 @@ def _train(spark: SparkSession, args: Namespace) -> DataFrame:
 def _promote(spark: SparkSession, args: Namespace) -> DataFrame:
     """Compare a year's candidates with production and promote those that pass."""
     registry = ManagedRegistry(spark, args.registry)
-    return promote.promote_candidates(registry, args.year, args.model, _policy(args), args.force)
+    request = registry, args.year, args.model, _policy(args), args.force
+    job_id = args.job_id or promote.promotion_job_id(*request)
+    decisions = promote.promote_candidates(*request, job_id).drop("f1_new", "f1_production")
+    return decisions.join(promote.comparison_log(registry).read(job_id), VERSION_KEY)
+
+
+def _contest(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Test the staged and the production version on the same feature table, and promote by the result."""
+    rows, registry = _read(spark, args, survey_csv.read_processed_csv), ManagedRegistry(spark, args.registry)
+    return promote.promote_head_to_head(rows, registry, args.model, _policy(args), args.force, args.job_id)
+
+
+def _recall(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Withdraw a faulty production version, restore its predecessor and answer its requests anew."""
+    requests, registry = spark.read.parquet(args.input), ManagedRegistry(spark, args.registry)
+    corrected = recall.recall_version(requests, registry, args.output, args.model, args.version)
+    return corrected.groupBy("faulty_version", "restored_version", "changed").count()
 
 
 def _retire(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -128,9 +150,10 @@ def _monitor(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.update_baseline and not args.baselines:
         raise InvalidDataError("--update-baseline needs --baselines")
     rows = _read(spark, args, survey_csv.read_processed_csv)
-    results = monitor.report_yearly_drift(rows, args.output, _baseline(spark, args), _thresholds(args))
+    baselines = BaselineStore(spark, args.baselines) if args.baselines else Baseline()
+    results = monitor.report_yearly_drift(rows, args.output, baselines, _thresholds(args))
     if args.update_baseline:
-        BaselineStore(spark, args.baselines).upsert(drift.baselines(results))
+        baselines.upsert(drift.baselines(results))
     return results.select(YEAR, "n_registros", "mensaje_imc", "mensaje_clases")
 
 
@@ -193,7 +216,6 @@ TABLE_INPUT = [
     _option("--year", "survey year to use", type=int),
     _option("--csv", "the input is CSV and not Parquet", action="store_true"),
 ]
-RAW_INPUT = [*TABLE_INPUT, _option("--multi-line", "quoted CSV cells hold line breaks", action="store_true")]
 TRAINING = [
     _option("--models", "model types to train", nargs="+", choices=MODEL_TYPES, default=MODEL_TYPES),
     _option("--family", "model family to register in", default=DEFAULT_FAMILY),
@@ -205,11 +227,16 @@ POLICY = [
     _option("--max-drop", "greatest allowed fall in macro F1", type=float, default=PromotionPolicy.max_drop),
     _option("--relative-drop", "read --max-drop as a fraction of the earlier F1", action="store_true"),
 ]
+PROMOTION = [
+    _option("--force", "promote whatever the metrics", action="store_true"),
+    _option("--job-id", "a repeated id finishes that job and decides nothing anew"),
+    *POLICY,
+]
 THRESHOLDS = [
     _option("--imc-threshold", "relative change of mean imc", type=float, default=DriftThresholds.imc),
     _option("--share-threshold", "change of high-risk share", type=float, default=DriftThresholds.high_risk_share),
 ]
-BASELINES = _option("--baselines", "folder of stored baselines; the newest is used")
+BASELINES = _option("--baselines", "folder of stored baselines")
 YEARLY = [
     _option("--workspace", "folder that holds all state of the yearly job", required=True),
     _option("--promote", "model type put up for promotion", choices=(*MODEL_TYPES, BEST), default="RandomForest"),
@@ -219,7 +246,8 @@ YEARLY = [
 ]
 
 COMMANDS = {
-    "prepare": (_prepare, [*RAW_INPUT, OUTPUT, STRICT]),
+    "prepare": (_prepare, [*TABLE_INPUT, OUTPUT, STRICT]),
+    "prepare-export": (_prepare_export, [INPUT, _option("--output", "folder to write; default processed beside it")]),
     "ingest-files": (_ingest_files, [INPUT, OUTPUT]),
     "prepare-files": (_prepare_files, [INPUT, _option("--output", "folder to write; default <input>_processed")]),
     "train": (_train, [*TABLE_INPUT, REGISTRY, *TRAINING]),
@@ -229,10 +257,11 @@ COMMANDS = {
             REGISTRY,
             _option("--year", "year tag of the candidates", required=True),
             _option("--model", "registered model; default all"),
-            _option("--force", "promote whatever the metrics", action="store_true"),
-            *POLICY,
+            *PROMOTION,
         ],
     ),
+    "contest": (_contest, [*TABLE_INPUT, REGISTRY, MODEL, *PROMOTION]),
+    "recall": (_recall, [INPUT, REGISTRY, OUTPUT, MODEL, _option("--version", "default the one serving", type=int)]),
     "retire": (
         _retire,
         [INPUT, REGISTRY, _option("--job-id", "a repeated id does nothing", required=True), BASELINES]
@@ -247,8 +276,8 @@ COMMANDS = {
     ),
     "score": (_score, [INPUT, REGISTRY, OUTPUT, MODEL, STRICT]),
     "score-calls": (_score_calls, [INPUT, REGISTRY, OUTPUT, MODEL]),
-    "refresh": (_refresh, [*RAW_INPUT, *YEARLY]),
-    "backfill": (_backfill, [*RAW_INPUT, *YEARLY, _option("--max-steps", "pause after so many stages", type=int)]),
+    "refresh": (_refresh, [*TABLE_INPUT, *YEARLY]),
+    "backfill": (_backfill, [*TABLE_INPUT, *YEARLY, _option("--max-steps", "pause after so many stages", type=int)]),
     "stream": (_stream, [_option("job", "table to keep", choices=PLAIN_STREAMS), INPUT, OUTPUT, AVAILABLE_NOW]),
     "stream-scores": (_stream_scores, [INPUT, REGISTRY, OUTPUT, MODEL, AVAILABLE_NOW]),
     "watch-drift": (_watch_drift, [INPUT, *YEARLY, *THRESHOLDS, AVAILABLE_NOW]),

@@ -15,21 +15,28 @@ from riskscreen.sources.yearly_stores import BaselineStore
 
 
 def _drift_results(
-    rows: DataFrame, by: Sequence[str], baseline: Baseline, thresholds: DriftThresholds
+    rows: DataFrame, by: Sequence[str], baseline: Baseline | BaselineStore, thresholds: DriftThresholds
 ) -> DataFrame:
     """The results per group, computed once for the report and for the caller."""
     # Only a full join adds no null filter to either side, which lets them share any shuffle in ``rows``.
     statistics = drift.population_statistics(rows, by).join(drift.class_share_map(rows, by), list(by), "full")
-    return materialize(drift.with_alerts(drift.with_baseline(statistics, baseline), thresholds), "drift")
+    if isinstance(baseline, BaselineStore):
+        compared = drift.with_previous_baseline(statistics, baseline.read())
+    else:
+        compared = drift.with_baseline(statistics, baseline)
+    return materialize(drift.with_alerts(compared, thresholds), "drift")
 
 
 def report_yearly_drift(
     rows: DataFrame,
     output: str,
-    baseline: Baseline = Baseline(),
+    baseline: Baseline | BaselineStore = Baseline(),
     thresholds: DriftThresholds = DriftThresholds(),
 ) -> DataFrame:
-    """Write one JSON report per survey year of ``rows`` and return the unrounded results."""
+    """Write one JSON report per survey year of ``rows`` and return the unrounded results.
+
+    Given a store, each year is tested against the newest baseline of an earlier year, never against its own.
+    """
     results = _drift_results(rows, [YEAR], baseline, thresholds)
     replace_partitions(drift.report_documents(results, [YEAR], thresholds), output, YEAR, file_format="json")
     return results

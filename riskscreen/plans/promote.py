@@ -5,28 +5,41 @@ job id. A restarted job finds the decisions it already made instead of deciding
 that it has changed itself.
 """
 
+import hashlib
 import logging
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskscreen.errors import ModelUnavailableError
+from riskscreen.functions.numeric import round_scaled
+from riskscreen.models.serving import load_stage
 from riskscreen.operators import promotion
+from riskscreen.operators.answers import PROBABILITY_DECIMALS
 from riskscreen.operators.drift import Baseline, DriftThresholds
+from riskscreen.operators.metrics import RUN_METRICS, run_metrics
 from riskscreen.operators.prediction_log import served_imc_means
 from riskscreen.operators.promotion import PromotionPolicy
-from riskscreen.operators.relational import collect_small
-from riskscreen.operators.versions import VERSION_KEY
-from riskscreen.schema import ARCHIVED
-from riskscreen.session import persisted
+from riskscreen.operators.relational import local_table
+from riskscreen.operators.versions import VERSION_KEY, in_stage
+from riskscreen.schema import ARCHIVED, DEFAULT_MODEL, FEATURES, PROBABILITIES, PRODUCTION, STAGING, TARGET
+from riskscreen.session import materialize, persisted, run_concurrently
 from riskscreen.sources.commits import CommitLog
-from riskscreen.sources.registry import VERSIONS, ManagedRegistry
+from riskscreen.sources.registry import EVENTS, VERSIONS, ManagedRegistry
 
 logger = logging.getLogger(__name__)
 
 DECISION_SCHEMA = """
     model_name string, version bigint, production_version bigint, f1_new double, f1_production double,
     reason string, promoted boolean"""
+COMPARISON_SCHEMA = """
+    model_name string, metric string, version bigint, new_value double, production_value double, difference double,
+    direction string"""
+CANDIDATE_SCHEMA = """
+    model_name string, latest_none bigint, latest_staging bigint, version bigint, run_id string, status string"""
+CONTESTANT = "struct<version: bigint, has_run: boolean, metrics: map<string, double>>"
+CONTEST_SCHEMA = f"model_name string, candidate {CONTESTANT}, production {CONTESTANT}"
 
 
 def promotion_log(registry: ManagedRegistry) -> CommitLog:
@@ -34,9 +47,37 @@ def promotion_log(registry: ManagedRegistry) -> CommitLog:
     return registry.log("promotions", DECISION_SCHEMA)
 
 
-def _carry_out(registry: ManagedRegistry, job_id: str, decisions: DataFrame) -> DataFrame:
+def comparison_log(registry: ManagedRegistry) -> CommitLog:
+    """The main metrics of each decision's candidate beside those of the version in production, by job id."""
+    return registry.log("comparisons", COMPARISON_SCHEMA)
+
+
+def candidate_log(registry: ManagedRegistry) -> CommitLog:
+    """Each model's candidate, or the reason why it had none, by job id."""
+    return registry.log("candidates", CANDIDATE_SCHEMA)
+
+
+def _job_id_of(registry: ManagedRegistry, kind: str, *request: object) -> str:
+    """An id that stays the same for a request until a version is registered or another job changes a stage."""
+    prefix = f"{kind}-{hashlib.sha256(repr(request).encode()).hexdigest()[:16]}-"
+    events = registry.log(EVENTS)
+    by_others = events.scan([commit for commit in events.commits() if not commit.name.startswith(prefix)])
+    return f"{prefix}{len(registry.log(VERSIONS).commits())}-{by_others.count()}"
+
+
+def promotion_job_id(
+    registry: ManagedRegistry, year: int | str, model_name: str | None, policy: PromotionPolicy, force: bool
+) -> str:
+    """The job id that :func:`promote_candidates` uses if it is given none."""
+    return _job_id_of(registry, "promote", str(year), model_name, policy, force)
+
+
+def _carry_out(
+    registry: ManagedRegistry, job_id: str, contests: DataFrame, policy: PromotionPolicy, force: bool
+) -> DataFrame:
     log = promotion_log(registry)
-    log.append(job_id, decisions)
+    comparison = partial(comparison_log(registry).append, job_id, promotion.compare_metrics(contests))
+    run_concurrently(registry.spark, [comparison, partial(log.append, job_id, promotion.decide(contests, policy, force))])
     stored = log.read(job_id)
     registry.change_stages(job_id, promotion.stage_changes(stored))
     return stored
@@ -52,28 +93,80 @@ def promote_candidates(
 ) -> DataFrame:
     """Decide on the year's candidate of one model, or of all, and promote those that pass.
 
-    Models without a candidate are logged; if ``model_name`` is one of them, the job fails. Without a
-    ``job_id``, the same request counts as the same job until another version is registered.
+    The metric comparison and the models without a candidate are stored too; if ``model_name`` is one of those,
+    the job fails. Without a ``job_id``, the same request counts as the same job until a version is registered
+    or another job changes a stage.
     """
-    if job_id is None:
-        request = (year, model_name or "all", *vars(policy).values(), force, len(registry.log(VERSIONS).commits()))
-        job_id = "promote-" + "-".join(map(str, request))
+    job_id = job_id or promotion_job_id(registry, year, model_name, policy, force)
     with persisted(promotion.contests_of_year(registry.catalog(model_name), str(year))) as contests:
-        if not promotion_log(registry).has(job_id):
-            statuses = dict(collect_small(promotion.candidate_report(contests).select("model_name", "status")))
-            if model_name and statuses.get(model_name) != "found":
+        if not candidate_log(registry).has(job_id):
+            report = promotion.candidate_report(contests)
+            n_models, n_found = report.agg(F.count("*"), F.count("version")).first()
+            if model_name and not n_found:
                 raise ModelUnavailableError(f"{model_name} has no open version of {year}")
-            if lacking := [f"{name} ({status})" for name, status in sorted(statuses.items()) if status != "found"]:
-                logger.warning("no candidate for %s: %s", year, ", ".join(lacking))
-        return _carry_out(registry, job_id, promotion.decide(contests, policy, force))
+            candidate_log(registry).append(job_id, report)
+            if n_found < n_models:
+                logger.warning("no candidate for %s in %d of %d models", year, n_models - n_found, n_models)
+        return _carry_out(registry, job_id, contests, policy, force)
+
+
+def promote_head_to_head(
+    labelled: DataFrame,
+    registry: ManagedRegistry,
+    model_name: str = DEFAULT_MODEL,
+    policy: PromotionPolicy = PromotionPolicy(),
+    force: bool = False,
+    job_id: str | None = None,
+) -> DataFrame:
+    """Test the staged and the production version on the same ``labelled`` rows, and promote by those results.
+
+    Recorded metrics come from different years' data, so this is the fairer contest. Returns a row per compared
+    metric, with the decision and the ``serving_version`` afterwards; none without rows or a staged version.
+    Fails, changing nothing, if either version has no stored model. Job ids are as in :func:`promote_candidates`.
+    """
+    spark = registry.spark
+    n_rows, content = labelled.agg(F.count("*"), F.bit_xor(F.xxhash64(*FEATURES, TARGET))).first()
+    job_id = job_id or _job_id_of(registry, "contest", n_rows, content, model_name, policy, force)
+
+    def measured(stage: str) -> dict:
+        served = load_stage(registry, model_name, stage)
+        rounded = {name: round_scaled(name, PROBABILITY_DECIMALS) for name in PROBABILITIES}
+        cases = served.model.predict(labelled).select(TARGET, "predicted", *PROBABILITIES).withColumns(rounded)
+        metrics = run_metrics(materialize(cases.withColumn("stage", F.lit(stage)), "contest"), ["stage"]).first()
+        served.model.release()
+        return {"version": served.version, "has_run": True, "metrics": [(name, metrics[name]) for name in RUN_METRICS]}
+
+    def versions_in_stages() -> Row:
+        return registry.staged(model_name).agg(F.max(in_stage(STAGING)), F.max(in_stage(PRODUCTION))).first()
+
+    if not registry.log(EVENTS).has(job_id):
+        staged, serving = versions_in_stages()
+        if n_rows and staged is not None:
+            stages = [STAGING] if serving is None else [STAGING, PRODUCTION]
+            entries = run_concurrently(spark, [partial(measured, stage) for stage in stages])
+            contest = {"model_name": model_name, **dict(zip(("candidate", "production"), entries))}
+            _carry_out(registry, job_id, local_table(spark, [contest], CONTEST_SCHEMA), policy, force)
+
+    return (
+        comparison_log(registry)
+        .read(job_id)
+        .join(promotion_log(registry).read(job_id), VERSION_KEY)
+        .select(
+            "metric",
+            F.lit(n_rows).cast("bigint").alias("n"),
+            *("version", "production_version", "new_value", "production_value", "difference", "direction"),
+            *("reason", "promoted"),
+            F.lit(versions_in_stages()[1]).cast("bigint").alias("serving_version"),
+        )
+    )
 
 
 def promote_run(
     registry: ManagedRegistry, run_id: str, policy: PromotionPolicy = PromotionPolicy(), force: bool = False
 ) -> DataFrame:
     """Decide, once, on the version of one run, and promote it if it passes."""
-    decision = promotion.decide(promotion.contest_of_run(registry.catalog(), run_id), policy, force)
-    return _carry_out(registry, f"{'force' if force else 'promote'}-run-{run_id}", decision)
+    contest = promotion.contest_of_run(registry.catalog(), run_id)
+    return _carry_out(registry, f"{'force' if force else 'promote'}-run-{run_id}", contest, policy, force)
 
 
 def release_staged(registry: ManagedRegistry, model_name: str, job_id: str) -> None:

@@ -1,12 +1,16 @@
 """Read-only studies that run registered models over stored rows."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskscreen.errors import ModelUnavailableError
+from riskscreen.functions.numeric import is_true
 from riskscreen.functions.reshape import rows_of
 from riskscreen.models.base import RiskModel
-from riskscreen.models.serving import load_stage
+from riskscreen.models.serving import load_run, load_stage
+from riskscreen.models.storage import is_saved
 from riskscreen.models.tree_table import Forest
 from riskscreen.operators import prevalence
 from riskscreen.operators.answers import OUTCOME, as_answers
@@ -15,8 +19,9 @@ from riskscreen.operators.preparation import derive_features
 from riskscreen.operators.promotion import PromotionPolicy
 from riskscreen.operators.relational import collect_small, local_table
 from riskscreen.operators.validation import REQUEST_ID, valid_requests
-from riskscreen.operators.versions import metric, production_periods
+from riskscreen.operators.versions import VERSION_KEY, metric, production_periods
 from riskscreen.schema import DEFAULT_MODEL, FEATURES, HIGH_RISK, PROBABILITIES, STAGING, TARGET, YEAR
+from riskscreen.session import materialize
 from riskscreen.sources.registry import Registry
 
 SHADOW_SCHEMA = """
@@ -78,26 +83,43 @@ def shadow_score(requests: DataFrame, registry: Registry, model_name: str = DEFA
     )
 
 
-def score_as_of(requests: DataFrame, registry: Registry, model_name: str = DEFAULT_MODEL) -> DataFrame:
-    """Answer each valid request with the stored forest that was in production when it was received.
+def answer_as_of(
+    requests: DataFrame, registry: Registry, model_name: str, events: DataFrame, only: int | None = None
+) -> DataFrame:
+    """Each valid request with the ``version`` that by ``events`` was in production at its receipt, and its answer.
 
-    A model has few production periods, so they become a ``CASE`` on the time of receipt instead of a
-    range join. Requests that fall in no period, or whose version has no trees, get null answers.
+    A model has few production periods, so they become a ``CASE`` on the time of receipt instead of a range
+    join. Requests that fall in no period, or whose version has no stored model, get null answers. With
+    ``only``, the requests of all other versions are left out.
     """
     versions = registry.versions.where(F.col("model_name") == model_name)
-    periods = production_periods(versions, registry.events).selectExpr("version", "string(since)", "string(until)")
-    periods = sorted(collect_small(periods), key=lambda period: period.version, reverse=True)
+    periods = production_periods(versions, events).join(versions, VERSION_KEY)
+    periods = collect_small(periods.selectExpr("version", "run_id", "string(since)", "string(until)"))
+    periods.sort(key=lambda period: period.version, reverse=True)
 
     received = F.col("received_at")
     version = F.when(F.lit(False), None)
-    for number, since, until in periods:
+    for number, _, since, until in periods:
         not_ended = F.lit(True) if until is None else received < F.lit(until).cast("timestamp_ntz")
         version = version.when((received >= F.lit(since).cast("timestamp_ntz")) & not_ended, number)
 
-    released = versions.where(F.col("version").isin([period.version for period in periods]))
-    forests = RiskModel("RandomForest", {}, Forest(registry.tree_nodes.join(released, "run_id"), key="version"))
     dated = valid_requests(requests).withColumn("version", version.cast("bigint"))
-    return as_answers(forests.predict(dated)).select(REQUEST_ID, "version", *OUTCOME)
+    dated = dated if only is None else dated.where(F.col("version") == only)
+    runs = {period.version: period.run_id for period in periods if period.run_id and only in (None, period.version)}
+    saved = [number for number, run_id in runs.items() if is_saved(registry.spark, registry.model_path(run_id))]
+    dated = materialize(dated, "dated-requests") if saved else dated
+
+    # Forests in the node table share one pass. A model that was saved whole gets its own requests.
+    in_table = versions.where(F.col("version").isin([number for number in runs if number not in saved]))
+    forests = RiskModel("RandomForest", {}, Forest(registry.tree_nodes.join(in_table, "run_id"), key="version"))
+    others = forests.predict(dated.where(~is_true(F.col("version").isin(saved))))
+    own = (load_run(registry, runs[number]).predict(dated.where(F.col("version") == number)) for number in saved)
+    return as_answers(reduce(DataFrame.unionByName, own, others))
+
+
+def score_as_of(requests: DataFrame, registry: Registry, model_name: str = DEFAULT_MODEL) -> DataFrame:
+    """Answer each valid request with the version that was in production when it was received."""
+    return answer_as_of(requests, registry, model_name, registry.events).select(REQUEST_ID, "version", *OUTCOME)
 
 
 def screen_unmeasured(raw: DataFrame, registry: Registry, model_name: str = DEFAULT_MODEL) -> DataFrame:

@@ -1,10 +1,10 @@
 """Queries on drift and on the log of served predictions."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskscreen.operators import drift
 from riskscreen.operators.prediction_log import daily_audit
+from riskscreen.operators.relational import collect_small, local_table
 from riskscreen.operators.validation import valid_requests
 from riskscreen.operators.versions import VERSION_KEY
 from riskscreen.plans import monitor
@@ -24,11 +24,12 @@ def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def baseline_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored baselines after refreshing all years, and then the newest one again."""
+    """The stored baselines after refreshing each year in turn, and then the newest one again."""
     archive, store = read_table(spark, data_dir, ARCHIVE), BaselineStore(spark, work_folder(spark, "baselines"))
-    monitor.refresh_baselines(archive, store)
-    newest = store.read().agg(F.max(YEAR)).first()[0]
-    monitor.refresh_baselines(archive.where(F.col(YEAR) == newest), store)
+    baselines = drift.baselines(drift.population_statistics(archive, [YEAR]))
+    in_order = sorted(collect_small(baselines))
+    for baseline in in_order + in_order[-1:]:
+        store.upsert(local_table(spark, [baseline.asDict()], baselines.schema))
     return store.read()
 
 

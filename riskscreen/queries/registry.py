@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from riskscreen.functions.numeric import is_true
 from riskscreen.operators import promotion, versions
+from riskscreen.operators.preparation import prepare
 from riskscreen.operators.versions import VERSION_KEY
-from riskscreen.plans.promote import promote_candidates, retire_versions
-from riskscreen.session import work_folder
-from riskscreen.sources.registry import EVENTS, RUNS, VERSIONS, ManagedRegistry, Registry
+from riskscreen.plans.promote import promote_candidates, promote_head_to_head, retire_versions
+from riskscreen.plans.recall import recall_version
+from riskscreen.schema import YEAR
+from riskscreen.session import materialize, work_folder
+from riskscreen.sources.registry import EVENTS, RUNS, TREE_NODES, VERSIONS, ManagedRegistry, Registry
 from riskscreen.sources.tables import read_table
 
 PROMOTION_YEAR = "2024"
@@ -57,6 +60,22 @@ def forced_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.select(*VERSION_KEY, "stage_before", "stage_after", overridden)
 
 
+def head_to_head_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged and the production forest compared on the newest prepared year, and the promotion that follows."""
+    features = prepare(read_table(spark, data_dir, "survey_responses"))
+    year = F.lit(features.agg(F.max(YEAR)).first()[0]).cast("int")
+    newest = materialize(features.where(F.col(YEAR) == year), "newest-year")
+    compared = promote_head_to_head(newest, working_copy(spark, data_dir, (VERSIONS, EVENTS, TREE_NODES)))
+    return compared.select("metric", year.alias(YEAR), *compared.columns[1:])
+
+
+def faulty_version_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The old and the corrected answer to each request of the production forest, after it has been withdrawn."""
+    registry = working_copy(spark, data_dir, (VERSIONS, EVENTS, TREE_NODES))
+    requests = read_table(spark, data_dir, "score_requests")
+    return recall_version(requests, registry, work_folder(spark, "recall")).drop("advertencia")
+
+
 def run_registration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The version table after registering every finished run that had no version."""
     registry = working_copy(spark, data_dir, (RUNS, VERSIONS))

@@ -25,7 +25,8 @@ def test_from_a_csv_export_to_answers(spark, tmp_path, run):
     assert '{"var_smoothing":0.01}' in run(f"train --input ~/prepared/features --registry ~/registry {training}")
     with pytest.raises(SystemExit, match="no version in Production"):
         run(f"score {serve} --output ~/scored")
-    assert "first_version" in run("promote --registry ~/registry --year 2024")
+    promoted = run("promote --registry ~/registry --year 2024")
+    assert "first_version" in promoted and "auc_roc_macro" in promoted
     assert "v1_NaiveBayes" in run("models --registry ~/registry")
     assert "Riesgo alto" in run(f"score {serve} --output ~/scored")
     assert "true" not in run("retire --input ~/prediction_log.parquet --registry ~/registry --job-id today")
@@ -36,6 +37,8 @@ def test_from_a_csv_export_to_answers(spark, tmp_path, run):
     run("monitor --input ~/prepared/features --output ~/reports --baselines ~/baselines --update-baseline")
     assert json_documents(tmp_path / "reports")[0]["drift_imc"]["mean_baseline"] == 25.64
     assert json_documents(tmp_path / "baselines" / "newest")[0]["imc_mean"] == 25.295
+    run("monitor --input ~/prepared/features --output ~/reports --baselines ~/baselines")
+    assert json_documents(tmp_path / "reports")[0]["drift_imc"]["mean_baseline"] == 25.64
 
 
 @pytest.mark.parametrize("command", COMMANDS)
