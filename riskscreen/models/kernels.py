@@ -105,5 +105,6 @@ def gradient_histograms(bins: np.ndarray, gradients: np.ndarray, growing: tuple,
         for column, start, width in zip(bins, starts, widths):
             slot = node * width + column.take(rows)
             for kind, weight in enumerate(weights):
-                sums[kind, tree, :, start : start + width] = np.bincount(slot, weight, n_nodes * width).reshape(-1, width)
+                by_slot = np.bincount(slot, weight, n_nodes * width)
+                sums[kind, tree, :, start : start + width] = by_slot.reshape(n_nodes, width)
     return sums

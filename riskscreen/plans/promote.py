@@ -77,7 +77,8 @@ def _carry_out(
 ) -> DataFrame:
     log = promotion_log(registry)
     comparison = partial(comparison_log(registry).append, job_id, promotion.compare_metrics(contests))
-    run_concurrently(registry.spark, [comparison, partial(log.append, job_id, promotion.decide(contests, policy, force))])
+    decisions = partial(log.append, job_id, promotion.decide(contests, policy, force))
+    run_concurrently(registry.spark, [comparison, decisions])
     stored = log.read(job_id)
     registry.change_stages(job_id, promotion.stage_changes(stored))
     return stored

@@ -75,6 +75,7 @@ def recall_version(
     )
     if plan.restored_version is not None:
         restored = ServedModel(plan.restored_version, plan.run_id, load_run(registry, plan.run_id))
-        answers = restored.answer(answers).selectExpr("*", "version AS restored_version", "clase != old_clase AS changed")
+        outcome = {"restored_version": F.col("version"), "changed": F.col("clase") != F.col("old_clase")}
+        answers = restored.answer(answers).withColumns(outcome)
     corrections.append(name, corrections.scan([]).unionByName(answers, allowMissingColumns=True))
     return corrections.read(name)

@@ -1,5 +1,6 @@
 """Session set-up, shared scratch space and concurrent job submission."""
 
+import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -28,6 +29,9 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     builder = SparkSession.builder.appName("riskscreen").config(map=SESSION_DEFAULTS)
     if master:
         builder = builder.master(master).config("spark.ui.enabled", "false")
+    if master and master.startswith("local") and os.name == "posix":
+        # Loopback TCP adds delays to every Python task, which jobs of hundreds of short passes feel.
+        builder = builder.config("spark.python.unix.domain.socket.enabled", "true")
     return builder.config(map=settings or {}).getOrCreate()
 
 

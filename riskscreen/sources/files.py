@@ -44,10 +44,11 @@ def walk(spark: SparkSession, folder: str) -> Iterator[FileEntry]:
         while entries.hasNext():
             status = entries.next()
             path = status.getPath()
+            names = (*parents, path.getName())
             if status.isDirectory():
-                pending.append((path, (*parents, path.getName())))
+                pending.append((path, names))
             else:
-                yield FileEntry(path.toString(), (*parents, path.getName()), status.getLen(), status.getModificationTime())
+                yield FileEntry(path.toString(), names, status.getLen(), status.getModificationTime())
 
 
 def any_data_file(spark: SparkSession, folder: str) -> str | None:

@@ -11,7 +11,7 @@ from riskscreen.functions.numeric import total
 from riskscreen.operators import drift
 from riskscreen.operators.drift import DriftThresholds
 from riskscreen.operators.preparation import prepare
-from riskscreen.operators.relational import local_table
+from riskscreen.operators.relational import collect_small, local_table
 from riskscreen.plans.monitor import refresh_baselines
 from riskscreen.plans.promote import DECISION_SCHEMA
 from riskscreen.plans.train import RunTags, record_models
@@ -76,7 +76,8 @@ class DriftRetraining(StreamJob):
         """Append a batch to its years' rows, and store the running totals after it."""
         counts = (class_count(k).alias(CLASS_COUNTS[k]) for k in CLASSES)
         with persisted(new_rows):
-            years = [row.asDict() for row in new_rows.groupBy(YEAR).agg(F.sum("imc").alias("imc_sum"), *counts).collect()]
+            added = new_rows.groupBy(YEAR).agg(F.sum("imc").alias("imc_sum"), *counts)
+            years = [row.asDict() for row in collect_small(added)]
             for year in (totals[YEAR] for totals in years):
                 self._features(year).append(name, new_rows.where(F.col(YEAR) == year))
         both = earlier_totals.union(local_table(self.spark, years, TOTALS_SCHEMA))

@@ -34,7 +34,8 @@ def test_yearly_refresh_trains_on_the_newest_year_and_decides_against_production
     (summary,) = training.yearly_refresh(spark, sample_dir).collect()
     year, rows = max(prepared_by_year(sample_dir).items())
     assert_describes(summary, rows)
-    assert (summary.survey_year, summary.production_version, summary.f1_production) == (year, *serving_forest(sample_dir))
+    assert summary.survey_year == year
+    assert (summary.production_version, summary.f1_production) == serving_forest(sample_dir)
     assert summary.best_model in MODEL_TYPES and summary.best_f1 >= summary.f1_new
     assert summary.version > summary.production_version
     assert summary.promoted == passes_policy(summary.f1_new, summary.f1_production)

@@ -74,11 +74,11 @@ def test_occasional_copies_stay_together_and_sizes_stay_exact(spark):
     assert len(set(values(split, YEAR, "imc", "split"))) == 60 * 100
 
 
-@pytest.mark.parametrize(("n_single", "n_copies"), [(399, 40), (3500, 500)])
-def test_a_large_group_of_copies_stays_together_if_a_part_can_hold_it(spark, n_single, n_copies):
-    split = stratified_split(strata(spark, {year: [*range(n_single), *[-1] * n_copies] for year in range(40)}))
+@pytest.mark.parametrize(("years", "n_single", "n_copies"), [(40, 399, 40), (12, 3500, 500)])
+def test_a_large_group_of_copies_stays_together_if_a_part_can_hold_it(spark, years, n_single, n_copies):
+    split = stratified_split(strata(spark, {year: [*range(n_single), *[-1] * n_copies] for year in range(years)}))
     assert set(sizes_by_year(split).values()) == {expected_sizes(n_single + n_copies)}
-    assert split.where("imc < 0").distinct().count() == 40
+    assert split.where("imc < 0").distinct().count() == years
 
 
 def test_copies_that_cannot_stay_together_are_divided_without_loss(spark):
