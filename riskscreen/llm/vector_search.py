@@ -30,7 +30,8 @@ WIDEST_STRIP = 1024
 VALUES_PER_GATHER = 1_000_000
 # Bounds are widened by this share of the largest possible score, far more than rounding can take away.
 ROUNDING_MARGIN = 1e-9
-LARGEST_SCORE = {"bigint": 9.2e18, "double": 1e290}
+LARGEST_LONG = 2**63 - 1
+LARGEST_SQUARED_LENGTH = 1e290
 
 
 class _Rotated(NamedTuple):
@@ -58,9 +59,18 @@ def _singular_basis(values: np.ndarray) -> tuple[np.ndarray, int]:
     return basis, int(np.searchsorted(np.cumsum(energy), HEAD_ENERGY * energy.sum())) + 1
 
 
+def _row_products(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The inner products of corresponding rows. Integer ones stop at the largest long instead of wrapping around."""
+    real = np.einsum("ij,ij->i", first, second, dtype=np.float64)
+    if first.dtype == real.dtype:
+        return real
+    limit = np.where(real > 0, LARGEST_LONG, -LARGEST_LONG)
+    return np.where(np.abs(real) < (1 - ROUNDING_MARGIN) * LARGEST_LONG, np.einsum("ij,ij->i", first, second), limit)
+
+
 def _exact_scores(queries: np.ndarray, items: np.ndarray, query_at: np.ndarray, item_at: np.ndarray) -> np.ndarray:
     parts = np.array_split(np.arange(len(query_at)), len(query_at) * items.shape[1] // VALUES_PER_GATHER + 1)
-    return np.concatenate([np.einsum("ij,ij->i", queries[query_at[part]], items[item_at[part]]) for part in parts])
+    return np.concatenate([_row_products(queries[query_at[part]], items[item_at[part]]) for part in parts])
 
 
 def _scan(queries: _Rotated, items: _Rotated, k: int, skip_own_id: bool) -> tuple[np.ndarray, ...]:
@@ -107,7 +117,7 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str, score_type: str) -> t
         column(id_col).cast("bigint").alias("id"), column(vector_col).cast(f"array<{score_type}>").alias("vector")
     )
     squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    valid = vectors.where(F.col("id").isNotNull() & (squared_length < LARGEST_SCORE[score_type]))
+    valid = vectors.where(F.col("id").isNotNull() & (squared_length < LARGEST_SQUARED_LENGTH))
     stored = materialize(valid.groupBy("id").agg(F.max("vector").alias("vector")), "vectors")
     count, width = stored.agg(F.count("*"), F.max(F.size("vector"))).first()
     return stored, count, width or 1
@@ -133,10 +143,10 @@ def top_k_inner_products(
     Scores are exact longs if both sides hold integers, and doubles otherwise. With ``skip_own_id`` a query
     does not find the item that has its id. A task holds about ``block_values`` components of each side.
 
-    A row takes no part if its id or vector is null, if a component is null or not finite, or if its
-    product with itself does not fit the score's type. Shorter and empty vectors are padded with zeros.
-    Rows that share an id count once, with their greatest vector. Other columns are ignored, and an empty
-    side gives no rows.
+    A row takes no part if its id or vector is null, if a component is null or not finite, or if its length
+    exceeds 1e145. Integer scores too large for a long stop at its limit. Shorter and empty vectors are padded
+    with zeros. Rows that share an id count once, with their greatest vector. Other columns are ignored, and
+    an empty side gives no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

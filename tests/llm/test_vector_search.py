@@ -68,3 +68,10 @@ def test_query_floors_components_and_skips_broken_vectors(spark, tmp_path):
     rows = [(0, [1.0, -0.001]), (1, [0.5, 0.5]), (2, [float("nan"), 1.0]), (3, [float("-inf"), 1.0]), (50, [None, 1.0])]
     frame(spark, rows, "vec_id bigint, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
     assert queries.nearest_embeddings(spark, str(tmp_path)).collect() == [(0, 1, 1, 256 * 128 - 128)]
+
+
+def test_huge_vectors_take_part_and_scores_stop_at_the_largest_long(spark, tmp_path):
+    rows = [(0, [2.0**40, 0.0]), (1, [1.0, 0.0]), (2, [1e30, 0.0]), (3, [-(2.0**40), 0.0])]
+    frame(spark, rows, REAL).write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = [row[2:] for row in sorted(queries.nearest_embeddings(spark, str(tmp_path)).collect())]
+    assert found == [(2, 2**63 - 1), (1, 2**56), (3, 1 - 2**63)]
