@@ -56,7 +56,9 @@ def keep_documents(docs: DataFrame, keys: DataFrame, id_col: str, text_col: str)
     Among rows that repeat a key, the other columns decide which one stays.
     """
     tie_break = F.to_json(wrapped(docs, text_col)).alias("tie_break")
-    keyed = docs.select(document_key(id_col, text_col), wrapped(docs), tie_break)
+    # With the very same type on both sides, the join can use the partitions that the grouping has made.
+    key = document_key(id_col, text_col).cast(keys.schema["key"].dataType).alias("key")
+    keyed = docs.select(key, wrapped(docs), tie_break)
     once = keyed.groupBy("key").agg(F.min_by("row", "tie_break").alias("row"))
     return once.join(keys.select("key").distinct(), "key").select("row.*")
 
