@@ -14,7 +14,7 @@ SLICE_BYTES = 2 << 20
 class Words(NamedTuple):
     """The words of text ``i`` are ``vocabulary[code]`` for the ``codes`` from ``bounds[i]`` to ``bounds[i + 1]``."""
 
-    vocabulary: list[str]
+    vocabulary: pa.Array
     codes: np.ndarray
     bounds: np.ndarray
 
@@ -38,8 +38,8 @@ def split_words(texts: pa.Array) -> Words:
     parts = lists.flatten()
     is_word = pc.binary_length(parts).to_numpy() > 0
     encoded = parts.dictionary_encode()
-    vocabulary = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-    return Words(vocabulary, encoded.indices.to_numpy()[is_word], running_bounds(is_word)[lists.offsets.to_numpy()])
+    bounds = running_bounds(is_word)[lists.offsets.to_numpy()]
+    return Words(encoded.dictionary, encoded.indices.to_numpy()[is_word], bounds)
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -43,7 +43,8 @@ def _shingle_sets(batch: pa.Array, spec: Similarity) -> Iterator[np.ndarray]:
     factors = np.random.default_rng(spec.seed).integers(0, 2**64, spec.shingle_words, np.uint64) | 1
     for texts in slices(batch):
         words = split_words(pc.ascii_lower(texts))
-        hashes = np.fromiter((xxhash.xxh3_64_intdigest(word.encode()) for word in words.vocabulary), np.uint64)
+        spellings = words.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)
         for start, stop in pairwise(words.bounds.tolist()):
             own = hashes[words.codes[start:stop]]
             if start == stop:

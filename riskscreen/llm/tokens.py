@@ -2,7 +2,7 @@
 
 import os
 from collections.abc import Iterator
-from itertools import batched, pairwise
+from itertools import batched, chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -15,8 +15,7 @@ from riskscreen.llm.batches import flat_bytes, slices, split_words
 from riskscreen.llm.frames import column, text_or_empty
 
 ID_TYPE = np.dtype("<u4")
-CACHE_BYTES = 128 << 20
-CACHE_ENTRY_BYTES = 120
+MEMORY_BYTES = 32 << 20
 SLICE_BYTES = 8 << 20
 WORDS_PER_CALL = 64
 WORD_SEPARATOR = "~"
@@ -41,8 +40,7 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._separator = _encode(self._tokenizer, WORD_SEPARATOR)
-        self._known: dict[str, bytes] = {}
-        self._size = 0
+        self._memory = pa.array([], pa.string()), pa.array([], pa.large_binary())
 
     def whole(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text."""
@@ -50,15 +48,16 @@ class _Encoder:
 
     def by_word(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text, joined from those of its words."""
-        if self._size > CACHE_BYTES:
-            self._known, self._size = {}, 0
+        known_words, known_ids = self._memory
+        if known_words.nbytes + known_ids.nbytes > MEMORY_BYTES:
+            known_words, known_ids = known_words[:0], known_ids[:0]
         words = split_words(texts)
-        for new in batched([word for word in words.vocabulary if word not in self._known], WORDS_PER_CALL):
-            encoded = self._encode_words(new)
-            self._known.update(zip(new, encoded))
-            self._size += CACHE_ENTRY_BYTES * len(new) + sum(map(len, new)) + sum(map(len, encoded))
-        by_code = pa.array([self._known[word] for word in words.vocabulary], pa.large_binary())
-        data, word_bounds = flat_bytes(by_code.take(words.codes))
+        merged = pa.concat_arrays([known_words, words.vocabulary.cast(known_words.type)]).dictionary_encode()
+        new = batched(merged.dictionary[len(known_words) :].to_numpy(zero_copy_only=False), WORDS_PER_CALL)
+        ids = pa.concat_arrays([known_ids, pa.array(chain.from_iterable(map(self._encode_words, new)), known_ids.type)])
+        self._memory = merged.dictionary, ids
+
+        data, word_bounds = flat_bytes(ids.take(merged.indices[len(known_words) :]).take(words.codes))
         return [data[start:stop].view(ID_TYPE) for start, stop in pairwise(word_bounds[words.bounds])]
 
     def _encode_words(self, words: tuple[str, ...]) -> list[bytes]:
@@ -112,6 +111,7 @@ def token_pieces(
                 done += len(texts)
                 columns = [batch["id"].take(rows), pa.array(numbers, pa.int32()), pa.array(pieces, pa.binary())]
                 yield pa.record_batch(columns, ["id", "piece", "ids"])
+                pa.default_memory_pool().release_unused()
 
     texts = docs.select(column(id_col).alias("id"), text_or_empty(text_col).alias("text"))
     return texts.mapInArrow(cut, f"id {dict(texts.dtypes)['id']}, piece int, ids binary").select(

@@ -2,13 +2,15 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from riskscreen.errors import InvalidDataError
-from riskscreen.llm import queries
+from riskscreen.llm import queries, tokens
 from riskscreen.llm.packing import BestFit, assemble_sequences, pack_best_fit
 from riskscreen.llm.tokens import token_pieces, tokenizer_file
 from tests.llm.support import bag, frame, keeps_clashes, stored_rows, with_clashes
@@ -92,3 +94,10 @@ def test_query_packs_all_documents_near_the_lower_bound(spark, larger_sample_dir
     rows = queries.packed_documents(spark, larger_sample_dir).collect()
     assert sorted(row[:5] for row in rows) == sorted(expected)
     assert count_gapless_sequences(rows, 4096) <= math.ceil(sum(row.length for row in rows) / 4096) + 1
+
+
+def test_forgetting_words_changes_no_ids(monkeypatch):
+    monkeypatch.setattr(tokens, "MEMORY_BYTES", 100)
+    encoder = tokens._Encoder(Path(tokenizer_file(queries.VOCABULARY)).read_text("utf-8"))
+    for texts in (pa.array([text or "", "twice"]) for _, text in ODD_TEXTS * 2):
+        assert [ids.tolist() for ids in encoder.by_word(texts)] == [ids.tolist() for ids in encoder.whole(texts)]
