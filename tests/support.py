@@ -115,12 +115,11 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
 
 
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
-    """The column names and rows of DuckDB SQL over the standard tables in a folder."""
+    """The column names and rows of DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             source = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{source}'")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{source}'")
         cursor = connection.execute(sql)
         return [column[0] for column in cursor.description], cursor.fetchall()
 
