@@ -4,6 +4,10 @@ Bytes are embedded, filters of several widths slide over them, each filter keeps
 and a softmax layer turns those into class probabilities (Kim, "Convolutional Neural Networks for Sentence
 Classification", 2014). Narrow filters are stored as masked wide ones, so all run in one matrix product.
 
+A softmax is confident even about bytes like none that it has learned from. Every training batch therefore
+holds some noise, whose target is that all classes are equally likely (Hendrycks et al., "Deep Anomaly
+Detection with Outlier Exposure", 2019). All bytes that no training text has share one embedding.
+
 A batch of windows is indexed (position, window), which makes pooling a maximum over contiguous rows.
 """
 
@@ -14,6 +18,8 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 PADDING = 256
+# UTF-8 never uses this byte, so it can stand for every byte that training has not seen.
+UNSEEN = 255
 WINDOW_BYTES = 128
 FILTER_WIDTHS = (2, 3, 5)
 FILTERS_PER_WIDTH = 16
@@ -25,6 +31,10 @@ SHORTEST_CROP = 8
 LEARNING_RATE = 0.02
 ADAM_DECAYS = (0.9, 0.99)
 
+NOISE = -1
+NOISE_WINDOWS = 8
+NOISE_ALPHABET = 12
+
 
 def cut_windows(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A batch of windows over ``data``, each padded after its ``lengths`` bytes."""
@@ -66,7 +76,8 @@ class ByteNetwork(NamedTuple):
         hidden = np.maximum(responses.max(axis=0) + self.filter_bias, 0)
 
         d_logits = softmax(hidden @ self.output + self.output_bias)
-        d_logits[np.arange(len(labels)), labels] -= 1
+        classes = np.arange(len(self.output_bias))
+        d_logits -= np.where(labels[:, None] == NOISE, 1 / len(classes), labels[:, None] == classes)
         d_logits /= len(labels)
         d_hidden = d_logits @ self.output.T * (hidden > 0)
         d_filters = np.einsum("wfp,wf->pf", patches[best], d_hidden)
@@ -93,18 +104,26 @@ def untrained(n_classes: int, filters_per_width: int, random: np.random.Generato
     return ByteNetwork(*(part.astype(np.float32) for part in weights))
 
 
+def _noise_windows(random: np.random.Generator) -> np.ndarray:
+    """Windows of random bytes. Each has a small alphabet of its own, as a text in an unknown script would."""
+    alphabets = random.integers(PADDING, size=(NOISE_ALPHABET, NOISE_WINDOWS), dtype=np.int16)
+    return np.take_along_axis(alphabets, random.integers(NOISE_ALPHABET, size=(WINDOW_BYTES, NOISE_WINDOWS)), axis=0)
+
+
 def train(texts: Sequence[bytes], labels: np.ndarray, steps: int, filters_per_width: int, seed: int) -> ByteNetwork:
     """Fit by Adam on random crops, drawing all classes equally often. Short crops teach it short texts."""
     random = np.random.default_rng(seed)
     network, mask = untrained(labels.max() + 1, filters_per_width, random), _filter_mask(filters_per_width)
     data, sizes = np.frombuffer(b"".join(texts), np.uint8), np.array([len(text) for text in texts])
     begins, chances = np.cumsum(sizes) - sizes, 1 / np.bincount(labels)[labels]
+    stand_ins = np.where(np.bincount(data, minlength=PADDING), np.arange(PADDING), UNSEEN)
     moments = [(np.zeros_like(part), np.zeros_like(part)) for part in network]
 
     for step, rows in enumerate(random.choice(len(texts), (steps, BATCH_WINDOWS), p=chances / chances.sum()), 1):
         lengths = np.minimum(sizes[rows], random.integers(SHORTEST_CROP, WINDOW_BYTES + 1, len(rows)))
         starts = begins[rows] + random.integers(sizes[rows] - lengths + 1)
-        gradients = network.gradients(cut_windows(data, starts, lengths), labels[rows])
+        windows = np.hstack([cut_windows(data, starts, lengths), stand_ins[_noise_windows(random)]])
+        gradients = network.gradients(windows, np.append(labels[rows], [NOISE] * NOISE_WINDOWS))
         gradients = gradients._replace(filters=gradients.filters * mask)
 
         fast, slow = ADAM_DECAYS
@@ -113,4 +132,5 @@ def train(texts: Sequence[bytes], labels: np.ndarray, steps: int, filters_per_wi
             mean += (1 - fast) * (gradient - mean)
             square += (1 - slow) * (gradient**2 - square)
             part -= rate * mean / (np.sqrt(square) + 1e-8)
+    network.embedding[:PADDING] = network.embedding[stand_ins]
     return network

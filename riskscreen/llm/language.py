@@ -19,7 +19,7 @@ from riskscreen.llm.frames import column, text_or_empty
 from riskscreen.operators.relational import collect_small, local_table
 
 UNDETERMINED = "und"
-MIN_SCORE = 0.5
+MIN_CONFIDENCE = 0.5
 LETTER = r"\p{L}"
 # Neighbouring windows overlap just enough for the widest filter to see every position.
 WINDOW_STRIDE = WINDOW_BYTES - REACH + 1
@@ -47,12 +47,16 @@ class LanguageModel:
     languages: tuple[str, ...] = ()
     network: ByteNetwork | None = None
 
-    def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's language and its probability, from the windows' logits averaged by their bytes."""
-        languages, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+    def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's language, score and confidence, all from its windows' probabilities, weighted by their bytes.
+
+        The score is the mean probability of the leading language. The confidence is that of each window's own
+        best language, so it stays high in a text that moves between known languages.
+        """
+        languages, (scores, confidences) = np.full(len(texts), UNDETERMINED, object), np.zeros((2, len(texts)))
         readable = np.flatnonzero([any(map(str.isalpha, text)) for text in texts.to_pylist()])
         if not self.languages or not len(readable):
-            return languages, scores
+            return languages, scores, confidences
 
         data, bounds = flat_bytes(texts)
         counts = -(-np.diff(bounds)[readable] // WINDOW_STRIDE)
@@ -62,20 +66,22 @@ class LanguageModel:
         batches = (slice(at, at + BATCH_WINDOWS) for at in range(0, len(starts), BATCH_WINDOWS))
         logits = np.vstack([self.network.logits(cut_windows(data, starts[at], lengths[at])) for at in batches])
 
-        weights = lengths[:, None]
-        probabilities = softmax(np.add.reduceat(logits * weights, firsts) / np.add.reduceat(weights, firsts))
-        languages[readable] = np.array(self.languages, object)[probabilities.argmax(axis=1)]
-        scores[readable] = probabilities.max(axis=1)
-        return languages, scores
+        votes, n_bytes = softmax(logits) * lengths[:, None], np.add.reduceat(lengths, firsts)
+        shares = np.add.reduceat(votes, firsts) / n_bytes[:, None]
+        languages[readable] = np.array(self.languages, object)[shares.argmax(axis=1)]
+        scores[readable] = shares.max(axis=1)
+        confidences[readable] = np.add.reduceat(votes.max(axis=1), firsts) / n_bytes
+        return languages, scores, confidences
 
     def prediction(self, text_col: str) -> Column:
-        """The struct ``(lang_pred, score)`` of a text column."""
+        """The struct ``(lang_pred, score, confidence)`` of a text column."""
 
-        @F.arrow_udf("lang_pred string, score double")
+        @F.arrow_udf("lang_pred string, score double, confidence double")
         def predict_language(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for batch in batches:
-                languages, scores = map(np.concatenate, zip(*map(self.predict, slices(batch))))
-                yield pa.StructArray.from_arrays([pa.array(languages, pa.string()), scores], ["lang_pred", "score"])
+                languages, *numbers = map(np.concatenate, zip(*map(self.predict, slices(batch))))
+                fields = [pa.array(languages, pa.string()), *numbers]
+                yield pa.StructArray.from_arrays(fields, ["lang_pred", "score", "confidence"])
 
         return predict_language(text_or_empty(text_col))
 
@@ -114,7 +120,7 @@ def fit_language_model(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and its probability ``score``, judged from the whole text and from nothing else.
+    """Add ``lang_pred``, the language of most of the text, and its share ``score``, judged from the whole text alone.
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if the model knows no
     language. Tied languages go to the first by code point. Every row is kept as it is, repeated or not, except
@@ -125,13 +131,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, text_col: str = "text", min_score: float = MIN_SCORE
+    docs: DataFrame, model: LanguageModel, text_col: str = "text", min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
-    """The unchanged rows whose text is in one of the model's languages with at least ``min_score``.
+    """The unchanged rows whose windows are in the model's languages with a mean probability above ``min_confidence``.
 
-    Texts that are null or have no letter go. A model that knows no language rejects only those.
+    A text that mixes known languages stays. Texts that are null or have no letter go, and so do those of which
+    the network is unsure, such as unknown scripts. With fewer than three languages the best one always has a
+    probability of a half or more, so only a higher ``min_confidence`` rejects any text that has letters.
     """
     if not model.languages:
         return docs.where(column(text_col).rlike(LETTER))
     prediction = model.prediction(text_col)
-    return docs.where((prediction["lang_pred"] != UNDETERMINED) & (prediction["score"] >= min_score))
+    return docs.where((prediction["lang_pred"] != UNDETERMINED) & (prediction["confidence"] > min_confidence))

@@ -60,13 +60,30 @@ def test_the_whole_text_decides(spark, model):
     assert physical_plan(predicted).count("ArrowEvalPython") == 1
 
 
+def test_a_mixed_text_is_named_after_its_largest_part_and_kept(spark, model):
+    chance = random.Random(20)
+    # Each Cyrillic word has about twice the bytes of the others, so the shares are 0.40, 0.30 and 0.30.
+    docs = frame(spark, [(1, " ".join([prose(chance, "ka", 400), prose(chance, "ak", 300), prose(chance, "ру", 160)]))])
+    (row,) = identify_languages(docs, model).collect()
+    assert (row.lang_pred, row.score) == ("ka", pytest.approx(0.4, abs=0.03))
+    assert keep_identified(docs, model).count() == 1
+
+
+def test_texts_in_unknown_scripts_are_rejected_and_the_sample_corpus_is_kept(spark, larger_sample_dir):
+    docs = queries.read_corpus_table(spark, larger_sample_dir, "documents")
+    sentences = ["这是一个简单的句子。", "Это простое предложение. ", "Αυτή είναι μια πρόταση. ", "هذه جملة بسيطة. "]
+    model = fit_language_model(docs)
+    assert keep_identified(frame(spark, enumerate(20 * sentence for sentence in sentences)), model).isEmpty()
+    assert keep_identified(docs, model).count() >= 0.995 * docs.count()
+
+
 def test_odd_rows(spark, model):
     rows = [(1, None), (2, ""), (3, "12 ² ... 😀"), (None, "katomi tomika"), (None, "katomi tomika")]
     docs = with_clashes(frame(spark, rows), "score", "lang_pred")
     predicted = identify_languages(docs, model).collect()
     assert [(row.lang_pred, round(row.score)) for row in predicted] == [("und", 0)] * 3 + [("ka", 1)] * 2
     assert keeps_clashes(predicted) and keep_identified(docs, model).collect() == docs.collect()[3:]
-    assert keep_identified(docs, model, min_score=1.1).isEmpty()
+    assert keep_identified(docs, model, min_confidence=1.1).isEmpty()
     assert identify_languages(frame(spark, []), model).isEmpty()
 
 
