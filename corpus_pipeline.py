@@ -16,7 +16,7 @@ from riskscreen.session import materialize
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents whose text is in a language learned from the ``lang`` labels of ``docs``.
+    """Keep the documents whose text is in one or several of the languages learned from the ``lang`` labels of ``docs``.
 
     Texts that are null or have no letter go. A null label does not count against a row, and repeats all stay.
     """
