@@ -71,12 +71,14 @@ def pack_best_fit(
 ) -> DataFrame:
     """Add ``sequence_id`` and ``offset``, the piece's place in a sequence that is filled from 0 without gaps.
 
-    Every row is placed, repeated ones too, and a null length counts as 0. Pieces of equal length are placed
-    in any order. Columns named like the two new ones are replaced, and an empty table stays empty.
+    Every row is placed, repeated ones too, and a null length counts as 0. Pieces of equal length are placed in
+    the order in which they were read. Columns named like the new ones are replaced, and an empty table stays empty.
     Raises ``InvalidDataError`` if a length is negative or exceeds ``capacity``.
     """
     length = F.zeroifnull(column(length_col)).alias("length")
-    stored = materialize(pieces.select(wrapped(pieces, "sequence_id", "offset"), length), "pieces")
+    # Stored numbers break the ties, so a task that runs again after an executor's loss places every piece as before.
+    number = F.monotonically_increasing_id().alias("number")
+    stored = materialize(pieces.select(wrapped(pieces, "sequence_id", "offset"), length, number), "pieces")
     n_pieces, n_unfit = stored.agg(F.count("*"), F.count_if(~F.col("length").between(0, capacity))).first()
     if n_unfit:
         raise InvalidDataError(f"{n_unfit} pieces do not fit a sequence of {capacity} tokens")
@@ -87,10 +89,10 @@ def pack_best_fit(
             places = np.array([sequences.place(size) for size in batch["length"].to_pylist()], np.int64)
             yield pa.record_batch([batch["row"], places[:, 0], places[:, 1]], ["row", "sequence", "offset"])
 
-    shards = stored.repartition(max(1, math.ceil(n_pieces / shard_pieces))).sortWithinPartitions(F.desc("length"))
+    shards = stored.repartition(max(1, math.ceil(n_pieces / shard_pieces)))
     schema = StructType([stored.schema["row"], StructField("sequence", LongType()), StructField("offset", LongType())])
     first_id = F.shiftleft(F.spark_partition_id().cast("bigint"), SHARD_SHIFT)
-    placed = shards.mapInArrow(place, schema)
+    placed = shards.sortWithinPartitions(F.desc("length"), "number").mapInArrow(place, schema)
     return placed.select("row.*", (first_id + F.col("sequence")).alias("sequence_id"), "offset")
 
 

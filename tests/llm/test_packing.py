@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from riskscreen.errors import InvalidDataError
 from riskscreen.llm import queries, tokens
-from riskscreen.llm.packing import BestFit, assemble_sequences, pack_best_fit
+from riskscreen.llm.packing import SHARD_SHIFT, BestFit, assemble_sequences, pack_best_fit
 from riskscreen.llm.tokens import token_pieces, tokenizer_file
 from tests.llm.support import bag, frame, keeps_clashes, stored_rows, with_clashes
 
@@ -79,6 +79,14 @@ def test_sharding_costs_about_one_sequence_per_shard(spark):
     assert count_gapless_sequences(rows, 512) <= math.ceil(sum(lengths) / 512) + 4
 
 
+def test_ties_are_placed_in_reading_order_however_the_shuffle_delivers_them(spark):
+    pieces = spark.range(0, 600, numPartitions=7).selectExpr("id", "5 AS length")
+    shards = defaultdict(list)
+    for row in pack_best_fit(pieces, 10, shard_pieces=200).orderBy("sequence_id", "offset").collect():
+        shards[row.sequence_id >> SHARD_SHIFT].append(row.id)
+    assert len(shards) == 3 and all(ids == sorted(ids) for ids in shards.values())
+
+
 def test_odd_pieces(spark):
     pieces = with_clashes(frame(spark, zip([None, 0, 4, 4, 4, 8]), "length int"), "sequence_id", "OFFSET")
     rows = pack_best_fit(pieces, 8).collect()
