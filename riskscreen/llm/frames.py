@@ -8,9 +8,12 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskscreen.operators.relational import local_table
 from riskscreen.session import temporary_folder
 
 SALTS = 4096
+HOT_KEYS = 10_000
+LANE_ROWS = 1024
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -74,6 +77,32 @@ def with_group_values(rows: DataFrame, keys: Sequence[str], spread_by: str, *agg
     return salted.join(groups.withColumn("salt", F.explode("salt")), [*keys, "salt"]).drop("salt")
 
 
+class HotKeys:
+    """The most frequent values of a join key, so that joins can split each of them into lanes of ``LANE_ROWS`` rows.
+
+    ``counts`` has ``keys`` and their ``count``. Only the hashes of the ``HOT_KEYS`` most frequent are broadcast.
+    Any other key has less than one in ``HOT_KEYS`` of the rows, and is joined in a single lane.
+    """
+
+    def __init__(self, counts: DataFrame, *keys: str):
+        self._keys = keys
+        lanes = F.least(F.ceil(F.col("count") / LANE_ROWS), F.lit(SALTS)).alias("lanes")
+        hot = counts.where(F.col("count") > LANE_ROWS).select(F.xxhash64(*keys).alias("hot_key"), "count", lanes)
+        records = (row.asDict() for row in hot.orderBy(F.desc("count")).take(HOT_KEYS))
+        self._lanes = F.broadcast(local_table(counts.sparkSession, records, "hot_key bigint, lanes int"))
+
+    def join(self, rows: DataFrame, values: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
+        """An inner or left join on the keys. ``rows`` pick a lane by ``spread_by``, and ``values`` go to every lane."""
+        lanes = F.coalesce("lanes", F.lit(1))
+        dealt = self._with_lane(rows, F.pmod(F.hash(spread_by), lanes))
+        copied = self._with_lane(values, F.explode(F.sequence(F.lit(0), lanes - 1)))
+        return dealt.join(copied, [*self._keys, "lane"], how).drop("lane")
+
+    def _with_lane(self, rows: DataFrame, lane: Column) -> DataFrame:
+        marked = rows.withColumn("hot_key", F.xxhash64(*self._keys)).join(self._lanes, "hot_key", "left")
+        return marked.withColumn("lane", lane).drop("hot_key", "lanes")
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
     """A function that cuts lineage by writing a table to shared storage, for the length of a ``with`` block."""

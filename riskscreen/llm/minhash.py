@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -123,8 +124,10 @@ def are_similar(first: Column, second: Column, spec: Similarity) -> Column:
 
     @F.arrow_udf("boolean")
     def confirm(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        # A join delivers the pairs of one text in a row, so its set is still at hand.
+        recent = lru_cache(maxsize=2)(shingles)
         for pairs in batches:
-            yield pa.array([similar(shingles(a.as_py()), shingles(b.as_py())) for a, b in zip(*pairs)], pa.bool_())
+            yield pa.array([similar(recent(a.as_py()), recent(b.as_py())) for a, b in zip(*pairs)], pa.bool_())
 
     # Marked so that the optimizer leaves it above the joins that bring the two texts together.
     return confirm.asNondeterministic()(first, second)

@@ -10,7 +10,8 @@
    passage drop out before that, by a count of how many of their shingles any other component has.
 
 Sizes, counts and bitmaps are exact bounds, and no bucket is capped or skipped. Every link between members
-of a bucket is therefore found, although their pairs are never written out.
+of a bucket is therefore found, although their pairs are never written out. Joins on a half key, bucket,
+leader, shingle or set split the frequent ones over many tasks.
 """
 
 from bisect import bisect_left, bisect_right
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from riskscreen.llm.components import connected_components
 from riskscreen.llm.frames import (
+    HotKeys,
     Store,
     document_key,
     keep_documents,
@@ -38,14 +40,20 @@ DISTANT_SIDE = -1
 RESULT_COLUMNS = ("n_shingles", "component_id", "kept")
 
 
+def _join_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """Rows of nodes with the values of their group in ``groups``, a stored table that has each group's ``count``."""
+    return HotKeys(groups, key).join(rows, groups.drop("count"), "node")
+
+
 def _followers(nodes: DataFrame, store: Store) -> DataFrame:
     """Each ``node`` with every other node that is the ``leader`` of one of its buckets.
 
     A half key that no other node has cannot be part of a shared table key, so only the others are paired.
     """
     halves = nodes.select("node", F.explode("halves").alias("half"))
-    shared = store(halves.groupBy("half").count().where("count > 1").select("half"))
-    collections = halves.join(shared, "half").groupBy("node").agg(F.sort_array(F.collect_list("half")).alias("halves"))
+    shared = store(halves.groupBy("half").count().where("count > 1"))
+    in_order = F.sort_array(F.collect_list("half")).alias("halves")
+    collections = _join_groups(halves, shared, "half").groupBy("node").agg(in_order)
 
     firsts = collections.select("node", "halves", F.posexplode("halves").alias("place", "first"))
     seconds = F.slice("halves", F.col("place") + 2, F.size("halves"))
@@ -53,18 +61,19 @@ def _followers(nodes: DataFrame, store: Store) -> DataFrame:
     keys = firsts.select("node", F.explode(table_keys).alias("bucket"))
 
     # Near copies meet in most tables. Of the buckets with the very same members, one is enough.
-    members = F.min("node").alias("leader"), F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("members")
-    crowded = keys.groupBy("bucket").agg(*members).where("size > 1")
-    distinct = store(crowded.groupBy("leader", "size", "members").agg(F.min("bucket").alias("bucket")))
-    return store(keys.join(distinct, "bucket").where("node != leader").select("node", "leader").distinct())
+    members = F.min("node").alias("leader"), F.count("*").alias("count"), F.bit_xor(F.xxhash64("node")).alias("members")
+    crowded = keys.groupBy("bucket").agg(*members).where("count > 1")
+    distinct = store(crowded.groupBy("leader", "count", "members").agg(F.min("bucket").alias("bucket")))
+    return store(_join_groups(keys, distinct, "bucket").where("node != leader").select("node", "leader").distinct())
 
 
 def _confirmed(pairs: DataFrame, candidates: DataFrame, spec: Similarity) -> DataFrame:
-    """The ``(node, parent)`` pairs whose texts are linked."""
-    parents = candidates.selectExpr("node AS parent", "text AS parent_text")
-    # Pairs fetch their parent's text first and then move to their own node, which spreads a large family.
-    with_texts = pairs.join(parents, "parent").join(candidates.select("node", "text"), "node")
-    checked = with_texts.withColumn("linked", are_similar(F.col("text"), F.col("parent_text"), spec))
+    """Those of the stored ``(node, parent)`` pairs whose texts are linked."""
+    with_texts = pairs
+    for end, other_end in (("node", "parent"), ("parent", "node")):
+        texts = candidates.select(F.col("node").alias(end), F.col("text").alias(f"{end}_text"))
+        with_texts = HotKeys(pairs.groupBy(end).count(), end).join(with_texts, texts, other_end)
+    checked = with_texts.withColumn("linked", are_similar(F.col("node_text"), F.col("parent_text"), spec))
     return checked.where("linked").select("node", "parent")
 
 
@@ -78,13 +87,16 @@ def _thinned(members: DataFrame, candidates: DataFrame, spec: Similarity, store:
     A node's private shingles are those that no other component has. Too many of them rule out any new link.
     Somewhat fewer still rule out links among the nodes that have as many, which then form one side.
     """
-    spans_components = (F.min("component") < F.max("component")).alias("mixed")
-    unsettled = members.join(store(members.groupBy("leader").agg(spans_components).where("mixed")), "leader")
+
+    def in_several_components(rows: DataFrame, key: str) -> DataFrame:
+        totals = (F.min("component") < F.max("component")).alias("mixed"), F.count("*").alias("count")
+        return _join_groups(rows, store(rows.groupBy(key).agg(*totals).where("mixed").drop("mixed")), key)
+
+    unsettled = in_several_components(members, "leader")
     texts = unsettled.select("node", "component").distinct().join(candidates, "node")
     sets = store(texts.select("node", "component", "size", shingle_hashes(F.col("text"), spec).alias("shingle")))
     shingles = sets.withColumn("shingle", F.explode("shingle"))
-    public = store(shingles.groupBy("shingle").agg(spans_components).where("mixed"))
-    counts = shingles.join(public, "shingle").groupBy("node", "size").count()
+    counts = in_several_components(shingles, "shingle").groupBy("node", "size").count()
 
     percent = spec.min_percent
     hopeful = unsettled.join(counts.where(f"100 * count >= {percent} * size"), "node")
@@ -105,8 +117,9 @@ def _tiles(members: DataFrame, candidates: DataFrame, block_nodes: int, store: S
         largest["side"].alias("main"),
         F.ceil(largest["count"] / block_nodes).alias("main_blocks"),
         F.ceil((total - largest["count"]) / block_nodes).alias("other_blocks"),
+        total.alias("count"),
     )
-    mixed = members.join(store(layouts.where("other_blocks > 0")), "leader")
+    mixed = _join_groups(members, store(layouts.where("other_blocks > 0")), "leader")
 
     is_main, draw, n_other = F.col("side") == F.col("main"), F.xxhash64("leader", "node"), F.col("other_blocks")
     block = F.when(is_main, n_other + F.pmod(draw, "main_blocks")).otherwise(F.pmod(draw, n_other))
@@ -165,7 +178,7 @@ def _link(texts: DataFrame, nodes: DataFrame, spec: Similarity, block_nodes: int
 
     members = _thinned(store(_with_component(followers, stars)), candidates, spec, store)
     pairs = _screened_pairs(_tiles(members, candidates, block_nodes, store), spec)
-    across = store(_confirmed(pairs.distinct(), candidates, spec))
+    across = store(_confirmed(store(pairs.distinct()), candidates, spec))
     return connected_components(stars.unionByName(across), store)
 
 
@@ -182,11 +195,11 @@ def _grouped(docs: DataFrame, row: Column, id_col: str, text_col: str, spec: Sim
         rows = store(numbered.select("key", "row", "node", "set.*"))
         worded = rows.where("size > 0")
         alike = F.min("node").alias("node"), F.min("size").alias("size"), F.any_value("halves").alias("halves")
-        nodes = store(worded.groupBy("digest").agg(least_key("key"), *alike))
+        nodes = store(worded.groupBy("digest").agg(least_key("key"), F.count("*").alias("count"), *alike))
 
         placed = _with_component(nodes.select("digest", "node", "key"), _link(texts, nodes, spec, block_nodes, store))
         firsts = with_group_values(placed, ["component"], "node", least_key("first")).select("digest", "first")
-        linked = worded.join(firsts, "digest").select("key", "row", "size", "first")
+        linked = HotKeys(nodes, "digest").join(worded, firsts, "node").select("key", "row", "size", "first")
         alone = rows.where("size = 0").selectExpr("key", "row", "size", "key AS first")
         return materialize(linked.unionByName(alone), "near-copies")
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskscreen.llm.exact_dedup import find_exact_copies
-from riskscreen.llm.frames import ascii_lower, text_or_empty
+from riskscreen.llm.frames import HotKeys, ascii_lower, text_or_empty
 from riskscreen.llm.labelled_blocks import labelled_pages
 from riskscreen.llm.language import fit_language_model, identify_languages
 from riskscreen.llm.main_text import extract_main_text, fit_block_tree
@@ -115,7 +115,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_corpus_table(spark, data_dir, "labels").groupBy("doc_id").agg(is_bad)
     shown = F.regexp_extract(F.regexp_extract("url", HOST_AND_PATH, 2), "(?<![0-9])([0-9]++)[^0-9]*+$", 1)
     pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url", shown.alias("shown"))
-    labelled = pages.join(labels.selectExpr("string(doc_id) AS shown", "is_bad"), "shown", "left")
+    often_shown = HotKeys(pages.groupBy("shown").count(), "shown")
+    labelled = often_shown.join(pages, labels.selectExpr("string(doc_id) AS shown", "is_bad"), "page_id", "left")
     return judge_urls(labelled, URL_RULES).drop("shown", "url", "is_bad")
 
 

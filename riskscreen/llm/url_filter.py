@@ -14,7 +14,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskscreen.llm.frames import Store, ascii_lower, column, scratch_tables, text_or_empty, with_group_values, wrapped
+from riskscreen.llm.frames import (
+    HotKeys,
+    Store,
+    ascii_lower,
+    column,
+    scratch_tables,
+    text_or_empty,
+    with_group_values,
+    wrapped,
+)
 from riskscreen.session import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -87,10 +96,8 @@ def _descend(paths: DataFrame, level: int, spec: TemplateSpec) -> DataFrame:
     )
 
 
-def _templates(urls: DataFrame, spec: TemplateSpec, store: Store) -> DataFrame:
-    """``template`` and ``bad_share`` for every distinct ``host`` and ``segments``."""
-    counts = [F.count("*").alias("urls"), F.count("is_bad").alias("labelled"), F.count_if("is_bad").alias("bad")]
-    paths = store(urls.groupBy("host", "segments").agg(*counts))
+def _templates(paths: DataFrame, spec: TemplateSpec, store: Store) -> DataFrame:
+    """``template`` and ``bad_share`` for every ``host`` and ``segments``, from their counts of URLs and labels."""
     overall, depth = paths.agg(F.try_divide(F.sum("bad"), F.sum("labelled")), F.max(F.size("segments"))).first()
     roots = {"template": F.lit(""), "bad_share": F.lit(overall or 0.0), "parent_labelled": F.lit(0)}
     paths = _smoothed(paths.withColumns(roots), spec)
@@ -135,11 +142,15 @@ def judge_urls(
         ascii_lower(F.regexp_extract(url, HOST_AND_PATH, 1)).alias("host"),
         F.regexp_extract(url, HOST_AND_PATH, 2).alias("path"),
     ).withColumns({"segments": _segments(F.col("path"), spec.depth), "ruled": _winning_rule(rules)})
+    counts = [F.count("*").alias("urls"), F.count("is_bad").alias("labelled"), F.count_if("is_bad").alias("bad")]
     with scratch_tables(pages.sparkSession, "url-trees") as store:
-        templates = materialize(_templates(urls, spec, store), "url-templates")
+        paths = store(urls.groupBy("host", "segments").agg(*counts))
+        common_paths = HotKeys(paths.withColumnRenamed("urls", "count"), "host", "segments")
+        templates = materialize(_templates(paths, spec, store), "url-templates")
 
     learned = F.when(F.col("bad_share") > spec.max_bad_share, BLOCK).otherwise(ALLOW)
-    # Both sides are plain scans, so adaptive execution can split the partition of a very common path.
-    judged = urls.join(templates, ["host", "segments"], "left")
+    # The partition takes part so that the repeats of one URL are spread as well.
+    salted = urls.withColumn("salt", F.hash("path", F.spark_partition_id()))
+    judged = common_paths.join(salted, templates, "salt", "left")
     judged = judged.withColumns({"rule": F.col("ruled.rule"), "verdict": F.coalesce("ruled.verdict", learned)})
     return judged.select("row.*", *RESULT_COLUMNS)

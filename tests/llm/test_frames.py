@@ -3,9 +3,9 @@ from urllib.parse import urlparse
 
 from pyspark.sql import functions as F
 
-from riskscreen.llm.frames import document_key, keep_documents, scratch_tables, with_group_values
+from riskscreen.llm.frames import HotKeys, document_key, keep_documents, scratch_tables, with_group_values
 from riskscreen.session import materialize
-from tests.llm.support import frame, physical_plan
+from tests.llm.support import bag, frame, physical_plan
 
 
 def test_keeping_documents_shuffles_each_side_once(spark):
@@ -27,6 +27,19 @@ def test_a_hot_group_gets_its_aggregate_in_many_tasks(spark):
     assert {row.n for row in per_task} == {1, 8001} and max(row["count"] for row in per_task) < 1500
 
 
+def test_a_hot_key_is_joined_in_many_tasks_and_no_row_is_lost_or_repeated(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = session.range(101_000).selectExpr("id", "if(id > 0, greatest(id - 100000, 0), NULL) AS group")
+    values = session.range(500).selectExpr("id AS group", "-id AS value")
+    hot = HotKeys(rows.groupBy("group").count(), "group")
+    for how in ("inner", "left"):
+        assert bag(hot.join(rows, values, "id", how)) == bag(rows.join(values, "group", how))
+    per_task = hot.join(rows, values, "id").withColumn("task", F.spark_partition_id()).groupBy("task").count()
+    assert max(row["count"] for row in per_task.collect()) < 25_000
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_go_afterwards(spark):
     with scratch_tables(spark, "test") as store:
         path = Path(urlparse(store(spark.range(1).coalesce(1)).inputFiles()[0]).path)

@@ -2,9 +2,10 @@ import random
 from collections import Counter
 from itertools import combinations, pairwise
 
+import pytest
 from pyspark.sql import functions as F
 
-from riskscreen.llm import near_dedup, queries
+from riskscreen.llm import frames, near_dedup, queries
 from riskscreen.llm.components import connected_components
 from riskscreen.llm.frames import scratch_tables
 from riskscreen.llm.minhash import Similarity, signature
@@ -37,7 +38,9 @@ def brute_force(rows, width):
     return Counter((doc_id, len(own), first[doc_id], doc_id == first[doc_id]) for doc_id, own in sets.items())
 
 
-def test_families_chains_and_shared_passages_match_brute_force(spark):
+@pytest.mark.parametrize("lane_rows", [frames.LANE_ROWS, 4])
+def test_families_chains_and_shared_passages_match_brute_force(spark, monkeypatch, lane_rows):
+    monkeypatch.setattr(frames, "LANE_ROWS", lane_rows)
     chance = random.Random(8)
     base, chain, passage = random_words(chance, 200), random_words(chance, 700), random_words(chance, 70)
     texts = [[word if chance.random() > 0.022 else f"x{n}" for word in base] for n in range(250)]
