@@ -2,13 +2,13 @@
 
 import itertools
 import string
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskscreen.operators.relational import local_table
 from riskscreen.session import temporary_folder
 
 SALTS = 4096
@@ -78,29 +78,28 @@ def with_group_values(rows: DataFrame, keys: Sequence[str], spread_by: str, *agg
 
 
 class HotKeys:
-    """The most frequent values of a join key, so that joins can split each of them into lanes of ``LANE_ROWS`` rows.
+    """The most frequent values of a join key, so that joins can split each into lanes of about ``LANE_ROWS`` rows.
 
-    ``counts`` has ``keys`` and their ``count``. Only the hashes of the ``HOT_KEYS`` most frequent are broadcast.
+    ``counts`` has ``keys`` and their ``count``. Only the hashes of the ``HOT_KEYS`` most frequent are collected.
     Any other key has less than one in ``HOT_KEYS`` of the rows, and is joined in a single lane.
     """
 
     def __init__(self, counts: DataFrame, *keys: str):
-        self._keys = keys
-        lanes = F.least(F.ceil(F.col("count") / LANE_ROWS), F.lit(SALTS)).alias("lanes")
-        hot = counts.where(F.col("count") > LANE_ROWS).select(F.xxhash64(*keys).alias("hot_key"), "count", lanes)
-        records = (row.asDict() for row in hot.orderBy(F.desc("count")).take(HOT_KEYS))
-        self._lanes = F.broadcast(local_table(counts.sparkSession, records, "hot_key bigint, lanes int"))
+        lanes = F.least(F.pow(2, F.ceil(F.log2(F.col("count") / LANE_ROWS))), F.lit(SALTS)).cast("int")
+        hot = counts.where(F.col("count") > LANE_ROWS).orderBy(F.desc("count"))
+        hashes_by_lanes = defaultdict(list)
+        for key_hash, n_lanes in hot.select(F.xxhash64(*keys), lanes).take(HOT_KEYS):
+            hashes_by_lanes[n_lanes].append(key_hash)
+        self._keys, self._lanes = keys, F.lit(1)
+        for n_lanes, hashes in hashes_by_lanes.items():
+            self._lanes = F.when(F.xxhash64(*keys).isin(hashes), n_lanes).otherwise(self._lanes)
 
     def join(self, rows: DataFrame, values: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
         """An inner or left join on the keys. ``rows`` pick a lane by ``spread_by``, and ``values`` go to every lane."""
-        lanes = F.coalesce("lanes", F.lit(1))
-        dealt = self._with_lane(rows, F.pmod(F.hash(spread_by), lanes))
-        copied = self._with_lane(values, F.explode(F.sequence(F.lit(0), lanes - 1)))
-        return dealt.join(copied, [*self._keys, "lane"], how).drop("lane")
-
-    def _with_lane(self, rows: DataFrame, lane: Column) -> DataFrame:
-        marked = rows.withColumn("hot_key", F.xxhash64(*self._keys)).join(self._lanes, "hot_key", "left")
-        return marked.withColumn("lane", lane).drop("hot_key", "lanes")
+        dealt = rows.withColumn("lane", F.pmod(F.hash(spread_by), self._lanes))
+        copied = values.withColumn("lane", F.explode(F.sequence(F.lit(0), self._lanes - 1)))
+        # Never a broadcast: tables of near copies compress so well that their files say little about their size.
+        return dealt.join(copied.hint("merge"), [*self._keys, "lane"], how).drop("lane")
 
 
 @contextmanager
