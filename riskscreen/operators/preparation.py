@@ -107,22 +107,48 @@ def violating_rows(raw: DataFrame) -> DataFrame:
     return finite_doubles(rows).withColumn("violations", F.array_compact(faults))
 
 
-def row_counts(raw: DataFrame, prepared: DataFrame, by: str = YEAR) -> DataFrame:
-    """Account for every raw row: the first preparation step that removes it, or ``n_final``."""
-    removed_as = (
+def _removed_as() -> Column:
+    """The first preparation step that removes a raw row; null if none does."""
+    return (
         F.when(~is_true(is_finite(RAW_IMC)), "outside")
         .when(~is_true(_can_be_coded()), "violating")
         .when(~is_true(_is_complete()), "incomplete")
     )
+
+
+def removal_audit(raw: DataFrame, by: str = YEAR) -> DataFrame:
+    """The ``count`` of raw rows per ``by`` value and ``removed_as`` step, the violating ones kept whole as ``row``.
+
+    This one pass over the raw table serves both :func:`audited_violations` and :func:`audited_counts`.
+    """
+    # Copies of a row are only counted together within a partition, so that no task has to restore them all.
+    steps = raw.select(by, _removed_as().alias("removed_as"), F.struct("*").alias("row"), F.spark_partition_id())
+    thinned = steps.withColumn("row", F.when(F.col("removed_as") == "violating", F.col("row")))
+    return thinned.groupBy(*thinned.columns).count().select(by, "removed_as", "row", "count")
+
+
+def audited_violations(audit: DataFrame) -> DataFrame:
+    """:func:`violating_rows` from a :func:`removal_audit`."""
+    copies = F.explode(F.array_repeat(F.lit(0), F.col("count").cast("int")))
+    return violating_rows(audit.where("removed_as = 'violating'").select("row", copies).select("row.*"))
+
+
+def row_counts(raw: DataFrame, prepared: DataFrame, by: str = YEAR) -> DataFrame:
+    """Account for every raw row: the first preparation step that removes it, or ``n_final``."""
+    return audited_counts(raw.groupBy(by, _removed_as().alias("removed_as")).count(), prepared, by)
+
+
+def audited_counts(audit: DataFrame, prepared: DataFrame, by: str = YEAR) -> DataFrame:
+    """:func:`row_counts` from a :func:`removal_audit`."""
+
+    def total(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
     steps = ("outside", "violating", "incomplete")
-    removals = (
-        raw.select(by, removed_as.alias("removed_as"))
-        .groupBy(by)
-        .agg(
-            F.count("*").alias("n_raw"),
-            F.count_if(F.isnull("removed_as")).alias("n_kept"),
-            *(F.count_if(F.col("removed_as") == step).alias(f"n_{step}") for step in steps),
-        )
+    removals = audit.groupBy(by).agg(
+        F.sum("count").alias("n_raw"),
+        total(F.isnull("removed_as")).alias("n_kept"),
+        *(total(F.col("removed_as") == step).alias(f"n_{step}") for step in steps),
     )
     n_final = F.coalesce("count", F.lit(0))
     return removals.join(prepared.groupBy(by).count(), by, "left").select(

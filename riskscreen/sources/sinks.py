@@ -36,6 +36,18 @@ def write_json(documents: DataFrame, path: str) -> None:
     _writer(documents, "json").save(path)
 
 
+def _folders_in_scope(path: str, column: str, scope: DataFrame) -> list[str]:
+    """The existing partition folders whose value ``scope`` has, from one listing."""
+    folders = {
+        unquote(folder.rpartition(f"/{column}=")[2]).replace(EMPTY_PARTITION_VALUE, ""): folder
+        for folder in files.glob(scope.sparkSession, f"{path}/{column}=*")
+    }
+    if not folders:
+        return []
+    value = F.col(column).cast("string")
+    return [folders[name] for (name,) in scope.where(value.isin(*folders)).select(value).distinct().collect()]
+
+
 def replace_partitions(
     rows: DataFrame,
     path: str,
@@ -48,19 +60,12 @@ def replace_partitions(
 
     ``scope`` holds every value of ``column`` that this run is responsible for. A partition in scope
     that gets no rows this time is emptied, so a year whose errors were all corrected does not keep
-    its old quarantine.
+    its old quarantine. Partitions outside the scope are never opened.
     """
     spark = rows.sparkSession
-    earlier = files.glob(spark, f"{path}/{column}=*") if scope is not None else []
+    earlier = _folders_in_scope(path, column, scope) if scope is not None else []
     witnesses = {folder: files.any_data_file(spark, folder) for folder in earlier}
     _writer(rows, file_format).option("partitionOverwriteMode", "dynamic").partitionBy(column).save(path)
-
-    untouched = {
-        unquote(folder.rpartition(f"/{column}=")[2]).replace(EMPTY_PARTITION_VALUE, ""): folder
-        for folder, witness in witnesses.items()
-        if witness and files.exists(spark, witness)
-    }
-    if untouched:
-        value = F.col(column).cast("string")
-        for (stale,) in scope.where(value.isin(*untouched)).select(value).distinct().collect():
-            _writer(rows.drop(column).limit(0), file_format).save(untouched[stale])
+    for folder, witness in witnesses.items():
+        if witness and files.exists(spark, witness):
+            _writer(rows.drop(column).limit(0), file_format).save(folder)

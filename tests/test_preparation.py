@@ -13,6 +13,7 @@ from riskscreen.operators import preparation, profiling
 from riskscreen.operators.relational import local_table
 from riskscreen.plans.prepare import ResponseStore, prepare_survey
 from riskscreen.schema import RAW_COLUMNS, TABLES, YEAR
+from riskscreen.sources import files
 from riskscreen.sources.tables import read_output, read_table
 from tests.support import NOON, json_documents, table, values
 
@@ -66,6 +67,30 @@ def test_a_rerun_replaces_only_the_years_it_is_given(spark, tmp_path):
     assert [entry["pct"] for entry in reports[0]["classes"]] == [100, 0, 0]
 
 
+def test_a_rerun_reads_raw_rows_twice_and_opens_only_its_own_years(spark, tmp_path, monkeypatch):
+    years = [{YEAR: year, **fault} for year in (2022, 2023) for fault in ({}, {"estrato": None}, {"estrato": None})]
+    prepare_survey(table(spark, "survey_responses", years), str(tmp_path))
+
+    n_read, opened, any_data_file = spark.sparkContext.accumulator(0), [], files.any_data_file
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    def recorded(session, folder):
+        opened.append(folder.rpartition("=")[2])
+        return any_data_file(session, folder)
+
+    monkeypatch.setattr(files, "any_data_file", recorded)
+    raw = table(spark, "survey_responses", years[3:]).coalesce(1)
+    prepare_survey(raw.mapInArrow(counted, raw.schema), str(tmp_path))
+
+    assert (n_read.value, opened) == (2 * 3, ["2023", "2023"])
+    quarantine = read_output(spark, f"{tmp_path}/quarantine", TABLES["survey_responses"])
+    assert values(quarantine, YEAR) == [(2022,), (2022,), (2023,), (2023,)]
+
+
 def test_merged_forms_depend_on_neither_order_nor_replay(spark, tmp_path):
     later = NOON + timedelta(days=1)
     forms = [{"imc_m": 50.0}, {"received_at": later, "imc_m": nan}, {"received_at": later, "imc_m": None, "edad": 30}]
