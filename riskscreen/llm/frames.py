@@ -6,7 +6,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskscreen.session import temporary_folder
@@ -77,6 +77,16 @@ def with_group_values(rows: DataFrame, keys: Sequence[str], spread_by: str, *agg
     return salted.join(groups.withColumn("salt", F.explode("salt")), [*keys, "salt"]).drop("salt")
 
 
+def with_place(rows: DataFrame, order: str, store: Store) -> DataFrame:
+    """Add ``place``, counted from 0 along the distinct values of ``order``. A task sorts only one range of them."""
+    ranged = store(rows.repartitionByRange(order).withColumn("range", F.spark_partition_id()))
+    sizes = dict(ranged.groupBy("range").count().collect())
+    starts = itertools.accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
+    start = F.get(F.lit(list(starts)).cast("array<bigint>"), "range")
+    within = F.row_number().over(Window.partitionBy("range").orderBy(order)) - 1
+    return ranged.withColumn("place", start + within).drop("range")
+
+
 class HotKeys:
     """The most frequent values of a join key, so that joins can split each into lanes of about ``LANE_ROWS`` rows.
 

@@ -4,7 +4,10 @@ Water-filling shares a budget of words among the sources. A source whose target
 gives every document twice, and once more those that come first in a seeded order, up to 0.4 of its words.
 
 Where that order is cut follows from totals per range of draws and from the one range that holds the cut.
-Both are about the square root of a source's rows, so no source is sorted and no text is shuffled.
+Both are about the square root of a source's rows, so no source is sorted.
+
+Sources are a table like any other, so every host of a crawl can be one. While that table is small it is
+broadcast and no text is shuffled. Beyond that it is joined, with large sources split over many tasks.
 """
 
 from collections.abc import Callable, Mapping
@@ -16,25 +19,29 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskscreen.llm.frames import column, scratch_tables, text_or_empty, wrapped
-from riskscreen.operators.relational import collect_small, local_table, sum_before
+from riskscreen.llm.frames import HotKeys, Store, column, scratch_tables, text_or_empty, with_place, wrapped
+from riskscreen.operators.relational import local_table, sum_before
+from riskscreen.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 DRAW_BITS = 62
 MIN_RANGE_ROWS = 200
 MAX_EXCEPTIONS = 8
+MAX_WEIGHT = 1e18
+# The most that a source's row of the plan takes in memory, besides its name.
+PLAN_ROW_BYTES = 192
 RESULT_COLUMNS = ("size", "source_size", "target", "copies")
 
-SOURCES = "source string, source_size bigint, target double, whole bigint, rest bigint, range_bits int"
-CUTS = "source string, cut bigint, exceptions array<bigint>"
-
-Source = str | None
-Weights = Mapping[Source, float] | Callable[[list[Source]], Mapping[Source, float]]
+Weights = Mapping[str | None, float] | Callable[[Column], Column]
+SourceJoin = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class MixSpec:
-    """The mix takes ``budget`` times the corpus's words, and no source more than ``max_epochs`` times."""
+    """The mix takes ``budget`` times the corpus's words, and no source more than ``max_epochs`` times.
+
+    A table of sources is broadcast up to ``broadcast_bytes``, which changes no result.
+    """
 
     budget: float = 1.0
     max_epochs: float = 3
@@ -42,40 +49,59 @@ class MixSpec:
     id_col: str = "doc_id"
     text_col: str = "text"
     source_col: str = "source"
+    broadcast_bytes: int = 16 << 20
+
 
+def _stable_sum(value: Column) -> Column:
+    """A sum in decimals, which unlike one in doubles does not depend on the order of the rows."""
+    return F.zeroifnull(F.sum(value.cast("decimal(38, 15)")))
 
-def water_fill(caps: Mapping[Source, Fraction], weights: Mapping[Source, float], budget: Fraction) -> dict:
-    """Share ``budget`` by weight, clamping sources at their caps and resharing the excess until none is above.
 
-    Sources reach their caps in the order of cap per weight, so one pass in that order settles them all.
-    If the caps are too low for the budget, every weighted source ends at its cap.
+def water_fill(sources: DataFrame, budget: Fraction | float) -> DataFrame:
+    """Add ``target``: ``budget`` shared among the sources by ``weight``, with none above its ``cap``.
+
+    Each pass clamps the sources that are above their caps and reshares the rest among the others, which takes
+    one aggregate. If the caps are too low for the budget, every weighted source ends at its cap.
     """
-    if min(weights.values(), default=0) < 0:
-        raise ValueError("weights must not be negative")
-    shares = {source: Fraction(weights[source]) for source in caps if weights.get(source)}
-    targets, open_weight = dict.fromkeys(caps, Fraction(0)), sum(shares.values())
-    for source in sorted(shares, key=lambda name: caps[name] / shares[name]):
-        targets[source] = min(caps[source], budget * shares[source] / open_weight)
-        budget, open_weight = budget - targets[source], open_weight - shares[source]
-    return targets
-
-
-def _source_targets(measured: DataFrame, weights: Weights, spec: MixSpec) -> list[dict]:
-    """A record of ``SOURCES`` for each source: its ``whole`` epochs and the ``rest`` of its target in words."""
-    totals = collect_small(measured.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("rows")))
-    totals.sort(key=lambda total: (total.source is None, total.source))
-    if callable(weights):
-        weights = weights([total.source for total in totals])
-    caps = {total.source: Fraction(spec.max_epochs) * total.size for total in totals}
-    targets = water_fill(caps, weights, Fraction(spec.budget) * sum(total.size for total in totals))
+    cap, weight = F.col("cap"), F.col("weight")
+    if not sources.where(~weight.between(0, MAX_WEIGHT)).isEmpty():
+        raise ValueError(f"weights must lie between 0 and {MAX_WEIGHT:g}")
+    share, n_clamped = F.lit(0.0), -1
+    while True:
+        above = share > cap
+        totals = F.count_if(above), _stable_sum(F.when(above, cap)), _stable_sum(F.when(~above, weight))
+        n_above, held, open_weight = sources.agg(*totals).first()
+        if n_above <= n_clamped or not open_weight:
+            return sources.withColumn("target", F.least(cap, share))
+        share, n_clamped = weight * float(budget - Fraction(held)) / float(open_weight), n_above
 
-    records = []
-    for source, size, rows in totals:
-        whole, rest = divmod(round(targets[source]), size or 1)
-        ranges = int(rows / max(rows**0.5, MIN_RANGE_ROWS))
-        record = {"source": source, "source_size": size, "target": float(targets[source])}
-        records.append(record | {"whole": whole, "rest": rest, "range_bits": DRAW_BITS - ranges.bit_length()})
-    return records
+
+def _source_key(name: Column) -> Column:
+    """``source``, a key that is never null and sorts by code point, with the null name last."""
+    return F.struct(name.isNull().alias("is_null"), name.alias("name")).alias("source")
+
+
+def _with_weights(totals: DataFrame, weights: Weights, store: Store) -> DataFrame:
+    if callable(weights):
+        source = F.struct("source.name", F.col("source_size").alias("size"), "place")
+        weighted = with_place(totals, "source", store).withColumn("weight", weights(source).cast("double"))
+    else:
+        records = ({"name": name, "weight": float(weight)} for name, weight in weights.items())
+        given = local_table(totals.sparkSession, records, "name string, weight double")
+        weighted = totals.join(given.select(_source_key(F.col("name")), "weight"), "source", "left")
+    return store(weighted.select(*totals.columns, F.zeroifnull("weight").alias("weight")))
+
+
+def _source_targets(weighted: DataFrame, n_words: int, spec: MixSpec) -> DataFrame:
+    """Each source's ``target``, as ``whole`` epochs and the ``rest`` in words, and the width of its ranges of draws."""
+    capped = weighted.withColumn("cap", F.col("source_size") * float(spec.max_epochs))
+    n_ranges = f"floor(count / greatest(sqrt(count), {MIN_RANGE_ROWS}))"
+    return water_fill(capped, Fraction(spec.budget) * n_words).selectExpr(
+        *("source", "source_size", "target"),
+        "bigint(rint(target)) div greatest(source_size, 1) AS whole",
+        "bigint(rint(target)) % greatest(source_size, 1) AS rest",
+        f"{DRAW_BITS} - length(trim(LEADING '0' FROM bin({n_ranges}))) AS range_bits",
+    )
 
 
 def _close_gap(sizes: np.ndarray, n_taken: int, wanted: int) -> tuple[int, list[int]]:
@@ -87,45 +113,54 @@ def _close_gap(sizes: np.ndarray, n_taken: int, wanted: int) -> tuple[int, list[
     return abs(gap), flipped
 
 
-def _cut_range(rows: pa.Table) -> pa.Table:
+def _cut_range(draws: np.ndarray, sizes: np.ndarray, missing: int) -> tuple[int, np.ndarray]:
     """Cut just before or just after the draw that reaches the missing words, whichever can be made to fit better."""
-    rows = rows.sort_by("draw")
-    draws, sizes, missing = rows["draw"].to_numpy(), rows["size"].to_numpy(), rows["missing"][0].as_py()
     n_fitting = np.searchsorted(np.cumsum(sizes), missing, side="right")
     (_, flipped), beyond = min((_close_gap(sizes, n_fitting + beyond, missing), beyond) for beyond in (0, 1))
-    exceptions = pa.array([draws[flipped]], pa.list_(pa.int64()))
-    return pa.table({"source": rows["source"][:1], "cut": [draws[n_fitting] + beyond], "exceptions": exceptions})
+    return draws[n_fitting] + beyond, draws[flipped]
+
+
+def _best_cut(in_order: Column, missing: Column) -> Column:
+    """The struct ``(cut, exceptions)`` for a sorted array of ``(draw, size)``."""
 
+    @F.arrow_udf("cut bigint, exceptions array<bigint>")
+    def cut_ranges(draws: pa.Array, sizes: pa.Array, wanted: pa.Array) -> pa.Array:
+        as_numbers = ((own.values.to_numpy() for own in lists) for lists in (draws, sizes))
+        layout = pa.struct([("cut", pa.int64()), ("exceptions", pa.list_(pa.int64()))])
+        return pa.array(map(_cut_range, *as_numbers, wanted.to_pylist()), layout)
 
-def _with_source_values(rows: DataFrame, values: DataFrame) -> DataFrame:
-    """Join a table of one row per source, whose size ``collect_small`` has bounded. Null is a source too."""
-    values = F.broadcast(values.withColumnRenamed("source", "of_source"))
-    return rows.join(values, F.col("source").eqNullSafe(F.col("of_source"))).drop("of_source")
+    return cut_ranges(in_order["draw"], in_order["size"], missing)
 
 
-def _plan(measured: DataFrame, weights: Weights, spec: MixSpec) -> DataFrame:
-    """``SOURCES`` with the ``cut`` below which draws get an extra copy, and a few ``exceptions`` on either side."""
-    spark = measured.sparkSession
-    sources = _source_targets(measured, weights, spec)
-    ranged = _with_source_values(measured, local_table(spark, sources, SOURCES))
-    ranged = ranged.withColumn("range", F.call_function("shiftright", F.col("draw"), F.col("range_bits")))
+def _source_join(totals: DataFrame, is_small: bool) -> SourceJoin:
+    """The way to join documents to a table that has at most one row for each source in ``totals``."""
+    if is_small:
+        return lambda rows, values: rows.join(F.broadcast(values), "source")
+    large_sources = HotKeys(totals, "source")
+    return lambda rows, values: large_sources.join(rows, values, "draw")
 
+
+def _with_cuts(sources: DataFrame, measured: DataFrame, join: SourceJoin) -> DataFrame:
+    """Add the ``cut`` below which draws get an extra copy, and a few ``exceptions`` on either side.
+
+    Both are null for a source whose target is a whole number of epochs.
+    """
+    ranged = join(measured, sources.where("rest > 0")).selectExpr("*", "shiftright(draw, range_bits) AS range")
     ranges = ranged.groupBy("source", "rest", "range").agg(F.sum("size").alias("words"))
     ranges = ranges.withColumn("missing", F.col("rest") - sum_before("words", ["source"], "range"))
     holds_cut = (F.col("missing") >= 0) & (F.col("missing") < F.col("words"))
     last = ranges.where(holds_cut).select("source", F.col("range").alias("last_range"), "missing")
-    near_cut = _with_source_values(ranged, last).where(F.col("range") == F.col("last_range"))
+    near_cut = join(ranged, last).where(F.col("range") == F.col("last_range"))
     draws = near_cut.groupBy("source", "missing", "draw").agg(F.sum("size").alias("size"))
-    cuts = {row.source: row.asDict() for row in collect_small(draws.groupBy("source").applyInArrow(_cut_range, CUTS))}
-
-    records = (source | cuts.get(source["source"], {"cut": 0, "exceptions": []}) for source in sources)
-    return local_table(spark, records, f"{SOURCES}, cut bigint, exceptions array<bigint>")
+    in_order = F.sort_array(F.collect_list(F.struct("draw", "size")))
+    cuts = draws.groupBy("source", "missing").agg(_best_cut(in_order, F.col("missing")).alias("best"))
+    return sources.join(cuts.select("source", "best.*"), "source", "left")
 
 
 def _measures(spec: MixSpec) -> list[Column]:
     draw = F.xxhash64(F.lit(spec.seed), column(spec.id_col), column(spec.text_col))
     return [
-        column(spec.source_col).cast("string").alias("source"),
+        _source_key(column(spec.source_col).cast("string")),
         F.regexp_count(text_or_empty(spec.text_col), F.lit(WORD)).cast("bigint").alias("size"),
         F.shiftrightunsigned(draw, 64 - DRAW_BITS).alias("draw"),
     ]
@@ -133,22 +168,29 @@ def _measures(spec: MixSpec) -> list[Column]:
 
 def _with_copies(docs: DataFrame, row: Column, weights: Weights, spec: MixSpec) -> DataFrame:
     with scratch_tables(docs.sparkSession, "mix") as store:
-        plan = _plan(store(docs.select(*_measures(spec))), weights, spec)
+        measured = store(docs.select(*_measures(spec)))
+        totals = store(measured.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("count")))
+        row_bytes = PLAN_ROW_BYTES + F.zeroifnull(F.octet_length("source.name"))
+        n_words, plan_bytes = totals.agg(F.zeroifnull(F.sum("source_size")), F.zeroifnull(F.sum(row_bytes))).first()
+        join = _source_join(totals, plan_bytes <= spec.broadcast_bytes)
+        sources = _source_targets(_with_weights(totals, weights, store), n_words, spec)
+        plan = materialize(_with_cuts(sources, measured, join), "mix-plan")
     extra = (F.col("draw") < F.col("cut")) != F.array_contains("exceptions", F.col("draw"))
-    planned = _with_source_values(docs.select(row, *_measures(spec)), plan)
-    return planned.withColumn("copies", F.col("whole") + extra.cast("int"))
+    planned = join(docs.select(row, *_measures(spec)), plan)
+    return planned.withColumn("copies", F.col("whole") + F.zeroifnull(extra.cast("int")))
 
 
 def plan_mix(docs: DataFrame, weights: Weights, spec: MixSpec = MixSpec()) -> DataFrame:
     """Add ``size`` in words, the source's ``source_size`` and ``target``, and how many ``copies`` the mix takes.
 
-    ``weights`` maps sources to weights, or is a function that makes such a map from the list of sources in code
-    point order. A source without weight or words gets nothing. The words taken from a source are within
-    half a document of its target, and depend only on the rows and the seed.
+    ``weights`` maps sources to weights, or is a function of a struct column with a source's ``name``, its ``size``
+    in words and its ``place`` in code point order, such as ``lambda source: source["size"] ** 0.7``. A source
+    without weight or words gets nothing, and a negative or non-finite weight raises ``ValueError``. The words taken
+    from a source are within half a document of its target, and depend only on the rows and the seed.
 
-    Null is a source of its own, listed last, and a null text has no words. Rows that repeat both id and text
-    are taken or left together, as one larger document. Columns named like the new ones are replaced, and an
-    empty table stays empty. More than 100,000 sources raise ``TooManyRowsError``.
+    Null is a source of its own, placed last. A null or empty text has no words, and a long one counts whole. Rows
+    that repeat both id and text are taken or left together, as one larger document. Columns named like the new
+    ones are replaced, and an empty table stays empty.
     """
     return _with_copies(docs, wrapped(docs, *RESULT_COLUMNS), weights, spec).select("row.*", *RESULT_COLUMNS)
 

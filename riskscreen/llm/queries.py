@@ -1,7 +1,6 @@
 """The corpus operators with their production settings, as queries over a folder of the standard tables."""
 
 from collections.abc import Sequence
-from itertools import cycle
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from riskscreen.llm.labelled_blocks import labelled_pages
 from riskscreen.llm.language import fit_language_model, identify_languages
 from riskscreen.llm.main_text import extract_main_text, fit_block_tree
 from riskscreen.llm.minhash import Similarity
-from riskscreen.llm.mixing import Source, plan_mix
+from riskscreen.llm.mixing import plan_mix
 from riskscreen.llm.near_dedup import find_near_copies
 from riskscreen.llm.packing import pack_best_fit
 from riskscreen.llm.personal_data import find_personal_data
@@ -52,9 +51,9 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def repeating_weights(sources: Sequence[Source]) -> dict[Source, int]:
+def repeating_weights(source: Column) -> Column:
     """The weights 5, 2 and 1, given to the sources in turn."""
-    return dict(zip(sources, cycle(SOURCE_WEIGHTS)))
+    return F.get(F.lit(list(SOURCE_WEIGHTS)), (source["place"] % len(SOURCE_WEIGHTS)).cast("int"))
 
 
 def packing_manifest(docs: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@ from urllib.parse import urlparse
 
 from pyspark.sql import functions as F
 
-from riskscreen.llm.frames import HotKeys, document_key, keep_documents, scratch_tables, with_group_values
+from riskscreen.llm.frames import HotKeys, document_key, keep_documents, scratch_tables, with_group_values, with_place
 from riskscreen.session import materialize
 from tests.llm.support import bag, frame, physical_plan
 
@@ -40,6 +40,15 @@ def test_a_hot_key_is_joined_in_many_tasks_and_no_row_is_lost_or_repeated(spark)
     assert max(row["count"] for row in per_task.collect()) < 25_000
 
 
+def test_places_run_on_from_one_range_to_the_next(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    with scratch_tables(session, "test") as store:
+        placed = with_place(session.range(5000).selectExpr("id * 7 % 5000 AS value"), "value", store)
+        assert "SinglePartition" not in physical_plan(placed)
+        assert sorted(placed.collect()) == [(value, value) for value in range(5000)]
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_go_afterwards(spark):
     with scratch_tables(spark, "test") as store:
         path = Path(urlparse(store(spark.range(1).coalesce(1)).inputFiles()[0]).path)

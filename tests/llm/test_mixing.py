@@ -2,11 +2,13 @@ import random
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
+from functools import partial
 
 import pytest
 
 from riskscreen.llm import queries
 from riskscreen.llm.mixing import MixSpec, mix_sources, plan_mix, water_fill
+from riskscreen.session import run_concurrently
 from tests.llm.support import bag, frame, keeps_clashes, physical_plan, stored_rows, with_clashes
 
 SOURCED = "doc_id bigint, text string, source string"
@@ -36,12 +38,55 @@ def docs(spark):
     return frame(spark, ((n, "w " * chance.randint(1, 200), source) for n, source in enumerate(sources)), SOURCED)
 
 
-def test_water_filling_equals_repeated_resharing():
-    chance = random.Random(14)
+def test_water_filling_equals_repeated_resharing(spark):
+    def compare(caps, weights, budget):
+        rows = ((source, float(caps[source]), weights[source]) for source in caps)
+        filled = water_fill(frame(spark, rows, "source int, cap double, weight double").coalesce(1), budget)
+        expected = {source: float(target) for source, target in reshare_until_feasible(caps, weights, budget).items()}
+        assert dict(filled.select("source", "target").collect()) == expected
+
+    chance, comparisons = random.Random(14), []
     for _ in range(300):
         caps = {source: Fraction(chance.choice([0, 3, 30, 300, 900])) for source in range(chance.randint(1, 7))}
         weights, budget = {source: chance.choice([1, 2, 5]) for source in caps}, Fraction(chance.randint(0, 1500))
-        assert water_fill(caps, weights, budget) == reshare_until_feasible(caps, weights, budget)
+        comparisons.append(partial(compare, caps, weights, budget))
+    run_concurrently(spark, comparisons)
+
+
+@pytest.mark.parametrize("weight", [-1, float("nan"), float("inf")])
+def test_impossible_weights_are_refused(docs, weight):
+    with pytest.raises(ValueError, match="weights"):
+        plan_mix(docs, {"hot": 1, "mid": weight})
+
+
+def test_weights_can_follow_from_the_sizes(docs):
+    rows = plan_mix(docs, lambda source: source["size"] ** 0.5, MixSpec(budget=0.1)).collect()
+    targets = {row.source_size: row.target for row in rows}
+    per_root = 0.1 * sum(targets) / sum(size**0.5 for size in targets)
+    assert targets == pytest.approx({size: per_root * size**0.5 for size in targets})
+
+
+def test_joining_the_sources_gives_the_same_mix_as_broadcasting_them(spark, docs):
+    docs = docs.union(frame(spark, [(1, "a b", None), (2, "c", None), (3, None, "blank")], SOURCED))
+    joined = plan_mix(docs, queries.repeating_weights, MixSpec(broadcast_bytes=0))
+    assert "Broadcast" not in physical_plan(joined)
+    assert bag(joined) == bag(plan_mix(docs, queries.repeating_weights))
+
+
+def test_every_host_of_a_crawl_can_be_a_source(spark):
+    host = "if(id % 3 = 0, 'hot', concat('host', id)) AS source"
+    docs = spark.range(160_000).selectExpr("id AS doc_id", "repeat('w ', int(1 + id % 7)) AS text", host)
+    planned = plan_mix(docs, queries.repeating_weights)
+    assert "Broadcast" not in physical_plan(planned)
+    rows = planned.drop("text").collect()
+
+    totals = {row.source: row.source_size for row in rows}
+    assert (len(rows), len(totals)) == (160_000, 106_667)
+    weights = {source: (5, 2, 1)[place % 3] for place, source in enumerate(sorted(totals))}
+    caps = {source: 3 * size for source, size in totals.items()}
+    targets = reshare_until_feasible(caps, weights, sum(row.size for row in rows))
+    assert all(row.target == float(targets[row.source]) for row in rows)
+    assert max(gaps(rows).values()) <= 4
 
 
 def test_sources_meet_their_targets_in_whole_and_fractional_epochs(docs):
@@ -61,6 +106,12 @@ def test_the_mix_follows_from_rows_and_seed_and_moves_no_text(docs):
     assert bag(mixed) != bag(mix_sources(docs, weights, MixSpec(seed=1)))
 
 
+def test_texts_without_words_are_not_repeated_beyond_the_cap(spark):
+    rows = [(n, None, "rare") for n in range(50)] + [(50, "one", "rare"), (51, "w " * 1000, "common")]
+    planned = plan_mix(frame(spark, rows, SOURCED), {"rare": 1, "common": 1})
+    assert {row.copies for row in planned.where("source = 'rare'").collect()} == {3}
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "blank"), (2, " \n", "blank"), (3, "a\u00a0b c", None), (None, "w " * 100_000, "é")]
     rows += [(4, "x y z", "Z")] * 2
