@@ -35,3 +35,31 @@ def test_equal_rows_from_all_partitions_are_merged_and_keep_their_own_hashes(dat
 def test_models_fitted_side_by_side_share_one_binning(spark, data):
     fresh = replace(data)
     assert len(set(map(id, run_concurrently(spark, [lambda: fresh.binned] * 3)))) == 1
+
+
+def test_boosting_is_the_same_when_cells_are_divided_among_tasks(data, monkeypatch):
+    expected = Counter(boosting.fit_boosting(data, n_steps=2).classifier.nodes.collect())
+    monkeypatch.setattr("riskscreen.models.bins.MIN_ROWS_PER_TASK", 900)
+    monkeypatch.setattr(boosting, "MARGINS_PER_TASK", 2700)
+    assert Counter(boosting.fit_boosting(replace(data), n_steps=2).classifier.nodes.collect()) == expected
+
+
+@pytest.mark.parametrize(("level", "offsets"), [(0, [0]), (1, [1]), (2, [1, 2])])
+def test_gradient_histograms_of_cells_equal_the_sums_over_single_rows(level, offsets):
+    dice, widths = np.random.default_rng(3), [255, 3, 1, 2, 200]
+    cells = np.array([dice.integers(0, width, 20_000) for width in [*widths, 3]], np.uint8)
+    rows = cells.repeat(dice.integers(1, 4, cells.shape[1]), axis=1)
+    bins, labels, hashes = rows[:-1], rows[-1], dice.integers(0, 2**63, rows.shape[1]).astype(np.uint64)
+    block, weights = kernels.merge_rows((bins, labels, hashes)), np.array([[0.01], [0.0], [-0.02]])
+    splits = np.tile([0, 0, 4, 4], (3, 1)), np.full((3, 4), 90, np.uint8)
+    state = kernels.next_step(block, weights * block[0][0], None, 7, 0.8)
+    found = kernels.gradient_histograms(*state, (level, *splits, np.tile(offsets, (3, 1))), widths)
+
+    odds = np.exp(weights * bins[0])
+    reached = (2 * (bins[0] > 90) + (bins[4] > 90)) >> 2 - level
+    for k, share in enumerate(odds / odds.sum(axis=0)):
+        for kind, gradient in enumerate([(labels == k) - share, share * (1 - share)]):
+            units = np.rint(gradient / kernels.GRADIENT_UNIT) * (kernels.draws(hashes, 7) < 0.8 * 2**32)
+            for node, offset in enumerate(offsets):
+                expected = [np.bincount(own, units * (reached == offset), width) for own, width in zip(bins, widths)]
+                assert (found[kind, k, node] == np.concatenate(expected)).all()
