@@ -63,3 +63,34 @@ def test_gradient_histograms_of_cells_equal_the_sums_over_single_rows(level, off
             for node, offset in enumerate(offsets):
                 expected = [np.bincount(own, units * (reached == offset), width) for own, width in zip(bins, widths)]
                 assert (found[kind, k, node] == np.concatenate(expected)).all()
+
+
+def test_partial_sums_are_added_before_they_are_collected(spark, monkeypatch):
+    collect, sizes = RDD.collect, []
+    monkeypatch.setattr(RDD, "collect", lambda rdd: sizes.append(rdd.getNumPartitions()) or collect(rdd))
+    arrays = spark.sparkContext.parallelize([np.array([n, 1]) for n in range(5)], 8)
+    assert growing.sum_blocks(arrays).tolist() == [10, 5]
+    assert sizes == [1]
+
+
+@pytest.mark.parametrize("max_nodes", [100_000, 20_000], ids=["whole", "in slices"])
+def test_a_forest_is_collected_once_and_compressed(spark, data, monkeypatch, max_nodes):
+    numbers = "id div 8191 AS tree_no", "id % 8191 + 1 AS node_no"
+    values = "'imc' AS feature", "2d AS threshold", "0.25d AS p0", "0.75d AS p1", "0d AS p2"
+    nodes, received = spark.range(0, 4 * 8191, 1, 2).selectExpr(*numbers, *values), []
+    collect, to_arrow = type(nodes).collect, type(nodes).toArrow
+
+    def watched_collect(frame):
+        rows = collect(frame)
+        received.extend(len(cell) for row in rows for cell in row if isinstance(cell, bytes | bytearray))
+        return rows
+
+    def watched_to_arrow(frame):
+        received.append((table := to_arrow(frame)).nbytes)
+        return table
+
+    monkeypatch.setattr(type(nodes), "collect", watched_collect)
+    monkeypatch.setattr(type(nodes), "toArrow", watched_to_arrow)
+    scored = Forest(nodes, max_nodes=max_nodes).add_mean_shares(data.train, FEATURES)
+    assert scored.select("p1", "n_trees").distinct().collect() == [(0.75, 4)]
+    assert 0 < sum(received) < 8 * nodes.count()
