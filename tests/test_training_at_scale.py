@@ -94,3 +94,16 @@ def test_a_forest_is_collected_once_and_compressed(spark, data, monkeypatch, max
     scored = Forest(nodes, max_nodes=max_nodes).add_mean_shares(data.train, FEATURES)
     assert scored.select("p1", "n_trees").distinct().collect() == [(0.75, 4)]
     assert 0 < sum(received) < 8 * nodes.count()
+
+
+def test_the_forest_shuffles_cells_instead_of_rows(data, monkeypatch):
+    map_groups, shuffled = growing._map_groups, Counter()
+
+    def watched(pieces, *arguments):
+        for tree_no, _, sample in pieces.collect():
+            shuffled[tree_no] += len(sample[1]) if sample else 0
+        return map_groups(pieces, *arguments)
+
+    monkeypatch.setattr(growing, "_map_groups", watched)
+    trees.fit_forest(data, 3, 4)
+    assert shuffled == dict.fromkeys(range(3), N_CELLS)
