@@ -107,3 +107,12 @@ def test_the_forest_shuffles_cells_instead_of_rows(data, monkeypatch):
     monkeypatch.setattr(growing, "_map_groups", watched)
     trees.fit_forest(data, 3, 4)
     assert shuffled == dict.fromkeys(range(3), N_CELLS)
+
+
+def test_growing_a_forest_buffers_no_shuffle_in_python_workers(data, monkeypatch):
+    expected = Counter(trees.fit_forest(data, 3, 4).classifier.nodes.collect())
+    monkeypatch.delattr(RDD, "partitionBy")
+    for name in ("SMALL_NODE_ROWS", "ROWS_PER_GROUP", "ROWS_PER_TASK"):
+        monkeypatch.setattr(growing, name, 2000)
+    monkeypatch.setattr("riskscreen.models.bins.MIN_ROWS_PER_TASK", 900)
+    assert Counter(trees.fit_forest(replace(data), 3, 4).classifier.nodes.collect()) == expected
