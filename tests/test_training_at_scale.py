@@ -65,6 +65,18 @@ def test_gradient_histograms_of_cells_equal_the_sums_over_single_rows(level, off
                 assert (found[kind, k, node] == np.concatenate(expected)).all()
 
 
+def test_boosting_caches_one_set_of_margins_per_cell_and_no_gradients(data, monkeypatch):
+    one_pass, cached = boosting._sum_histograms, set()
+
+    def watched(state, *arguments):
+        cached.add(state.map(lambda own: sum(array.nbytes for array in own[1:])).sum())
+        return one_pass(state, *arguments)
+
+    monkeypatch.setattr(boosting, "_sum_histograms", watched)
+    boosting.fit_boosting(data, n_steps=1)
+    assert cached == {N_CELLS * (3 * 8 + 1)}
+
+
 def test_partial_sums_are_added_before_they_are_collected(spark, monkeypatch):
     collect, sizes = RDD.collect, []
     monkeypatch.setattr(RDD, "collect", lambda rdd: sizes.append(rdd.getNumPartitions()) or collect(rdd))
