@@ -128,3 +128,15 @@ def test_growing_a_forest_buffers_no_shuffle_in_python_workers(data, monkeypatch
         monkeypatch.setattr(growing, name, 2000)
     monkeypatch.setattr("riskscreen.models.bins.MIN_ROWS_PER_TASK", 900)
     assert Counter(trees.fit_forest(replace(data), 3, 4).classifier.nodes.collect()) == expected
+
+
+def test_a_task_holds_a_bounded_share_of_the_rows_and_all_are_judged_out_of_bag(data, monkeypatch):
+    monkeypatch.setattr("riskscreen.models.bins.MAX_ROWS_PER_TASK", 750)
+    monkeypatch.setattr(growing, "ROWS_PER_TASK", 500)
+    monkeypatch.setattr("riskscreen.models.bins.MIN_ROWS_PER_TASK", 500)
+    data = replace(data)
+    sizes = data.binned.blocks(500).mapPartitions(lambda own: [sum(len(block[2]) for block in own)]).collect()
+    assert sum(sizes) == N_ROWS and max(sizes) < 1200
+
+    judged, _ = trees.out_of_bag(trees.fit_forest(data, 10, 3, balance_each_sample=True), data)
+    assert judged.agg(F.count("*"), F.avg("n_trees_out")).first() == (N_ROWS, pytest.approx(10 / np.e, abs=0.1))
