@@ -2,6 +2,7 @@
 
 from collections import Counter
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -65,6 +66,27 @@ def test_gradient_histograms_of_cells_equal_the_sums_over_single_rows(level, off
                 assert (found[kind, k, node] == np.concatenate(expected)).all()
 
 
+@pytest.mark.parametrize(("level", "offsets"), [(0, [0]), (1, [1]), (2, [0, 3])])
+def test_features_that_seldom_change_are_summed_by_runs_with_the_same_sums(level, offsets, monkeypatch):
+    dice, widths, n_cells = np.random.default_rng(5), [255, 2, 90, 3], 40_000
+    bins = np.array([dice.integers(0, width, n_cells) for width in widths], np.uint8)
+    block = bins[:, np.lexsort(bins[[0, 2, 3, 1]])], dice.integers(0, 3, n_cells, np.uint8)
+    state = block, dice.normal(size=(3, n_cells)), dice.integers(0, 4, n_cells, np.uint8)
+    step = level, np.tile([0, 0, 2, 3], (3, 1)), np.tile(np.uint8([0, 99, 40, 0]), (3, 1)), np.tile(offsets, (3, 1))
+
+    def sums_and_additions():
+        with monkeypatch.context() as patch:
+            patch.setattr(np, "add", add := Mock(wraps=np.add))
+            sums = kernels.gradient_histograms(*state, step, widths)
+        return sums, sum(len(call.args[1]) for call in add.at.call_args_list)
+
+    by_runs, few = sums_and_additions()
+    monkeypatch.setattr(kernels, "MIN_RUN_CELLS", n_cells)
+    by_cells, many = sums_and_additions()
+    assert by_cells.any() and (by_runs == by_cells).all()
+    assert few < 0.3 * many
+
+
 def test_boosting_caches_one_set_of_margins_per_cell_and_no_gradients(data, monkeypatch):
     one_pass, cached = boosting._sum_histograms, set()
 
