@@ -33,6 +33,21 @@ def test_equal_rows_from_all_partitions_are_merged_and_keep_their_own_hashes(dat
     assert kernels.cell_sums(np.ones(N_ROWS, bool), last_rows).tolist() == [N_ROWS // N_CELLS] * N_CELLS
 
 
+def test_tasks_get_about_as_many_cells_although_some_blocks_have_far_more(spark, monkeypatch):
+    is_rare = "id div 1000 % 2 = 0"
+    columns = dict.fromkeys(FEATURES, "0") | {"zona": "id div 1000", TARGET: "id % 3", YEAR: "id"}
+    columns["imc"] = f"if({is_rare}, id % 200, 0) * 1d"
+    rows = spark.range(0, 8000, 1, 4).selectExpr(*(f"{value} AS {name}" for name, value in columns.items()))
+    monkeypatch.setattr("riskscreen.models.bins._tasks", lambda _, size, rows_per_task: size // rows_per_task)
+    monkeypatch.setattr("riskscreen.models.bins.MIN_ROWS_PER_TASK", 1000)
+    binned = TrainingData(rows, rows, rows, {"train": 8000}, [2667, 2667, 2666], seed=42).binned
+
+    tasks = binned.cells(4000).map(lambda block: (len(block[1]), len(block[2]))).glom().collect()
+    n_cells, n_rows = np.array([np.sum(blocks, axis=0) for blocks in tasks]).T
+    assert n_rows.sum() == 8000 and n_rows.max() < 5000
+    assert n_cells.max() < 0.6 * n_cells.sum()
+
+
 def test_models_fitted_side_by_side_share_one_binning(spark, data):
     fresh = replace(data)
     assert len(set(map(id, run_concurrently(spark, [lambda: fresh.binned] * 3)))) == 1
