exact_duplicates: fetch suspects without shuffling the corpus

Symptom: Finding exact copies in 0.51 GB of documents wrote and read 715 MB of shuffle, 1.40 times the input.
Evidence: One stage wrote 566 MB of it, sending all 256,410 texts to a join that kept only the 32,468 with a shared fingerprint.
Fix: Read the files in batches and pick the suspects out in the scan, with a broadcast of that batch's hashes that is held to 16 MiB at any corpus size; only a file with too many suspects for that is still shuffled, and copies are still confirmed byte for byte.
Effect, together with 5 more commits on this code: at 0.6 GB of input CPU 394 -> 321 s, shuffle 0.90 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 1.52 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 1370 -> 1265 s, shuffle 9.05 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 14.01 -> 15.22 GB, longest task 24 -> 30 s, peak JVM execution memory of a task 136 -> 136 MB; with hot keys, at 0.6 GB of input CPU 300 -> 315 s, shuffle 0.25 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.48 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -6,11 +6,12 @@ document are hashed by different tasks and combined by a plain sum.
 
 Fingerprints only propose groups. Each member is compared with its group's leader chunk by chunk, in a join
 that streams the members past the leader. Members that differ form new groups, so collisions merge nothing.
+The members' texts are picked out where they are read, so a text that nothing resembles need not be shuffled.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +22,16 @@ from riskscreen.llm.frames import (
     Store,
     ascii_lower,
     document_key,
+    file_batches,
     keep_documents,
     let,
     scratch_tables,
+    source_file,
     text_or_empty,
     with_group_values,
     wrapped,
 )
-from riskscreen.session import materialize
+from riskscreen.session import materialize, run_concurrently
 
 BASE = 1_000_003
 COPIES_PER_LANE = 64
@@ -37,11 +40,12 @@ RESULT_COLUMNS = ("keep_id", "group_size", "kept")
 
 @dataclass(frozen=True)
 class Fingerprinting:
-    """Whether A-Z equals a-z, the size of a chunk (up to 16 MiB), and the primes (below 2**31)."""
+    """Whether A-Z equals a-z, the size of a chunk (up to 16 MiB), the primes (below 2**31), and a broadcast's limit."""
 
     ignore_case: bool = True
     chunk_bytes: int = 1 << 16
     primes: tuple[int, ...] = (2_147_483_647, 2_147_483_629)
+    broadcast_bytes: int = 16 << 20
 
     @property
     def residues(self) -> list[str]:
@@ -87,11 +91,11 @@ def _chunks(data: Column, size: int) -> Column:
 
 
 def _fingerprints(texts: DataFrame, spec: Fingerprinting, store: Store) -> DataFrame:
-    """``key, row, fingerprint``. A text's first chunk is hashed where it is read, the others all over the cluster."""
-    data = F.col("text").cast("binary")
+    """``fingerprint`` in place of ``text``. Its first chunk is hashed where it is read, the others on any executor."""
+    data, others = F.col("text").cast("binary"), texts.drop("text").columns
     first = _chunk_term(F.substring(data, 1, spec.chunk_bytes), F.lit(0), spec)
     rest = F.substr(data, F.lit(spec.chunk_bytes + 1)).alias("rest")
-    heads = store(texts.select("key", "row", F.octet_length("text").alias("length"), first, rest))
+    heads = store(texts.select(*others, F.octet_length("text").alias("length"), first, rest))
 
     chunks = heads.where(F.col("length") > spec.chunk_bytes).select("key", _chunks(F.col("rest"), spec.chunk_bytes))
     offset = (F.col("chunk_no").cast("bigint") + 1) * spec.chunk_bytes
@@ -100,21 +104,46 @@ def _fingerprints(texts: DataFrame, spec: Fingerprinting, store: Store) -> DataF
 
     moduli = zip(spec.residues, spec.primes)
     sums = [((F.col(f"term.{name}") + F.zeroifnull(name)) % prime).alias(name) for name, prime in moduli]
-    return heads.join(tails, "key", "left").select("key", "row", F.struct("length", *sums).alias("fingerprint"))
+    return heads.join(tails, "key", "left").select(*others, F.struct("length", *sums).alias("fingerprint"))
 
 
 def _with_leaders(rows: DataFrame) -> DataFrame:
     """Add the greatest key of each fingerprint as its ``leader``, and its ``group_size``."""
     totals = F.max("key").alias("leader"), F.count("*").alias("group_size")
-    return with_group_values(rows.select("key", "row", "fingerprint"), ["fingerprint"], "key", *totals)
+    return with_group_values(rows.select("key", "row", "file", "fingerprint"), ["fingerprint"], "key", *totals)
+
+
+def _member_chunks(texts: DataFrame, members: DataFrame, spec: Fingerprinting, store: Store) -> DataFrame:
+    """``key, leader, lanes, chunk_no, chunk`` of all members, and perhaps of other texts that have a member's hash.
+
+    The files are read in batches. Each batch looks up its texts' hashes in a broadcast of its own members only,
+    which does not grow with the corpus. A file whose members are too many for that is shuffled to meet them.
+    """
+    data = (ascii_lower(F.col("text")) if spec.ignore_case else F.col("text")).cast("binary")
+    # Sorted, so that each batch reads only its own part.
+    by_hash = store(members.select("file", "key.hash", "leader", "lanes").distinct().orderBy("file", "hash"))
+
+    def stored_chunks(joined: DataFrame) -> DataFrame:
+        return store(joined.select("key", "leader", "lanes", _chunks(data, spec.chunk_bytes)))
+
+    def looked_up(chosen: Column) -> DataFrame:
+        wanted = F.broadcast(by_hash.where(chosen).drop("file").distinct())
+        return stored_chunks(texts.where(chosen).select("key", "key.hash", "text").join(wanted, "hash"))
+
+    def shuffled(chosen: Column) -> DataFrame:
+        return stored_chunks(texts.where(chosen).join(members.where(chosen).distinct(), ["file", "key"]))
+
+    batches, crowded = file_batches(by_hash, spec.broadcast_bytes)
+    fetches = [partial(shuffled, F.col("file").isin(crowded))]
+    fetches += [partial(looked_up, F.col("file").isin(files)) for files in batches]
+    return reduce(DataFrame.unionByName, run_concurrently(texts.sparkSession, fetches))
 
 
 def _strangers(texts: DataFrame, groups: DataFrame, spec: Fingerprinting, store: Store) -> DataFrame:
     """The keys whose text is not their leader's. A large group is compared in many lanes, each with a leader's copy."""
     lanes = F.ceil(F.col("group_size") / COPIES_PER_LANE).alias("lanes")
-    members = groups.where(F.col("group_size") > 1).select("key", "leader", lanes).distinct()
-    data = (ascii_lower(F.col("text")) if spec.ignore_case else F.col("text")).cast("binary")
-    chunks = store(texts.join(members, "key").select("key", "leader", "lanes", _chunks(data, spec.chunk_bytes)))
+    members = groups.where(F.col("group_size") > 1).select("file", "key", "leader", lanes)
+    chunks = _member_chunks(texts, members, spec, store)
 
     leads = F.col("key") == F.col("leader")
     every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
@@ -122,11 +151,13 @@ def _strangers(texts: DataFrame, groups: DataFrame, spec: Fingerprinting, store:
     originals = originals.select("leader", "chunk_no", every_lane, F.col("chunk").alias("original"))
     copies = chunks.where(~leads).withColumn("lane", F.pmod(F.xxhash64("key"), "lanes"))
     compared = copies.join(originals, ["leader", "chunk_no", "lane"])
-    return store(compared.where(F.col("chunk") != F.col("original")).select("key").distinct())
+    differing = compared.where(F.col("chunk") != F.col("original")).select("key", "leader").distinct()
+    # A text that only shares a member's hash was compared with a leader that is not its own.
+    return store(differing.join(members.select("key", "leader").distinct(), ["key", "leader"]).select("key"))
 
 
 def _confirmed_groups(texts: DataFrame, spec: Fingerprinting) -> DataFrame:
-    """``key, row, leader, group_size`` for every row of ``key, row, text``."""
+    """``key, row, leader, group_size`` for every row of ``key, row, file, text``."""
     settled = []
     with scratch_tables(texts.sparkSession, "exact-dedup") as store:
         groups = materialize(_with_leaders(_fingerprints(texts, spec, store)), "equal-texts")
@@ -136,6 +167,10 @@ def _confirmed_groups(texts: DataFrame, spec: Fingerprinting) -> DataFrame:
     return reduce(DataFrame.unionByName, settled, groups)
 
 
+def _keyed_texts(docs: DataFrame, row: Column, id_col: str, text_col: str) -> DataFrame:
+    return docs.select(document_key(id_col, text_col), row, source_file(docs), text_or_empty(text_col).alias("text"))
+
+
 def find_exact_copies(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", spec: Fingerprinting = Fingerprinting()
 ) -> DataFrame:
@@ -145,8 +180,7 @@ def find_exact_copies(
     equals the empty text. A row that is repeated with its id counts each time in ``group_size``, and all its
     repeats get the same verdict. Columns named like the new ones are replaced, and an empty table stays empty.
     """
-    row = wrapped(docs, text_col, *RESULT_COLUMNS)
-    texts = docs.select(document_key(id_col, text_col), row, text_or_empty(text_col).alias("text"))
+    texts = _keyed_texts(docs, wrapped(docs, text_col, *RESULT_COLUMNS), id_col, text_col)
     kept = (F.col("key") == F.col("leader")).alias("kept")
     return _confirmed_groups(texts, spec).select("row.*", F.col("leader.id").alias("keep_id"), "group_size", kept)
 
@@ -155,6 +189,6 @@ def drop_exact_copies(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", spec: Fingerprinting = Fingerprinting()
 ) -> DataFrame:
     """The whole rows that :func:`find_exact_copies` keeps, a repeated row only once."""
-    texts = docs.select(document_key(id_col, text_col), F.lit(0).alias("row"), text_or_empty(text_col).alias("text"))
+    texts = _keyed_texts(docs, F.lit(0).alias("row"), id_col, text_col)
     leaders = _confirmed_groups(texts, spec).where(F.col("key") == F.col("leader"))
     return keep_documents(docs, leaders, id_col, text_col)

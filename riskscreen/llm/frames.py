@@ -1,4 +1,4 @@
-"""DataFrame idioms that the corpus operators share: row identity, hot groups and scratch tables."""
+"""DataFrame idioms that the corpus operators share: row identity, source files, hot groups and scratch tables."""
 
 import itertools
 import string
@@ -14,6 +14,7 @@ from riskscreen.session import temporary_folder
 SALTS = 4096
 HOT_KEYS = 10_000
 LANE_ROWS = 1024
+FILE_NUMBERS = 1 << 16
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -53,6 +54,37 @@ def wrapped(rows: DataFrame, *without: str) -> Column:
     return F.struct(*(column(name) for name in rows.columns if name.lower() not in left_out)).alias("row")
 
 
+def source_file(rows: DataFrame) -> Column:
+    """``file``, one of ``FILE_NUMBERS`` hashes of the path that a row is read from. A filter on it skips whole files.
+
+    Anything but a plain scan of files counts as a single file, since it cannot be read again in parts.
+    """
+    query = rows.select("*")._jdf.queryExecution()
+    plan = query.optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter") and plan.deterministic():
+        plan = plan.child()
+    is_scan = plan.nodeName() == "LogicalRelation"
+    has_paths = query.analyzed().getMetadataAttributeByNameOpt("_metadata").isDefined()
+    path = rows.metadataColumn("_metadata")["file_path"] if is_scan and has_paths else F.lit("")
+    return F.pmod(F.hash(path), F.lit(FILE_NUMBERS)).alias("file")
+
+
+def file_batches(rows: DataFrame, max_bytes: int) -> tuple[list[list[int]], list[int]]:
+    """The values of ``file`` in batches whose rows take at most ``max_bytes`` as JSON, and those that fit no batch."""
+    sizes = rows.groupBy("file").agg(F.sum(F.octet_length(F.to_json(wrapped(rows)))))
+    batches, too_large, room = [], [], 0
+    for file, size in sorted(sizes.collect()):
+        if size > max_bytes:
+            too_large.append(file)
+        elif size > room:
+            batches.append([file])
+            room = max_bytes - size
+        else:
+            batches[-1].append(file)
+            room -= size
+    return batches, too_large
+
+
 def keep_documents(docs: DataFrame, keys: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """One whole row of ``docs`` for each ``key`` in ``keys``; the texts are shuffled once.
 

@@ -57,6 +57,17 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_columns(rows: DataFrame) -> Counter:
+    """How many shuffles each column goes through, in a session without adaptive execution."""
+    names, nodes = Counter(), [rows._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        nodes += [node.children().apply(number) for number in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            names.update(node.schema().fieldNames())
+    return names
+
+
 def random_words(chance: random.Random, count: int) -> list[str]:
     """Words that hardly ever repeat."""
     return [f"w{chance.randrange(10**9)}" for _ in range(count)]

@@ -1,12 +1,15 @@
 import random
 from collections import Counter, defaultdict
+from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskscreen.llm import exact_dedup, queries, queries_sql
 from riskscreen.llm.exact_dedup import Fingerprinting, drop_exact_copies, find_exact_copies
 from riskscreen.llm.frames import scratch_tables
-from tests.llm.support import bag, frame, keeps_clashes, sql_bag, with_clashes
+from riskscreen.session import materialize
+from tests.llm.support import bag, frame, keeps_clashes, shuffled_columns, sql_bag, with_clashes
 
 
 def brute_force(rows):
@@ -16,6 +19,29 @@ def brute_force(rows):
     return Counter((doc_id, max(ids), len(ids), doc_id == max(ids)) for ids in groups.values() for doc_id in ids)
 
 
+@pytest.fixture
+def fixed_plans(spark):
+    """A session that plans small tables like large ones."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+@pytest.fixture
+def scratch_steps(monkeypatch):
+    """The frames that are written as scratch tables."""
+    steps = []
+
+    @contextmanager
+    def recording(spark, purpose):
+        with scratch_tables(spark, purpose) as store:
+            yield lambda rows: steps.append(rows) or store(rows)
+
+    monkeypatch.setattr(exact_dedup, "scratch_tables", recording)
+    return steps
+
+
 @pytest.mark.parametrize("chunk_bytes", [3, 4096])
 def test_chunk_hashes_combine_into_the_polynomial_of_the_whole_text(spark, chunk_bytes):
     texts, spec = ["", "abc", "Abcd", "é😀\0" * 20], Fingerprinting(chunk_bytes=chunk_bytes)
@@ -55,6 +81,52 @@ def test_null_and_repeated_ids(spark):
     assert bag(kept.select("doc_id", "text")) == Counter([(1, "a"), (None, "b"), (2, "c"), (3, "d")])
 
 
+def test_suspects_are_fetched_without_shuffling_the_corpus(fixed_plans, scratch_steps):
+    rows = [(n, f"text {n % 90}") for n in range(100)]
+    assert bag(find_exact_copies(materialize(frame(fixed_plans, rows), "t"))) == brute_force(rows)
+    assert scratch_steps and not any(shuffled_columns(step)["text"] for step in scratch_steps)
+
+
+def test_more_suspects_make_more_broadcasts_and_no_larger_ones(fixed_plans, scratch_steps, monkeypatch):
+    sizes, broadcast = [], F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda rows: sizes.append(rows.count()) or broadcast(rows))
+    rows = [(n, f"text {n // 2}") for n in range(400)]
+    docs = materialize(frame(fixed_plans, rows).repartition(20, "doc_id"), "t")
+    assert bag(find_exact_copies(docs, spec=Fingerprinting(broadcast_bytes=8000))) == brute_force(rows)
+    assert len(sizes) > 3 and max(sizes) < 100
+    assert not any(shuffled_columns(step)["text"] for step in scratch_steps)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 500, 1 << 20])
+def test_odd_rows_and_collisions_are_settled_across_files(spark, tmp_path, broadcast_bytes):
+    parts = {
+        "a b": [(None, "a"), (2, "c"), (4, None)],
+        "100%é": [(1, "A"), (2, "c"), (None, "")],
+        "crowded": [(2, "a"), (2, "c"), (None, "C"), (5, "aa"), (6, "cc"), (7, "CC"), (8, "Cc"), (9, "alone")],
+    }
+    for name, rows in parts.items():
+        frame(spark, rows).coalesce(1).write.parquet(str(tmp_path / name))
+    docs = spark.read.parquet(*(str(tmp_path / name) for name in parts))
+    weak = Fingerprinting(primes=(2,), broadcast_bytes=broadcast_bytes)
+    expected = [(None, 2, 3, False), (1, 2, 3, False), (2, 2, 3, True), (None, 2, 4, False), *[(2, 2, 4, True)] * 3]
+    expected += [(None, 4, 2, False), (4, 4, 2, True), (5, 5, 1, True), (9, 9, 1, True)]
+    expected += [(6, 8, 3, False), (7, 8, 3, False), (8, 8, 3, True)]
+    assert bag(find_exact_copies(docs, spec=weak)) == Counter(expected)
+
+
+def test_texts_that_only_share_a_hash_split_no_group(spark, monkeypatch):
+    same_hash = F.struct(F.col("doc_id").alias("id"), F.lit(0).alias("hash")).alias("key")
+    monkeypatch.setattr(exact_dedup, "document_key", lambda *names: same_hash)
+    rows = list(enumerate(["a", "b", "a", "b", "c"]))
+    assert bag(find_exact_copies(materialize(frame(spark, rows), "t"))) == brute_force(rows)
+
+
+def test_columns_named_like_the_source_file_pass_through(spark):
+    docs = materialize(frame(spark, [(1, "a"), (2, "a")]).selectExpr("*", "'f' AS file", "'m' AS _metadata"), "t")
+    assert bag(find_exact_copies(docs)) == Counter([(1, "f", "m", 2, 2, False), (2, "f", "m", 2, 2, True)])
+    assert drop_exact_copies(docs).collect() == [(2, "a", "f", "m")]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert find_exact_copies(frame(spark, [])).isEmpty()
 

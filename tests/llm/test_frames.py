@@ -3,8 +3,16 @@ from urllib.parse import urlparse
 
 from pyspark.sql import functions as F
 
-from riskscreen.llm.frames import HotKeys, document_key, keep_documents, scratch_tables, with_group_values, with_place
-from riskscreen.session import materialize
+from riskscreen.llm.frames import (
+    HotKeys,
+    document_key,
+    keep_documents,
+    scratch_tables,
+    source_file,
+    with_group_values,
+    with_place,
+)
+from riskscreen.session import materialize, persisted
 from tests.llm.support import bag, frame, physical_plan
 
 
@@ -17,6 +25,28 @@ def test_keeping_documents_shuffles_each_side_once(spark):
     assert kept.collect() == [(1, "a", "x")]
 
 
+def test_a_filter_on_the_source_file_opens_no_other_file(spark):
+    rows = materialize(spark.range(40, numPartitions=4), "t").where("id > 0").selectExpr("-id AS value")
+    numbered = rows.select("value", source_file(rows))
+    paths = numbered.select("file", F.input_file_name().alias("path")).distinct().collect()
+    chosen = numbered.where(F.col("file") == paths[0].file)
+    for other in (row for row in paths if row.file != paths[0].file):
+        Path(urlparse(other.path).path).write_bytes(b"")
+    assert len(chosen.collect()) >= 9
+
+
+def test_anything_but_a_plain_scan_counts_as_one_file(spark):
+    def n_files(rows):
+        return rows.select(source_file(rows)).distinct().count()
+
+    stored = materialize(spark.range(40, numPartitions=4), "t")
+    view = spark.sql("SELECT * FROM {stored}", stored=stored)
+    others = spark.range(40), view, stored.distinct(), stored.union(stored), stored.limit(30)
+    assert n_files(stored) > 1 and {n_files(rows) for rows in others} == {1}
+    with persisted(stored):
+        assert n_files(stored) == 1
+
+
 def test_a_hot_group_gets_its_aggregate_in_many_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
