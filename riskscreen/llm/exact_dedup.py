exact_duplicates: shuffle the text of a group's leader once

Symptom: Confirming suspected copies in 0.51 GB of documents shuffled 95 MB for 68 MB of suspects' texts.
Evidence: Two stages in a row each wrote the same 27 MB of leaders' texts, first to drop repeated rows and then to meet the copies by lane.
Fix: Groups that need only one lane are joined on the columns by which the repeats were dropped, so both steps share a shuffle; larger groups are spread over lanes as before.
Effect, together with 5 more commits on this code: at 0.6 GB of input CPU 394 -> 321 s, shuffle 0.90 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 1.52 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 1370 -> 1265 s, shuffle 9.05 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 14.01 -> 15.22 GB, longest task 24 -> 30 s, peak JVM execution memory of a task 136 -> 136 MB; with hot keys, at 0.6 GB of input CPU 300 -> 315 s, shuffle 0.25 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.48 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -145,13 +145,14 @@ def _strangers(texts: DataFrame, groups: DataFrame, spec: Fingerprinting, store:
     members = groups.where(F.col("group_size") > 1).select("file", "key", "leader", lanes)
     chunks = _member_chunks(texts, members, spec, store)
 
-    leads = F.col("key") == F.col("leader")
+    leads, place = F.col("key") == F.col("leader"), ["leader", "lanes", "chunk_no"]
     every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
-    originals = chunks.where(leads).dropDuplicates(["leader", "chunk_no"])
-    originals = originals.select("leader", "chunk_no", every_lane, F.col("chunk").alias("original"))
+    originals = chunks.where(leads).dropDuplicates(place).select(*place, F.col("chunk").alias("original"))
     copies = chunks.where(~leads).withColumn("lane", F.pmod(F.xxhash64("key"), "lanes"))
-    compared = copies.join(originals, ["leader", "chunk_no", "lane"])
-    differing = compared.where(F.col("chunk") != F.col("original")).select("key", "leader").distinct()
+    # Without the lane in the join, the leaders stay in the partitions in which their repeats were dropped.
+    small = copies.where("lanes = 1").join(originals.where("lanes = 1"), place)
+    large = copies.where("lanes > 1").join(originals.where("lanes > 1").select("*", every_lane), [*place, "lane"])
+    differing = small.unionByName(large).where(F.col("chunk") != F.col("original")).select("key", "leader").distinct()
     # A text that only shares a member's hash was compared with a leader that is not its own.
     return store(differing.join(members.select("key", "leader").distinct(), ["key", "leader"]).select("key"))
 

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import duckdb
 import pyarrow.parquet as pq
@@ -57,15 +57,24 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def shuffled_columns(rows: DataFrame) -> Counter:
-    """How many shuffles each column goes through, in a session without adaptive execution."""
-    names, nodes = Counter(), [rows._jdf.queryExecution().executedPlan()]
+def _shuffles(rows: DataFrame) -> Iterator:
+    nodes = [rows._jdf.queryExecution().executedPlan()]
     while nodes:
         node = nodes.pop()
         nodes += [node.children().apply(number) for number in range(node.children().size())]
         if node.nodeName() == "Exchange":
-            names.update(node.schema().fieldNames())
-    return names
+            yield node
+
+
+def shuffled_columns(rows: DataFrame) -> Counter:
+    """How many shuffles each column goes through, in a session without adaptive execution."""
+    return Counter(name for shuffle in _shuffles(rows) for name in shuffle.schema().fieldNames())
+
+
+def shuffled_bytes(rows: DataFrame) -> int:
+    """Run ``rows`` and count what it shuffles, before compression, in a session without adaptive execution."""
+    rows.collect()
+    return sum(shuffle.metrics().apply("dataSize").value() for shuffle in _shuffles(rows))
 
 
 def random_words(chance: random.Random, count: int) -> list[str]:

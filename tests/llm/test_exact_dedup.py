@@ -1,6 +1,6 @@
 import random
 from collections import Counter, defaultdict
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from riskscreen.llm import exact_dedup, queries, queries_sql
 from riskscreen.llm.exact_dedup import Fingerprinting, drop_exact_copies, find_exact_copies
 from riskscreen.llm.frames import scratch_tables
 from riskscreen.session import materialize
-from tests.llm.support import bag, frame, keeps_clashes, shuffled_columns, sql_bag, with_clashes
+from tests.llm.support import bag, frame, keeps_clashes, shuffled_bytes, shuffled_columns, sql_bag, with_clashes
 
 
 def brute_force(rows):
@@ -87,6 +87,25 @@ def test_suspects_are_fetched_without_shuffling_the_corpus(fixed_plans, scratch_
     assert scratch_steps and not any(shuffled_columns(step)["text"] for step in scratch_steps)
 
 
+def test_a_suspect_is_shuffled_only_once(fixed_plans, monkeypatch):
+    moved = []
+
+    def store(rows):
+        moved.append(shuffled_bytes(rows))
+        return materialize(rows, "t")
+
+    monkeypatch.setattr(exact_dedup, "scratch_tables", lambda spark, purpose: nullcontext(store))
+    rows = [(n, f"{n // 2:05}" * 2000) for n in range(40)]
+    assert bag(find_exact_copies(materialize(frame(fixed_plans, rows), "t"))) == brute_force(rows)
+    assert 400_000 < sum(moved) < 480_000
+
+
+def test_repeated_leaders_of_small_and_large_groups(spark):
+    rows = [(1, "a"), (2, "c"), *[(3, "a")] * 3, *((n, ("aa", "cc")[n % 2]) for n in range(100)), *[(100, "aa")] * 70]
+    docs = frame(spark, rows).repartition(4)
+    assert bag(find_exact_copies(docs, spec=Fingerprinting(primes=(2,)))) == brute_force(rows)
+
+
 def test_more_suspects_make_more_broadcasts_and_no_larger_ones(fixed_plans, scratch_steps, monkeypatch):
     sizes, broadcast = [], F.broadcast
     monkeypatch.setattr(F, "broadcast", lambda rows: sizes.append(rows.count()) or broadcast(rows))
