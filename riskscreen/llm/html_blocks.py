page_texts: read each well-formed tag with one match

Symptom: Extracting the articles of 0.14 GB of pages took 373 CPU seconds per GB, 301 of them in Python.
Evidence: One stage holds nearly all of it, and a profile shows the standard HTML parser running several patterns and counting lines for every tag.
Fix: Runs of text and well-formed tags are read with one match per tag; comments, scripts and irregular markup still go to the standard parser, and the blocks are the same.
Effect, together with 5 more commits on this code: at 0.6 GB of input CPU 284 -> 212 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1160 -> 652 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.75 GB, longest task 73 -> 39 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 243 -> 183 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from html import unescape
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -17,6 +18,7 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 UNSEEN_TAGS = frozenset(
     "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
 )
+RAW_TEXT_TAGS = frozenset("iframe noembed noframes noscript plaintext script style textarea title xmp".split())
 FURNITURE_TAGS = frozenset("aside dialog fieldset footer header label menu nav search".split())
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 CLOSED_BY_SIBLING = {"li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td th", "tr": "td th tr"}
@@ -35,6 +37,20 @@ NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # The parser cannot convert a numeric character reference of thousands of digits; eight are already out of range.
 ENDLESS_NUMBER = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
+# Only the spellings that leave no doubt. The standard parser's repairs apply to all others.
+ATTRIBUTE = re.compile(r"""([-\w:.]++)(?:=(?:"([^"]*+)"|'([^']*+)'|([^\s"'=>]++)))?""")
+TEXT_AND_TAG = re.compile(
+    r"""
+    (?P<text> [^<]*+ )
+    (?: </ (?P<closed> [a-zA-Z][-a-zA-Z0-9]*+ ) >
+      | <  (?P<opened> [a-zA-Z][-a-zA-Z0-9]*+ )
+           (?P<attributes> (?: [ \t\r\n]++ [-\w:.]++ (?: = (?: "[^"]*+" | '[^']*+' | [^\s"'=>]++ ) )? )*+ )
+           [ \t\r\n]*+ (?P<self_closing> /? ) >
+    )
+    """,
+    re.VERBOSE,
+)
+
 
 class Block(NamedTuple):
     """A run of text between block-level tags, with its white space collapsed."""
@@ -58,6 +74,11 @@ class _Element(NamedTuple):
     unseen: bool = False
 
 
+def _attributes(markup: str) -> list[tuple[str, str]]:
+    found = ATTRIBUTE.findall(markup)
+    return [(name.lower(), unescape(double or single or bare)) for name, double, single, bare in found]
+
+
 def _name_words(attributes: dict) -> set[str]:
     """The words in an element's classes and id. A name like ``has-sidebar`` describes the page, not the element."""
     names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split()
@@ -125,6 +146,26 @@ class _Flattener(HTMLParser):
             self._parts.append(data)
             self._link_words += self._open[-1].in_link and len(data.split())
 
+    def parse_starttag(self, i: int) -> int:
+        """Read on for as long as the tags are well-formed, with one match each where the base class needs several.
+
+        Comments, irregular tags and elements of raw text are left to the base class.
+        """
+        at = i
+        while token := TEXT_AND_TAG.match(self.rawdata, at):
+            text, closed, opened, attributes, self_closing = token.groups()
+            tag = (opened or closed).lower()
+            if tag in RAW_TEXT_TAGS:
+                break
+            if text:
+                self.handle_data(unescape(text))
+            if opened:
+                self.handle_starttag(tag, _attributes(attributes) if attributes else [])
+            if closed or self_closing:
+                self.handle_endtag(tag)
+            at = token.end()
+        return at if at > i else super().parse_starttag(i)
+
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Like browsers, read ``<![...>`` as a comment; the base class raises on keywords that it does not know."""
         return self.parse_bogus_comment(i, report)

@@ -3,10 +3,11 @@
 import html
 import random
 import re
+from html.parser import HTMLParser
 
 import pytest
 
-from riskscreen.llm import queries
+from riskscreen.llm import html_blocks, queries
 from riskscreen.llm.html_blocks import text_blocks
 from riskscreen.llm.labelled_blocks import SCHEMA, labelled_pages
 from riskscreen.llm.main_text import extract_main_text, fit_block_tree
@@ -60,6 +61,30 @@ def test_no_markup_breaks_the_parser():
     assert text_blocks("&#" + "9" * 5000 + ";&#00000000065;")[0].text == "\ufffdA"
 
 
+def test_well_formed_tags_need_none_of_the_standard_parsers_repairs(monkeypatch):
+    monkeypatch.delattr(HTMLParser, "parse_starttag")
+    monkeypatch.delattr(HTMLParser, "parse_endtag")
+    page = """<DIV Class="&#97;d" title='a>b'>one<br/>two <a\nhref=/x/>three</a><b hidden >no</b></div>"""
+    assert text_blocks(page) == [("one two three", 3, 1 / 3, html_blocks.FURNITURE, "div")]
+
+
+def test_any_markup_gives_the_blocks_that_the_standard_parser_alone_gives(monkeypatch):
+    tags = "p DIV li a b br nav main script style title x-y o:p".split()
+    attributes = [" class=ad", ' ID="&#97;d"', " href='a>b'", " hidden", " href=/", " role = main", "\xa0id=ad", ' a="']
+    others = ["word", " ", "&amp", ";", "&#32;", "<", '"', "<!-- ", "-->", "<?x>", "\0"]
+    chance = random.Random(5)
+
+    def part():
+        tag, end = chance.choice(tags), chance.choice([">", ">", ">", "/>", " />", "/ >", ""])
+        start_tag = f"<{tag}{''.join(chance.choices(attributes, k=chance.randrange(3)))}{end}"
+        return chance.choice([start_tag, f"</{tag}{end}", "word", chance.choice(others)])
+
+    pages = ["".join(part() for _ in range(20)) for _ in range(3000)]
+    found = [text_blocks(page) for page in pages]
+    monkeypatch.setattr(html_blocks._Flattener, "parse_starttag", HTMLParser.parse_starttag)
+    assert found == [text_blocks(page) for page in pages]
+
+
 def test_the_tree_learns_from_the_neighbours_in_a_given_table(spark):
     def page(densities):
         blocks, alike = zip(densities, [0, *densities]), {"words": 5, "zone": 0, "tag": "p"}
