page_texts: do less bookkeeping for each tag

Symptom: With tags read quickly, extracting articles still took 217 Python seconds per GB of pages.
Evidence: A profile shows every start tag building several sets to find its zone, even without a class or id, and most calls to end a block finding no text.
Fix: Settle the zone by tag, role and parent first and split class names only if they can still matter, end a block only if it has text, and keep open elements in lighter records.
Effect, together with 5 more commits on this code: at 0.6 GB of input CPU 284 -> 212 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1160 -> 652 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.75 GB, longest task 73 -> 39 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 243 -> 183 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,7 +1,8 @@
 """Flattening an HTML page into its text blocks, however broken its markup is."""
 
 import re
-from collections import Counter
+from collections import defaultdict
+from dataclasses import dataclass
 from html import unescape
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -21,7 +22,14 @@ UNSEEN_TAGS = frozenset(
 RAW_TEXT_TAGS = frozenset("iframe noembed noframes noscript plaintext script style textarea title xmp".split())
 FURNITURE_TAGS = frozenset("aside dialog fieldset footer header label menu nav search".split())
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-CLOSED_BY_SIBLING = {"li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td th", "tr": "td th tr"}
+CLOSED_BY_SIBLING = {
+    "li": ("li",),
+    "dd": ("dd", "dt"),
+    "dt": ("dd", "dt"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 
 # Words that page authors commonly use in class names and ids.
 ARTICLE_NAMES = frozenset("article content entry main post prose story".split())
@@ -32,6 +40,7 @@ FURNITURE_NAMES = frozenset(
     "signup social sponsor sponsored subscribe topbar widget".split()
 )
 LAYOUT_NAMES = frozenset("category has layout no tag with".split())
+NAMES_IGNORED_ON = frozenset("html body h1 h2 h3 h4 h5 h6".split())
 
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # The parser cannot convert a numeric character reference of thousands of digits; eight are already out of range.
@@ -62,7 +71,8 @@ class Block(NamedTuple):
     tag: str
 
 
-class _Element(NamedTuple):
+@dataclass(slots=True)
+class _Element:
     """An open element, with what its content inherits."""
 
     tag: str = ""
@@ -81,28 +91,35 @@ def _attributes(markup: str) -> list[tuple[str, str]]:
 
 def _name_words(attributes: dict) -> set[str]:
     """The words in an element's classes and id. A name like ``has-sidebar`` describes the page, not the element."""
-    names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split()
-    split = ({word.lower() for word in NAME_WORD.findall(name)} for name in names)
-    return set().union(*(words for words in split if not words & LAYOUT_NAMES))
+    found = set()
+    for name in f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split():
+        words = [word.lower() for word in NAME_WORD.findall(name)]
+        if LAYOUT_NAMES.isdisjoint(words):
+            found.update(words)
+    return found
 
 
 def _zone(tag: str, attributes: dict, inherited: int) -> int:
     """Furniture stays furniture, such as an ``article`` among the comments, unless ``main`` opens inside it."""
     role = attributes.get("role")
-    if "main" in (tag, role):
+    if tag == "main" or role == "main":
         return ARTICLE
-    names = _name_words(attributes) if attributes and not re.fullmatch("html|body|h[1-6]", tag) else set()
-    marks = names & FURNITURE_NAMES | {tag} & FURNITURE_TAGS | {role} & FURNITURE_ROLES
-    if inherited == FURNITURE or marks:
+    if inherited == FURNITURE or tag in FURNITURE_TAGS or role in FURNITURE_ROLES:
         return FURNITURE
-    return ARTICLE if "article" in (tag, role) or names & ARTICLE_NAMES else inherited
+    if ("class" in attributes or "id" in attributes) and tag not in NAMES_IGNORED_ON:
+        names = _name_words(attributes)
+        if names & FURNITURE_NAMES:
+            return FURNITURE
+        if names & ARTICLE_NAMES:
+            return ARTICLE
+    return ARTICLE if tag == "article" or role == "article" else inherited
 
 
 class _Flattener(HTMLParser):
     def __init__(self):
         super().__init__()
         self.blocks: list[Block] = []
-        self._open, self._n_open = [_Element()], Counter()
+        self._open, self._n_open = [_Element()], defaultdict(int)
         self._parts, self._link_words = [], 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -110,7 +127,7 @@ class _Flattener(HTMLParser):
             self.handle_data(" " if tag in ("br", "hr") else "")
             return
         if tag not in INLINE_TAGS and tag not in UNSEEN_TAGS and not self._open[-1].unseen:
-            while (last := self._open[-1].block_tag) in ("p", *CLOSED_BY_SIBLING.get(tag, "").split()):
+            while (last := self._open[-1].block_tag) == "p" or last in CLOSED_BY_SIBLING.get(tag, ()):
                 self.handle_endtag(last)
 
         parent, attributes = self._open[-1], dict(attrs)
@@ -120,7 +137,7 @@ class _Flattener(HTMLParser):
         hidden = "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "")
         unseen = parent.unseen or hidden or tag in UNSEEN_TAGS
         is_block = not unseen and (tag not in INLINE_TAGS or (zone == FURNITURE and parent.zone != FURNITURE))
-        if is_block:
+        if self._parts and is_block:
             self.end_block()
         # Some sites wrap the whole page in a form, so an article that opens inside one is not part of it.
         in_form = tag == "form" or (parent.in_form and zone == parent.zone)
@@ -134,7 +151,7 @@ class _Flattener(HTMLParser):
             self.handle_data(" " if tag in ("p", "br") else "")
             return
         while True:
-            if self._open[-1].is_block:
+            if self._parts and self._open[-1].is_block:
                 self.end_block()
             closed = self._open.pop().tag
             self._n_open[closed] -= 1

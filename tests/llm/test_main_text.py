@@ -8,7 +8,8 @@ from html.parser import HTMLParser
 import pytest
 
 from riskscreen.llm import html_blocks, queries
-from riskscreen.llm.html_blocks import text_blocks
+from riskscreen.llm.html_blocks import ARTICLE as IN_ARTICLE
+from riskscreen.llm.html_blocks import FURNITURE, UNMARKED, text_blocks
 from riskscreen.llm.labelled_blocks import SCHEMA, labelled_pages
 from riskscreen.llm.main_text import extract_main_text, fit_block_tree
 from tests.llm.support import frame, keeps_clashes, physical_plan, stored_rows, with_clashes
@@ -65,7 +66,7 @@ def test_well_formed_tags_need_none_of_the_standard_parsers_repairs(monkeypatch)
     monkeypatch.delattr(HTMLParser, "parse_starttag")
     monkeypatch.delattr(HTMLParser, "parse_endtag")
     page = """<DIV Class="&#97;d" title='a>b'>one<br/>two <a\nhref=/x/>three</a><b hidden >no</b></div>"""
-    assert text_blocks(page) == [("one two three", 3, 1 / 3, html_blocks.FURNITURE, "div")]
+    assert text_blocks(page) == [("one two three", 3, 1 / 3, FURNITURE, "div")]
 
 
 def test_any_markup_gives_the_blocks_that_the_standard_parser_alone_gives(monkeypatch):
@@ -85,6 +86,16 @@ def test_any_markup_gives_the_blocks_that_the_standard_parser_alone_gives(monkey
     assert found == [text_blocks(page) for page in pages]
 
 
+def test_names_are_split_only_where_they_can_decide_the_zone(monkeypatch):
+    split, name_words = [], html_blocks._name_words
+    monkeypatch.setattr(html_blocks, "_name_words", lambda found: split.extend(found.values()) or name_words(found))
+    page = "<nav class=post><p id=story>a</p><main>b</main></nav><h1 class=ad><a href=x>c</a></h1>"
+    page += "<div class='has-sidebar post'>d<p id=mainMenu>e</div><p class>f"
+    zones = [FURNITURE, IN_ARTICLE, UNMARKED, IN_ARTICLE, FURNITURE, UNMARKED]
+    assert [block.zone for block in text_blocks(page)] == zones
+    assert split == ["has-sidebar post", "mainMenu", ""]
+
+
 def test_the_tree_learns_from_the_neighbours_in_a_given_table(spark):
     def page(densities):
         blocks, alike = zip(densities, [0, *densities]), {"words": 5, "zone": 0, "tag": "p"}
