page_texts: compute only the features that the tree asks for

Symptom: Apart from parsing, extracting articles took 53 JVM seconds per GB of pages.
Evidence: The plan built a struct of all ten features around every block in interpreted array functions, although the tree reads only those on one path.
Fix: The tree is applied to the feature expressions directly, in one pass over a page's blocks; training uses the same definitions and fits the same tree.
Effect, together with 5 more commits on this code: at 0.6 GB of input CPU 284 -> 212 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1160 -> 652 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.75 GB, longest task 73 -> 39 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 243 -> 183 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -6,7 +6,7 @@ since reader comments look just like article text. Spark ML fits the tree. Only
 features, tree and joining are column expressions over a page's array of blocks, and nothing is shuffled.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -43,11 +43,11 @@ def _parsed(html: Column) -> Column:
     return flatten(html)
 
 
-def _described(blocks: Column) -> Column:
-    """Each block as ``(block, features)``. Beyond the ends of the page there are empty blocks."""
+def _described(blocks: Column, describe: Callable[[Column, dict[str, Column]], Column]) -> Column:
+    """Each block as ``describe(block, features)``. Beyond the ends of the page there are empty blocks."""
 
-    def describe(has_article: Column, block: Column, at: Column) -> Column:
-        features = {
+    def features(has_article: Column, block: Column, at: Column) -> dict[str, Column]:
+        found = {
             "is_furniture": block["zone"] == FURNITURE,
             "in_article": block["zone"] == ARTICLE,
             "beside_article": has_article & (block["zone"] != ARTICLE),
@@ -55,15 +55,21 @@ def _described(blocks: Column) -> Column:
         }
         for prefix, step in (("", 0), ("previous_", -1), ("next_", 1)):
             for name in ("words", "link_density"):
-                features[prefix + name] = F.coalesce(F.get(blocks, at + step)[name], F.lit(0))
-        numbers = (feature.cast("double").alias(name) for name, feature in features.items())
-        return F.struct(block.alias("block"), F.struct(*numbers).alias("features"))
+                found[prefix + name] = F.coalesce(F.get(blocks, at + step)[name], F.lit(0))
+        return {name: feature.cast("double") for name, feature in found.items()}
 
-    any_article = F.array_contains(blocks["zone"], ARTICLE)
-    return let(any_article, lambda found: F.transform(blocks, lambda block, at: describe(found, block, at)))
+    def every_block(has_article: Column) -> Column:
+        return F.transform(blocks, lambda block, at: describe(block, features(has_article, block, at)))
 
+    return let(F.array_contains(blocks["zone"], ARTICLE), every_block)
 
-def _keeps(tree: Split | bool, features: Column) -> Column:
+
+def _example(block: Column, features: dict[str, Column]) -> Column:
+    numbers = (feature.alias(name) for name, feature in features.items())
+    return F.struct(*numbers, block["is_main"].cast("double").alias("label"))
+
+
+def _keeps(tree: Split | bool, features: dict[str, Column]) -> Column:
     if isinstance(tree, bool):
         return F.lit(tree)
     goes_low = features[tree.feature] <= tree.threshold
@@ -73,8 +79,7 @@ def _keeps(tree: Split | bool, features: Column) -> Column:
 def fit_block_tree(pages: DataFrame, max_depth: int = MAX_DEPTH) -> Split | bool:
     """Learn from pages in the layout of :func:`riskscreen.llm.labelled_blocks.labelled_pages`."""
     spark = pages.sparkSession
-    described = pages.select(F.inline(_described(F.col("blocks"))))
-    blocks = described.selectExpr("features.*", "double(block.is_main) AS label")
+    blocks = pages.select(F.inline(_described(F.col("blocks"), _example)))
     names = blocks.columns[:-1]
     vectors = VectorAssembler(inputCols=names, outputCol="features").transform(blocks)
     model = DecisionTreeClassifier(maxDepth=max_depth, maxBins=64, seed=0).fit(vectors)
@@ -99,6 +104,9 @@ def extract_main_text(pages: DataFrame, tree: Split | bool, html_col: str = "htm
     the page is null, empty or has no article. Every row is kept as it is, repeated or not, except that a
     column named ``text`` is replaced. An empty table stays empty.
     """
-    described = let(_parsed(text_or_empty(html_col)), _described)
-    kept = F.filter(described, lambda item: _keeps(tree, item["features"]))
-    return pages.withColumn("text", F.array_join(kept["block"]["text"], " "))
+
+    def text_if_kept(block: Column, features: dict[str, Column]) -> Column:
+        return F.when(_keeps(tree, features), block["text"])
+
+    texts = let(_parsed(text_or_empty(html_col)), lambda blocks: _described(blocks, text_if_kept))
+    return pages.withColumn("text", F.array_join(texts, " "))

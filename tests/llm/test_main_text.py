@@ -11,7 +11,7 @@ from riskscreen.llm import html_blocks, queries
 from riskscreen.llm.html_blocks import ARTICLE as IN_ARTICLE
 from riskscreen.llm.html_blocks import FURNITURE, UNMARKED, text_blocks
 from riskscreen.llm.labelled_blocks import SCHEMA, labelled_pages
-from riskscreen.llm.main_text import extract_main_text, fit_block_tree
+from riskscreen.llm.main_text import Split, extract_main_text, fit_block_tree
 from tests.llm.support import frame, keeps_clashes, physical_plan, stored_rows, with_clashes
 
 PAGES = "page_id bigint, html string"
@@ -105,6 +105,15 @@ def test_the_tree_learns_from_the_neighbours_in_a_given_table(spark):
     assert tree == ("previous_link_density", 0.5, False, True)
 
 
+def test_only_the_features_that_the_tree_asks_for_are_computed(spark):
+    rows = [(1, "<p>one<p>two words<p>three<p>and four"), (2, None), (2, "<p>alone")]
+    pages = frame(spark, rows, PAGES)
+    extracted = extract_main_text(pages, Split("next_words", 1.5, False, True))
+    assert [row.text for row in extracted.collect()] == ["one three", "", ""]
+    assert "link_density" not in physical_plan(extracted) and "blockquote" not in physical_plan(extracted)
+    assert [texts_of(spark, leaf, ["<p>a<p>b", None]) for leaf in (True, False)] == [["a b", ""], ["", ""]]
+
+
 def test_odd_rows(spark, tree):
     long_page = "<article>" + "<div><p><b>word<br>" * 30_000
     rows = [(1, None), (2, ""), (3, f"<nav>{LINKS}</nav>"), (4, long_page), (None, FIRST), (None, FIRST)]
