page_texts: convert blocks to Arrow a slice of pages at a time

Symptom: Python workers spent 152 and 177 s per GB of pages in two runs, and each held a whole batch's blocks twice.
Evidence: A profile shows an Arrow array being built for every single page, and all of them being copied into one at the end of the batch.
Fix: Convert the blocks of about 512 KiB of pages in one call and hand them back at once, so a worker holds only one slice of output.
Effect, together with 5 more commits on this code: at 0.6 GB of input CPU 284 -> 212 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1160 -> 652 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.75 GB, longest task 73 -> 39 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 243 -> 183 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -15,11 +15,13 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskscreen.llm.batches import slices
 from riskscreen.llm.frames import let, text_or_empty
 from riskscreen.llm.html_blocks import ARTICLE, FURNITURE, text_blocks
 from riskscreen.session import temporary_folder
 
 MAX_DEPTH = 9
+SLICE_BYTES = 1 << 19
 PROSE_TAGS = ("p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "li", "dd", "dt", "td", "th", "figcaption")
 
 
@@ -32,15 +34,17 @@ class Split(NamedTuple):
     high: "Split | bool"
 
 
+def _flatten(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    fields = {"text": pa.string(), "words": pa.int32(), "link_density": pa.float64(), "zone": pa.int32()}
+    layout = pa.list_(pa.struct(fields | {"tag": pa.string()}))
+    for batch in batches:
+        for pages in slices(batch, SLICE_BYTES):
+            yield pa.array([text_blocks(page) for page in pages.to_pylist()], layout)
+
+
 def _parsed(html: Column) -> Column:
-    @F.arrow_udf("array<struct<text: string, words: int, link_density: double, zone: int, tag: string>>")
-    def flatten(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        fields = {"text": pa.string(), "words": pa.int32(), "link_density": pa.float64(), "zone": pa.int32()}
-        layout = pa.list_(pa.struct(fields | {"tag": pa.string()}))
-        for batch in batches:
-            yield pa.concat_arrays([pa.array([text_blocks(page.as_py())], layout) for page in batch])
-
-    return flatten(html)
+    layout = "array<struct<text: string, words: int, link_density: double, zone: int, tag: string>>"
+    return F.arrow_udf(_flatten, layout)(html)
 
 
 def _described(blocks: Column, describe: Callable[[Column, dict[str, Column]], Column]) -> Column:

@@ -5,9 +5,10 @@ import random
 import re
 from html.parser import HTMLParser
 
+import pyarrow as pa
 import pytest
 
-from riskscreen.llm import html_blocks, queries
+from riskscreen.llm import html_blocks, main_text, queries
 from riskscreen.llm.html_blocks import ARTICLE as IN_ARTICLE
 from riskscreen.llm.html_blocks import FURNITURE, UNMARKED, text_blocks
 from riskscreen.llm.labelled_blocks import SCHEMA, labelled_pages
@@ -96,6 +97,14 @@ def test_names_are_split_only_where_they_can_decide_the_zone(monkeypatch):
     assert split == ["has-sidebar post", "mainMenu", ""]
 
 
+def test_blocks_are_handed_back_in_slices_of_bounded_size():
+    pages = ["", *(f"<p>{number}<p>{FIRST * 20}" for number in range(1000)), "<br>"]
+    parts = list(main_text._flatten(iter([pa.array(pages)])))
+    assert len(parts) < 20 and max(part.nbytes for part in parts) < 2 * main_text.SLICE_BYTES
+    found = [[tuple(block.values()) for block in page] for part in parts for page in part.to_pylist()]
+    assert found == [text_blocks(page) for page in pages]
+
+
 def test_the_tree_learns_from_the_neighbours_in_a_given_table(spark):
     def page(densities):
         blocks, alike = zip(densities, [0, *densities]), {"words": 5, "zone": 0, "tag": "p"}
